@@ -13,10 +13,11 @@ from claimlake.operators.joins import lookup
 from claimlake.sources.folders import Folder
 from claimlake.sources.landing import LINEAGE
 from claimlake.sources.scratch import scratch_folder
-from claimlake.sources.tables import Columns, KeyedTable, StoredTable, ddl
+from claimlake.sources.tables import AppendTable, Columns, KeyedTable, ddl
 
-# An extract is frozen in time, so its rows are checked against a fixed date and not against today.
-AS_OF_SETTING = "spark.claimlake.extract.asOf"
+# The date that rows are checked against. Without the setting a lakehouse uses today's, while an
+# extract, which is frozen in time, uses a fixed one.
+AS_OF_SETTING = "spark.claimlake.asOf"
 DEFAULT_EXTRACT_DATE = date(2025, 1, 1)
 
 REVIEWS = "fraud_reviews"
@@ -26,10 +27,13 @@ REVIEW_COLUMNS = {"claim_id": "string", "reviewed_at": "timestamp", "is_fraud":
 class Dataset(ABC):
     """The rows of the five feeds at each stage, and the investigators' verdicts."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: date):
+    def __init__(self, spark: SparkSession, root: str, as_of: date | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
-        self.as_of = as_of
+        self.as_of = as_of or date.fromisoformat(spark.conf.get(AS_OF_SETTING, str(self._default_date())))
+
+    def _default_date(self) -> date:
+        return now().date()
 
     @abstractmethod
     def raw(self, feed: Feed) -> DataFrame:
@@ -63,9 +67,8 @@ class Dataset(ABC):
 class Extract(Dataset):
     """A folder with one raw `<feed>.parquet` table per feed. Later stages are computed on read."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: date | None = None):
-        default = spark.conf.get(AS_OF_SETTING, DEFAULT_EXTRACT_DATE.isoformat())
-        super().__init__(spark, root, as_of or date.fromisoformat(default))
+    def _default_date(self) -> date:
+        return DEFAULT_EXTRACT_DATE
 
     def raw(self, feed: Feed) -> DataFrame:
         return self._parquet(self.root / f"{feed.name}.parquet", feed.raw_columns)
@@ -86,9 +89,6 @@ class Extract(Dataset):
 class Lakehouse(Dataset):
     """The landing zone, the stored layers and the restart state under one root."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: date | None = None):
-        super().__init__(spark, root, as_of or now().date())
-
     @classmethod
     def scratch(cls, like: Dataset) -> Lakehouse:
         """An empty lakehouse with the same as-of date, which lasts as long as the application."""
@@ -102,32 +102,32 @@ class Lakehouse(Dataset):
         """Where the feed's ingestion remembers the files that it has taken."""
         return self.root / "ops" / "checkpoints" / feed.name
 
-    def bronze(self, feed: Feed) -> StoredTable:
+    def bronze(self, feed: Feed) -> AppendTable:
         """Every raw row, with the time at which it was ingested."""
         columns = {**feed.raw_columns, "ingested_at": "timestamp"}
-        return StoredTable(self.root / "bronze" / feed.name, columns)
+        return AppendTable(self.root / "bronze" / feed.name, columns)
 
-    def quarantine(self, feed: Feed) -> StoredTable:
+    def quarantine(self, feed: Feed) -> AppendTable:
         """The rejected rows, with the time at which they were checked."""
         columns = {**feed.rejected_columns, "audit_ts": "timestamp"}
-        return StoredTable(self.root / "quarantine" / feed.name, columns)
+        return AppendTable(self.root / "quarantine" / feed.name, columns)
 
     def silver(self, feed: Feed) -> KeyedTable:
         """The winning valid row of each record."""
         return KeyedTable(self.root / "silver" / feed.name, feed.columns, [feed.key], feed.required)
 
-    def failed_loads(self, feed: Feed) -> StoredTable:
+    def failed_loads(self, feed: Feed) -> AppendTable:
         """The files that strict ingestion has refused, and why."""
         columns = {**LINEAGE, "problem": "string", "ingested_at": "timestamp"}
-        return StoredTable(self.root / "ops" / "failed_loads" / feed.name, columns)
+        return AppendTable(self.root / "ops" / "failed_loads" / feed.name, columns)
 
-    def repairs(self, feed: Feed) -> StoredTable:
+    def repairs(self, feed: Feed) -> AppendTable:
         """Raw rows that were rejected, then repaired and accepted."""
-        return StoredTable(self.root / "ops" / "repairs" / feed.name, feed.raw_columns)
+        return AppendTable(self.root / "ops" / "repairs" / feed.name, feed.raw_columns)
 
-    def withdrawals(self, feed: Feed) -> StoredTable:
+    def withdrawals(self, feed: Feed) -> AppendTable:
         """The deliveries that stay in bronze for audit but no longer count."""
-        return StoredTable(self.root / "ops" / "withdrawals" / feed.name, {"landed_at": "timestamp"})
+        return AppendTable(self.root / "ops" / "withdrawals" / feed.name, feed.types("landed_at"))
 
     def standing(self, feed: Feed, raw: DataFrame) -> DataFrame:
         """The rows of `raw` whose delivery has not been withdrawn."""

@@ -78,8 +78,17 @@ _BATCH_TYPING = {
     "ingest_timestamp": parse_timestamp("raw_ingest_timestamp"),
 }
 
+# Unlike those of batch claims, the diagnosis codes of events keep their case.
+_EVENT_TYPING = {
+    "claim_date": parse_date("raw_claim_date"),
+    "status": "upper(raw_status)",
+    "icd10_codes": split_codes("raw_icd10_codes"),
+    "cpt_codes": split_codes("raw_cpt_codes"),
+    "event_timestamp": parse_timestamp("raw_event_timestamp"),
+}
+
 # The conformed column that still holds each batch field as it was sent.
-BATCH_TEXT = {
+_BATCH_TEXT = {
     name: f"raw_{name}" if name in _BATCH_TYPING else name for name in BATCH_HEADER.values()
 }
 
@@ -89,31 +98,30 @@ _FIELD_RULES = (
     Rule("INVALID_STATUS", f"status IN {STATUSES}", null_passes=True),
     present("MISSING_MEMBERID", "member_id"),
     present("MISSING_PROVIDERID", "provider_id"),
-    present("MISSING_ICD10_CODES", "icd10_codes"),
-    present("MISSING_CPT_CODES", "cpt_codes"),
+    present("MISSING_ICD10_CODES", "raw_icd10_codes"),
+    present("MISSING_CPT_CODES", "raw_cpt_codes"),
     present("MISSING_CLAIMID", "claim_id"),
 )
 
 
-def _conform_batch(raw: DataFrame) -> DataFrame:
-    fields = (f"nullif({name}, '') AS {text}" for name, text in BATCH_TEXT.items())
-    typed = (f"{value} AS {name}" for name, value in _BATCH_TYPING.items())
-    return raw.selectExpr(*fields, *LINEAGE).selectExpr("*", *typed)
+def _batch_text(raw: DataFrame) -> DataFrame:
+    fields = (f"nullif({name}, '') AS {text}" for name, text in _BATCH_TEXT.items())
+    return raw.selectExpr(*fields, *LINEAGE)
 
 
-def _conform_events(raw: DataFrame) -> DataFrame:
+def _event_text(raw: DataFrame) -> DataFrame:
     # Filters cannot sink below a generator, so each line is parsed once and not once per rule.
     event = parse_json_object("raw_json", ddl(EVENT_FIELDS))
     return raw.selectExpr("*", f"explode(array({event})) AS event").selectExpr(
         "event.ClaimID AS claim_id",
         "event.MemberID AS member_id",
         "event.ProviderID AS provider_id",
-        f"{parse_date('event.ClaimDate')} AS claim_date",
+        "event.ClaimDate AS raw_claim_date",
         f"{json_money('event.Amount', 'raw_json', 'Amount')} AS amount",
-        "upper(event.Status) AS status",
-        f"{split_codes('event.ICD10Codes')} AS icd10_codes",
-        f"{split_codes('event.CPTCodes')} AS cpt_codes",
-        f"{parse_timestamp('event.EventTimestamp')} AS event_timestamp",
+        "event.Status AS raw_status",
+        "event.ICD10Codes AS raw_icd10_codes",
+        "event.CPTCodes AS raw_cpt_codes",
+        "event.EventTimestamp AS raw_event_timestamp",
         *LINEAGE,
         "raw_json",
     )
@@ -132,7 +140,8 @@ CLAIMS_BATCH = Feed(
     name="claims_batch",
     source=StrictCsv(BATCH_HEADER),
     raw_columns={**dict.fromkeys(BATCH_HEADER.values(), "string"), **LINEAGE},
-    conform=_conform_batch,
+    prepare=_batch_text,
+    typing=_BATCH_TYPING,
     columns={
         **CLAIM_COLUMNS,
         "claim_type": "string",
@@ -145,7 +154,7 @@ CLAIMS_BATCH = Feed(
     key="claim_id",
     version="ingest_timestamp",
     precedence=_upsert_precedence("ingest_timestamp"),
-    ties=(*(text for text in BATCH_TEXT.values() if text != "claim_id"), "source_file"),
+    ties=(*(text for text in _BATCH_TEXT.values() if text != "claim_id"), "source_file"),
     evidence={f"raw_{name}": "string" for name in _BATCH_TYPING},
     required=("claim_id",),
 )
@@ -154,7 +163,8 @@ CLAIMS_STREAM = Feed(
     name="claims_stream",
     source=JsonLines(),
     raw_columns={"raw_json": "string", **LINEAGE},
-    conform=_conform_events,
+    prepare=_event_text,
+    typing=_EVENT_TYPING,
     columns={**EVENT_COLUMNS, **LINEAGE},
     rules=(_AMOUNT_RULE, *_FIELD_RULES),
     key="claim_id",

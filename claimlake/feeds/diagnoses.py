@@ -15,7 +15,7 @@ CODE_PATTERN = r"[A-TV-Z][0-9][A-Z0-9](\.[A-Z0-9]{1,4})?"
 _COLUMNS = {"code": "string", "description": "string", **LINEAGE}
 
 
-def _conform(raw: DataFrame) -> DataFrame:
+def _normalise(raw: DataFrame) -> DataFrame:
     return raw.selectExpr("upper(trim(code)) AS code", "trim(description) AS description", *LINEAGE)
 
 
@@ -23,7 +23,7 @@ DIAGNOSES = Feed(
     name="diagnosis_ref",
     source=Csv({"Code": "code", "Description": "description"}),
     raw_columns=_COLUMNS,
-    conform=_conform,
+    prepare=_normalise,
     columns=_COLUMNS,
     rules=(
         Rule("INVALID_CODE_PATTERN", matches("code", CODE_PATTERN)),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -25,12 +25,13 @@ class Feed:
         name: The name of its landing folder and of its table in every layer.
         source: The form in which it arrives.
         raw_columns: The columns of a raw row, lineage included.
-        conform: Types raw rows, giving `columns` and `evidence`. It drops no row.
+        prepare: Splits raw rows into normalised fields. It drops no row.
         columns: The columns of a silver row.
         rules: What a conformed row must meet. `AS_OF` in a condition is the date of the check.
         key: The column that identifies a record.
         precedence: The order in which the versions of a record win.
         ties: Columns whose least values decide what `precedence` leaves open.
+        typing: The columns that are read from prepared text, and how.
         evidence: Columns kept in quarantine only. `raw_x` is the text that `x` was read from.
         masks: Expressions that hide personal data in quarantine.
         required: Columns in which silver refuses a null.
@@ -40,12 +41,13 @@ class Feed:
     name: str
     source: Csv | JsonLines | Snapshots
     raw_columns: Columns
-    conform: Callable[[DataFrame], DataFrame]
+    prepare: Callable[[DataFrame], DataFrame]
     columns: Columns
     rules: Sequence[Rule]
     key: str
     precedence: Sequence[str]
     ties: Sequence[str]
+    typing: Mapping[str, str] = field(default_factory=dict)
     evidence: Columns = field(default_factory=dict)
     masks: Mapping[str, str] = field(default_factory=dict)
     required: Sequence[str] = ()
@@ -65,6 +67,13 @@ class Feed:
         day = date_literal(as_of or now().date())
         return [replace(rule, condition=rule.condition.replace(AS_OF, day)) for rule in self.rules]
 
+    def _typed(self, columns: Iterable[str]) -> list[str]:
+        return [f"{self.typing.get(name, name)} AS {name}" for name in columns]
+
+    def conform(self, raw: DataFrame) -> DataFrame:
+        """Raw rows with typed `columns` and their `evidence`. What cannot be read is null."""
+        return self.prepare(raw).selectExpr("*", *self._typed(self.typing))
+
     def valid(self, raw: DataFrame, as_of: date | None = None) -> DataFrame:
         """The conformed rows that meet every rule."""
         return accepted(self.conform(raw), self.rules_on(as_of))
@@ -74,7 +83,7 @@ class Feed:
         shown = (f"{self.masks.get(name, name)} AS {name}" for name in self.rejected_columns)
         return rejected(self.conform(raw), self.rules_on(as_of)).selectExpr(*shown)
 
-    def tie_break(self, columns: Sequence[str]) -> list[str]:
+    def _tie_break(self, columns: Sequence[str]) -> list[str]:
         """The order that settles ties, as far as it can affect `columns`.
 
         Trailing columns that nobody asked for, such as long notes, are neither read nor shuffled.
@@ -88,10 +97,13 @@ class Feed:
     def winners(
         self, rows: DataFrame, columns: Sequence[str] = (), within: Sequence[str] = ()
     ) -> DataFrame:
-        """The winning conformed row of each record, separately for each value of `within`."""
+        """The winning conformed row of each record, separately for each value of `within`.
+
+        Ties are settled on the text, so only that is shuffled and the winners are typed afterwards.
+        """
         columns = list(columns or self.columns)
-        order = [*self.precedence, *self.tie_break(columns)]
-        return latest_per_key(rows, [self.key, *within], order).selectExpr(*columns)
+        order = [*self.precedence, *self._tie_break(columns)]
+        return latest_per_key(rows, [self.key, *within], order).selectExpr(*self._typed(columns))
 
     def latest(self, raw: DataFrame, as_of: date | None = None) -> DataFrame:
         """The silver rows that follow from raw ones. A valid row beats a newer rejected one."""

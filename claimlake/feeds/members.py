@@ -45,7 +45,7 @@ GENDERS = ("M", "F", "O", "U")
 _OLDEST_BIRTH = f"greatest(DATE '{EARLIEST_BIRTH}', add_months({AS_OF}, {-12 * MAX_AGE_YEARS}))"
 
 
-def _conform(raw: DataFrame) -> DataFrame:
+def _normalise(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(
         "trim(member_id) AS member_id",
         "trim(name) AS name",
@@ -65,7 +65,7 @@ MEMBERS = Feed(
     name="members",
     source=Snapshots(HEADER),
     raw_columns={**SOURCE_COLUMNS, "landed_at": "timestamp"},
-    conform=_conform,
+    prepare=_normalise,
     columns={**SOURCE_COLUMNS, "dob": "date", "effective_date": "date", "landed_at": "timestamp"},
     rules=(
         present("MISSING_MEMBERID", "member_id"),

@@ -26,7 +26,7 @@ DIRECTORY_FIELDS = {
 TIN_PATTERN = "[0-9]{9}"
 
 
-def _conform(raw: DataFrame) -> DataFrame:
+def _flatten(raw: DataFrame) -> DataFrame:
     """One row per specialty and location of each line. An empty list counts as one null entry."""
     entry = parse_json_object("raw_json", ddl(DIRECTORY_FIELDS))
     return (
@@ -54,7 +54,7 @@ PROVIDERS = Feed(
     name="providers",
     source=JsonLines(),
     raw_columns={"raw_json": "string", **LINEAGE},
-    conform=_conform,
+    prepare=_flatten,
     columns={
         "provider_id": "string",
         "name": "string",

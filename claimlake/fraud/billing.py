@@ -112,6 +112,6 @@ def provider_billing_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     spikes = (
         months.selectExpr("*", f"CAST({prior} AS {MONEY_TOTAL}) AS prior_amount")
         .where("prior_amount > 0 AND total_amount > prior_amount")
-        .selectExpr("*", "double(total_amount * 3) / double(prior_amount) AS spike_ratio")
+        .selectExpr("*", "double(total_amount) / (double(prior_amount) / 3) AS spike_ratio")
     )
     return only_known(data, spikes, PROVIDERS)

@@ -1,13 +1,40 @@
-"""What investigators have concluded about claims."""
+"""What investigators have concluded about claims, and how the fixed rules compare."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from claimlake.datasets import open_dataset
+from claimlake.functions import money_sum
+from claimlake.functions.risk import FRAUD_FLAG, FRAUD_SCORE
 from claimlake.operators import aggregate
+from claimlake.plans.gold import current_claims
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
     """Each claim's `verdict`: that of its latest conclusive review, with fraud winning a tie."""
     is_latest = "max(reviewed_at) FILTER (WHERE is_fraud) <=> max(reviewed_at)"
     return aggregate(reviews.where("is_fraud IS NOT NULL"), ["claim_id"], verdict=is_latest)
+
+
+def fraud_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the fixed rules agree with the verdicts, per combination of score and flag.
+
+    `hit_rate` is the share of the judged claims that were fraud. `fraud_share` is the share of all
+    confirmed fraud that falls into the combination.
+    """
+    data = open_dataset(spark, data_dir)
+    claims = current_claims(data, "claim_id", "amount", "status")
+    bands = aggregate(
+        claims.join(verdicts(data.reviews()), "claim_id", "left"),
+        [f"{FRAUD_SCORE} AS fraud_score", f"{FRAUD_FLAG} AS fraud_flag"],
+        claim_count="count(*)",
+        judged_count="count(verdict)",
+        fraud_count="count_if(verdict)",
+        fraud_amount=money_sum("amount", where="verdict"),
+    )
+    return bands.selectExpr(
+        "*",
+        "try_divide(fraud_count, judged_count) AS hit_rate",
+        "try_divide(fraud_count, sum(fraud_count) OVER ()) AS fraud_share",
+    )

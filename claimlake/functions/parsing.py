@@ -10,10 +10,11 @@ from claimlake.functions import MONEY
 from claimlake.functions.clock import utc_midnight
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_DATE_TIME = _DATE + r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_TO_MINUTE = _DATE + r"[T ]\d\d:\d\d"
+_TO_SECOND = _TO_MINUTE + r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?"
-_FLAT_OBJECT = r"\{[^{}\\\x00-\x1f]*+\}"
+_FLAT_OBJECT = r"\{[^{}\\\x00-\x1f]*\}"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -33,9 +34,11 @@ def parse_date(text: str) -> str:
 
 def parse_timestamp(text: str) -> str:
     """An ISO timestamp, in UTC unless it names an offset. A date alone means its midnight."""
+    with_seconds = f"left(trim({text}), 16) || ':00' || coalesce(nullif(substr(trim({text}), 17), ''), 'Z')"
     return f"""CASE
-        WHEN {_looks_like(text, _DATE_TIME)} THEN try_cast(trim({text}) || 'Z' AS timestamp)
-        WHEN {_looks_like(text, _DATE_TIME + _OFFSET)} THEN try_cast({text} AS timestamp)
+        WHEN {_looks_like(text, _TO_SECOND)} THEN try_cast(trim({text}) || 'Z' AS timestamp)
+        WHEN {_looks_like(text, _TO_SECOND + _OFFSET)} THEN try_cast({text} AS timestamp)
+        WHEN {_looks_like(text, _TO_MINUTE + _OFFSET + "?")} THEN try_cast({with_seconds} AS timestamp)
         ELSE {utc_midnight(parse_date(text))}
     END"""
 

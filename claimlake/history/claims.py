@@ -13,7 +13,6 @@ from claimlake.functions import money_sum
 from claimlake.functions.clock import hours_between, time_slot, timestamp_literal
 from claimlake.operators import aggregate, union_all
 from claimlake.operators.ordering import with_neighbours
-from claimlake.operators.versions import latest_per_key
 
 AUDIT_MOMENTS = (datetime(2024, 4, 1), datetime(2024, 7, 1), datetime(2024, 10, 1))
 
@@ -42,8 +41,8 @@ def _versions(data: Dataset) -> DataFrame:
 
     def of_feed(feed: Feed) -> DataFrame:
         dated = data.valid(feed).where(f"{feed.version} IS NOT NULL")
-        order = ["landed_at", *feed.tie_break(_FACTS)]
-        return latest_per_key(dated, ["claim_id", feed.version], order).selectExpr(
+        columns = ["claim_id", feed.version, *_FACTS]
+        return feed.winners(dated, columns, within=[feed.version]).selectExpr(
             f"'{feed.name}' AS feed", "claim_id", f"{feed.version} AS valid_from", *_FACTS
         )
 

@@ -82,5 +82,6 @@ def provider_segments(
     traits = ["ln(claim_count)", "log1p(avg_amount)", "rejected_share", "member_share"]
     point = F.expr(f"array({', '.join(_standardised(providers, traits))})")
     points = providers.withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, predictionCol="segment", seed=_SEED, maxIter=50, tol=0.01).fit(points)
-    return model.transform(points).drop("features")
+    # Unlike the block solver, the row solver copes with fewer different points than segments.
+    learner = KMeans(k=segments, predictionCol="segment", seed=_SEED, maxIter=50, tol=0.01, solver="row")
+    return learner.fit(points).transform(points).drop("features")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from claimlake.functions.clock import utc_month
 from claimlake.operators import aggregate
 from claimlake.sources.scratch import staged
-from claimlake.sources.tables import StoredTable
+from claimlake.sources.tables import AppendTable
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 _MONTH = utc_month("landed_at")
 
 
-def _plan_files(bronze: StoredTable, file_bytes: int) -> DataFrame:
+def _plan_files(bronze: AppendTable, file_bytes: int) -> DataFrame:
     """Per month, how many files it needs and the number of its first one.
 
     A file's size is shared out among the months in it. Tiny files are mostly overhead, so a file
@@ -34,7 +34,7 @@ def _plan_files(bronze: StoredTable, file_bytes: int) -> DataFrame:
     return months.selectExpr("*", "sum(_files) OVER (ORDER BY _month) - _files AS _first")
 
 
-def compact_bronze(bronze: StoredTable, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+def compact_bronze(bronze: AppendTable, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     """Rewrite a bronze table into one folder per landing month, with files near `file_bytes`.
 
     No row changes, and the old files stay readable. A large month is written by many tasks.
@@ -54,7 +54,7 @@ def compact_bronze(bronze: StoredTable, file_bytes: int = DEFAULT_FILE_BYTES) ->
             bronze.rearrange(one_task_per_file, {"month_start": _MONTH})
 
 
-def monthly_layout(bronze: StoredTable) -> DataFrame:
+def monthly_layout(bronze: AppendTable) -> DataFrame:
     """Per landing month of a JSON feed's bronze table, what it holds and in how many files."""
     files = aggregate(
         bronze.read(),

@@ -17,8 +17,7 @@ from claimlake.feeds import CLAIMS_BATCH, Feed
 from claimlake.functions.clock import now, timestamp_literal
 from claimlake.operators import aggregate
 from claimlake.operators.joins import matching
-from claimlake.plans.ingest import append_deliveries
-from claimlake.plans.refresh import audited_rejects, promote
+from claimlake.plans.refresh import audited_rejects, backfill, promote
 from claimlake.sources.scratch import materialize
 
 # Mistakes of form that say nothing against a batch claim.
@@ -98,8 +97,7 @@ def withdraw_delivery(lake: Lakehouse, feed: Feed, landed_at: datetime) -> DataF
 def _trial_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
     data = open_dataset(spark, data_dir)
     lake = Lakehouse.scratch(data)
-    append_deliveries(lake, CLAIMS_BATCH, data.raw(CLAIMS_BATCH), now())
-    promote(lake, CLAIMS_BATCH, now())
+    backfill(lake, CLAIMS_BATCH, data.raw(CLAIMS_BATCH))
     return lake
 
 

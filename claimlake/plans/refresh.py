@@ -17,7 +17,7 @@ from claimlake.feeds import FEEDS, MEMBERS, Feed
 from claimlake.functions.clock import now, timestamp_literal
 from claimlake.operators.versions import upsert_newer
 from claimlake.plans.catalog import Catalog
-from claimlake.plans.ingest import append_snapshot, ingest
+from claimlake.plans.ingest import append_deliveries, append_snapshot, ingest
 from claimlake.session import in_parallel
 from claimlake.sources.database import DatabaseTable
 
@@ -63,6 +63,13 @@ def promote(lake: Lakehouse, feed: Feed, run_at: datetime) -> None:
     upsert_newer(silver, feed.latest(unmerged, lake.as_of), feed.version, target)
 
 
+def backfill(lake: Lakehouse, feed: Feed, raw: DataFrame) -> None:
+    """Take stored raw rows through to silver, skipping the deliveries that bronze already has."""
+    run_at = now()
+    append_deliveries(lake, feed, raw, run_at)
+    promote(lake, feed, run_at)
+
+
 def refresh(lake: Lakehouse, feed: Feed, run_at: datetime | None = None) -> None:
     """Take one feed from its landing folder to silver, and stop when nothing is pending."""
     run_at = run_at or now()

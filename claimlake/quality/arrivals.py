@@ -1,4 +1,4 @@
-"""How late the feeds arrive, and whether their JSON still has the declared shape."""
+"""How late and how large deliveries are, and whether their JSON still has the declared shape."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from claimlake.datasets import open_dataset
 from claimlake.feeds import CLAIM_FEEDS, CLAIMS_STREAM, PROVIDERS, Feed
 from claimlake.feeds.claims import EVENT_FIELDS
 from claimlake.feeds.providers import DIRECTORY_FIELDS
-from claimlake.functions.clock import hours_between, utc_month
+from claimlake.functions.clock import hours_between, utc_date, utc_month
 from claimlake.functions.parsing import json_field_types
 from claimlake.operators import aggregate, union_all
 
@@ -65,3 +65,29 @@ def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return drift(CLAIMS_STREAM, tuple(EVENT_FIELDS)).union(drift(PROVIDERS, tuple(DIRECTORY_FIELDS)))
+
+
+def delivery_volume_check(
+    spark: SparkSession, data_dir: str, lookback: int = 8, tolerance: float = 2.0
+) -> DataFrame:
+    """Each claim delivery beside the mean size of its predecessors on the same weekday.
+
+    A delivery is SURPLUS or SHORT if it is off by more than a factor of `tolerance`, as a re-export
+    or a cut-off transfer is. That points to what may need withdrawing. The window runs over one
+    row per delivery.
+    """
+    data = open_dataset(spark, data_dir)
+    deliveries = union_all(
+        aggregate(data.raw(feed), [f"'{feed.name}' AS feed", "landed_at"], row_count="count(*)")
+        for feed in CLAIM_FEEDS
+    )
+    usual = f"""avg(row_count) OVER (
+        PARTITION BY feed, weekday({utc_date("landed_at")}) ORDER BY landed_at
+        ROWS BETWEEN {lookback} PRECEDING AND 1 PRECEDING
+    )"""
+    finding = f"""CASE
+        WHEN row_count > usual_rows * {tolerance} THEN 'SURPLUS'
+        WHEN row_count < usual_rows / {tolerance} THEN 'SHORT'
+    END"""
+    compared = deliveries.selectExpr("*", f"{usual} AS usual_rows")
+    return compared.selectExpr("*", f"{finding} AS finding")

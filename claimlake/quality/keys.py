@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.datasets import Dataset, open_dataset
-from claimlake.feeds import CLAIMS_BATCH, CLAIMS_STREAM, DIAGNOSES, FEEDS, MEMBERS, PROVIDERS, Feed
+from claimlake.feeds import (
+    CLAIM_FEEDS,
+    CLAIMS_BATCH,
+    CLAIMS_STREAM,
+    DIAGNOSES,
+    FEEDS,
+    MEMBERS,
+    PROVIDERS,
+    Feed,
+)
 from claimlake.feeds.claims import CLAIM_COLUMNS
 from claimlake.functions import labels_where
 from claimlake.functions.codes import plain_id
 from claimlake.operators import aggregate, union_all
 from claimlake.operators.joins import lookup
+from claimlake.operators.versions import latest_per_key
 from claimlake.plans.gold import current_claims
 
 _PARTIES = {"member": MEMBERS, "provider": PROVIDERS}
@@ -103,3 +113,19 @@ def cross_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             WHEN ingest_timestamp < event_timestamp THEN '{CLAIMS_STREAM.name}'
         END AS newer_feed""",
     )
+
+
+def claims_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each claim once across both feeds, for totals that must not count a claim twice.
+
+    The feed with the later version supplies the row, and the batch feed does on a tie.
+    """
+    data = open_dataset(spark, data_dir)
+    facts = ("claim_id", "member_id", "provider_id", "claim_date", "amount", "status")
+    claims = union_all(
+        data.current(feed, *facts, feed.version).selectExpr(
+            *facts, f"'{feed.name}' AS feed", f"{feed.version} AS version_time"
+        )
+        for feed in CLAIM_FEEDS
+    )
+    return latest_per_key(claims, ["claim_id"], ["version_time DESC NULLS LAST", "feed"])

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.datasets import open_dataset
+from claimlake.datasets import Dataset, open_dataset
 from claimlake.feeds import CLAIMS_BATCH, DIAGNOSES, MEMBERS
 from claimlake.functions import MONEY_TOTAL, money_sum
 from claimlake.functions.clock import month_number
 from claimlake.functions.codes import main_code
-from claimlake.operators import aggregate
+from claimlake.operators import aggregate, union_all
+from claimlake.operators.joins import lookup
 from claimlake.operators.ordering import top_per_group
 from claimlake.plans.gold import current_claims, only_known, with_details
 
@@ -53,15 +54,19 @@ def top_diagnoses_by_region(spark: SparkSession, data_dir: str, top: int = 10) -
     )
 
 
+def _accepted_claims(data: Dataset) -> DataFrame:
+    claims = current_claims(data, "member_id", "claim_date", "amount", "status")
+    return claims.where("status IN ('PAID', 'APPROVED') AND claim_date IS NOT NULL")
+
+
 def high_cost_members(spark: SparkSession, data_dir: str, threshold: int = 20_000) -> DataFrame:
     """The members whose accepted claims pass a yearly threshold, and the day on which they did.
 
     The running total is over daily sums, so a window never has more than 366 rows.
     """
     data = open_dataset(spark, data_dir)
-    claims = current_claims(data, "member_id", "claim_date", "amount", "status")
     days = aggregate(
-        claims.where("status IN ('PAID', 'APPROVED') AND claim_date IS NOT NULL"),
+        _accepted_claims(data),
         ["member_id", "year(claim_date) AS claim_year", "claim_date"],
         claims="count(*)",
         amount="sum(amount)",
@@ -77,3 +82,37 @@ def high_cost_members(spark: SparkSession, data_dir: str, threshold: int = 20_00
         amount_at_crossing=f"CAST(min(running) {past_threshold} AS {MONEY_TOTAL})",
     )
     return only_known(data, years.where("crossed_on IS NOT NULL"), MEMBERS)
+
+
+def cost_per_member_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan and month of filing, the accepted amount divided by the members covered by then.
+
+    Members count under their present plan from the month in which their cover began, with or
+    without claims. Only months with accepted claims are listed.
+    """
+    data = open_dataset(spark, data_dir)
+    members = data.current(MEMBERS, "member_id", "plan_type", "effective_date")
+    per_member = aggregate(
+        _accepted_claims(data),
+        ["member_id", "trunc(claim_date, 'month') AS month_start"],
+        claims="count(*)",
+        amount="sum(amount)",
+    )
+    billed = lookup(per_member, members, "member_id", how="inner")
+    joined = members.selectExpr(
+        "plan_type", "trunc(effective_date, 'month') AS month_start", "true AS joins"
+    )
+    months = aggregate(
+        union_all([billed, joined]),
+        ["plan_type", "month_start"],
+        joiners="count(joins)",
+        claim_count="sum(claims)",
+        total_amount=money_sum("amount"),
+    )
+    covered = "sum(joiners) OVER (PARTITION BY plan_type ORDER BY month_start)"
+    return (
+        months.selectExpr("*", f"{covered} AS covered_members")
+        .where("claim_count > 0")
+        .selectExpr("*", "try_divide(double(total_amount), covered_members) AS cost_per_member")
+        .drop("joiners")
+    )

@@ -56,7 +56,7 @@ def _writes_in(folder: Folder) -> list[Progress]:
 
 
 class StoredTable:
-    """A typed table that is appended to or replaced as a whole."""
+    """A typed table that is replaced as a whole. A null in a `required` column fails the write."""
 
     def __init__(self, folder: Folder, columns: Columns, required: Sequence[str] = ()):
         self.spark = folder.spark
@@ -96,25 +96,6 @@ class StoredTable:
         """The table's rows; none if it does not exist yet."""
         return self._scan([self.folder / write.name for write in _writes_in(self.folder)[-1:]])
 
-    def appended_since(self, version: int) -> DataFrame:
-        """The rows appended after a version. Older files are not opened, unless compacted since."""
-        rewrite = self._last_rewrite()
-        folders = [self.folder / rewrite.name]
-        if rewrite.version <= max(version, 0):
-            changes = self.folder / rewrite.name / "changes"
-            folders = [changes / w.name for w in _writes_in(changes) if w.version > version]
-        rows = self._scan(folders, _version="bigint")
-        return rows.where(f"_version > {version}").drop("_version")
-
-    def last_appended(self) -> DataFrame:
-        """The rows that the last write appended."""
-        return self.appended_since(self.progress().version - 1)
-
-    def append(self, rows: DataFrame, position: int | None = None) -> None:
-        """Add rows, unless the table has reached `position` already."""
-        if write := self._next_write(position):
-            self._publish_changes(self._typed(rows, write), write)
-
     def replace(
         self, rows: DataFrame, position: int | None = None, folder_by: Columns | None = None
     ) -> None:
@@ -125,11 +106,6 @@ class StoredTable:
         if write := self._next_write(position):
             self._publish_base(self._typed(rows, write), write, folder_by or {})
 
-    def rearrange(self, layout: Callable[[DataFrame], DataFrame], folder_by: Columns) -> None:
-        """Rewrite the same rows into the files that `layout` partitions them into."""
-        rows = self._scan([self.location()], _version="bigint")
-        self._publish_base(layout(rows), self._next_write(None), folder_by)
-
     def _next_write(self, position: int | None) -> Progress | None:
         last = self.progress()
         if position is None:
@@ -170,6 +146,39 @@ class StoredTable:
             raise RequiredColumnError(self.folder.path, null_rows)
 
 
+class AppendTable(StoredTable):
+    """A table that grows by appends, which readers can follow without reading it all again."""
+
+    def append(self, rows: DataFrame, position: int | None = None) -> None:
+        """Add rows, unless the table has reached `position` already."""
+        if write := self._next_write(position):
+            self._publish_changes(self._typed(rows, write), write)
+
+    def appended_since(self, version: int) -> DataFrame:
+        """The rows appended after a version. Older files are not opened, unless compacted since."""
+        rewrite = self._last_rewrite()
+        folders = [self.folder / rewrite.name]
+        if rewrite.version <= max(version, 0):
+            changes = self.folder / rewrite.name / "changes"
+            folders = [changes / w.name for w in _writes_in(changes) if w.version > version]
+        rows = self._scan(folders, _version="bigint")
+        return rows.where(f"_version > {version}").drop("_version")
+
+    def last_appended(self) -> DataFrame:
+        """The rows that the last write appended."""
+        return self.appended_since(self.progress().version - 1)
+
+    def stream(self) -> DataFrame:
+        """Every append that retention has not yet expired, once. A rewrite brings nothing new."""
+        reader = self.spark.readStream.schema(ddl(self.columns))
+        return reader.parquet(f"{self.folder.path}/v*/changes/v*", recursiveFileLookup=True)
+
+    def rearrange(self, layout: Callable[[DataFrame], DataFrame], folder_by: Columns) -> None:
+        """Rewrite the same rows into the files that `layout` partitions them into."""
+        rows = self._scan([self.location()], _version="bigint")
+        self._publish_base(layout(rows), self._next_write(None), folder_by)
+
+
 class KeyedTable(StoredTable):
     """A table in which the rows of some keys can be replaced without rewriting the others.
 

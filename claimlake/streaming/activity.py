@@ -11,22 +11,23 @@ from claimlake.operators import aggregate
 from claimlake.operators.episodes import with_episode_start
 from claimlake.operators.joins import matching
 from claimlake.operators.rules import passes_all
-from claimlake.sources.tables import KeyedTable, StoredTable
-from claimlake.streaming.events import timed_events
-from claimlake.streaming.runs import Monitor, RawStreams, add_up, first_sightings
+from claimlake.sources.tables import AppendTable, KeyedTable
+from claimlake.streaming.runs import Monitor, add_up, first_sightings, store
 
 
 class DailyQuality(Monitor):
     """Counts lines, rejections and the valid amount per day of event time."""
 
+    NAME = "daily_quality"
+
     @property
     def table(self) -> KeyedTable:
         counts = {"line_count": "bigint", "rejected_count": "bigint"}
         columns = {"event_day": "date", **counts, "valid_amount": MONEY_TOTAL}
         return KeyedTable(self.folder / "days", columns, ["event_day"])
 
-    def select(self, streams: RawStreams) -> DataFrame:
-        lines = CLAIMS_STREAM.conform(streams(CLAIMS_STREAM))
+    def select(self) -> DataFrame:
+        lines = CLAIMS_STREAM.conform(self._lines())
         return aggregate(
             lines.selectExpr("*", f"{passes_all(CLAIMS_STREAM.rules)} AS is_valid"),
             [f"{utc_date('event_timestamp')} AS event_day"],
@@ -36,12 +37,13 @@ class DailyQuality(Monitor):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(rows, batch)
+        store(self.table, rows, batch)
 
 
 class ProviderVelocity(Monitor):
     """Finds the sliding weeks in which one provider sent a burst of events."""
 
+    NAME = "provider_velocity"
     MIN_EVENTS = 5
 
     @property
@@ -51,9 +53,9 @@ class ProviderVelocity(Monitor):
         columns = {**key, "event_count": "bigint", "total_amount": MONEY_TOTAL}
         return KeyedTable(self.folder / "weeks", columns, list(key))
 
-    def select(self, streams: RawStreams) -> DataFrame:
+    def select(self) -> DataFrame:
         event = ("provider_id", "claim_id", "event_timestamp", "amount")
-        return first_sightings(timed_events(streams), event)
+        return first_sightings(self._timed(), event)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         day = f"{utc_midnight(utc_date('event_timestamp'))} AS day"
@@ -70,6 +72,7 @@ class ProviderVelocity(Monitor):
 class MemberSessions(Monitor):
     """Groups each member's events into episodes that quiet periods separate."""
 
+    NAME = "member_sessions"
     GAP_HOURS = 72
 
     @property
@@ -79,17 +82,17 @@ class MemberSessions(Monitor):
         return KeyedTable(self.folder / "episodes", columns, ["member_id"])
 
     @property
-    def events(self) -> StoredTable:
+    def events(self) -> AppendTable:
         """Every event seen so far, since a late one may join two episodes."""
         columns = CLAIMS_STREAM.types("member_id", "claim_id", "event_timestamp")
-        return StoredTable(self.folder / "events", columns)
+        return AppendTable(self.folder / "events", columns)
 
-    def select(self, streams: RawStreams) -> DataFrame:
-        return first_sightings(timed_events(streams), self.events.columns)
+    def select(self) -> DataFrame:
+        return first_sightings(self._timed(), self.events.columns)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Only the members with new events have their episodes worked out again."""
-        self.events.append(rows, batch)
+        store(self.events, rows, batch)
         history = matching(self.events.read(), self.events.last_appended(), "member_id")
         episodes = aggregate(
             with_episode_start(history, "member_id", "event_timestamp", self.GAP_HOURS),

@@ -11,8 +11,8 @@ from claimlake.functions.clock import hours_between
 from claimlake.operators.joins import matching
 from claimlake.operators.versions import upsert_newer, winning_offers
 from claimlake.sources.scratch import staged
-from claimlake.sources.tables import KeyedTable, StoredTable
-from claimlake.streaming.runs import Monitor, RawStreams, add_up
+from claimlake.sources.tables import AppendTable, KeyedTable, StoredTable
+from claimlake.streaming.runs import Monitor, add_up
 
 
 class _ClaimMonitor(Monitor):
@@ -23,8 +23,8 @@ class _ClaimMonitor(Monitor):
         columns = CLAIMS_STREAM.types("claim_id", *facts)
         return KeyedTable(self.folder / "claims", columns, ["claim_id"])
 
-    def select(self, streams: RawStreams) -> DataFrame:
-        return streams(CLAIMS_STREAM)
+    def select(self) -> DataFrame:
+        return self._lines()
 
     def offers(self, lines: DataFrame) -> DataFrame:
         """The best valid version of each claim among some lines."""
@@ -34,6 +34,8 @@ class _ClaimMonitor(Monitor):
 class ProviderSummary(_ClaimMonitor):
     """Keeps count and total per provider, month and status, taking back superseded versions."""
 
+    NAME = "provider_summary"
+
     @property
     def table(self) -> KeyedTable:
         key = {"provider_id": "string", "month_start": "date", "status": "string"}
@@ -63,6 +65,7 @@ class ProviderSummary(_ClaimMonitor):
 class StalledClaims(_ClaimMonitor):
     """Keeps a worklist of open claims without an event in the 30 days up to the last delivery."""
 
+    NAME = "stalled_claims"
     IDLE_HOURS = 720
     OPEN_STATUSES = ("SUBMITTED", "PENDING")
 
@@ -72,9 +75,9 @@ class StalledClaims(_ClaimMonitor):
         return StoredTable(self.folder / "worklist", {**claim, "idle_days": "int"})
 
     @property
-    def arrivals(self) -> StoredTable:
+    def arrivals(self) -> AppendTable:
         """The last arrival in each micro-batch. Rejected lines advance the clock too."""
-        return StoredTable(self.folder / "arrivals", CLAIMS_STREAM.types("landed_at"))
+        return AppendTable(self.folder / "arrivals", CLAIMS_STREAM.types("landed_at"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.arrivals.append(rows.selectExpr("max(landed_at) AS landed_at"), batch)

@@ -12,47 +12,43 @@ from claimlake.operators import aggregate, union_all
 from claimlake.operators.episodes import join_within
 from claimlake.operators.joins import lookup, matching
 from claimlake.sources.scratch import staged
-from claimlake.sources.tables import StoredTable
-from claimlake.streaming.runs import Monitor, RawStreams, first_sightings
-
-
-def valid_events(streams: RawStreams) -> DataFrame:
-    """The stream of claim events that meet every rule."""
-    return CLAIMS_STREAM.valid(streams(CLAIMS_STREAM))
-
-
-def timed_events(streams: RawStreams) -> DataFrame:
-    """The stream of valid claim events that say when they happened."""
-    return valid_events(streams).where("event_timestamp IS NOT NULL")
+from claimlake.sources.tables import AppendTable
+from claimlake.streaming.runs import Monitor, first_sightings, store
 
 
 class EventDedup(Monitor):
     """Passes on each valid event once, however often and however late it is sent again."""
 
+    NAME = "event_dedup"
+
     @property
-    def table(self) -> StoredTable:
-        return StoredTable(self.folder / "events", EVENT_COLUMNS)
+    def table(self) -> AppendTable:
+        return AppendTable(self.folder / "events", EVENT_COLUMNS)
+
+    def select(self) -> DataFrame:
+        return first_sightings(self._valid(), EVENT_COLUMNS)
 
-    def select(self, streams: RawStreams) -> DataFrame:
-        return first_sightings(valid_events(streams), EVENT_COLUMNS)
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        store(self.table, rows, batch)
 
 
 class FraudAlerts(Monitor):
     """Raises each high-risk event once, with the plan and specialty known at that time."""
 
+    NAME = "fraud_alerts"
     EVENT = ("claim_id", "event_timestamp", "member_id", "provider_id", "amount", "status")
 
     @property
-    def table(self) -> StoredTable:
+    def table(self) -> AppendTable:
         added = {"fraud_score": "decimal(1,1)", "plan_type": "string", "specialty": "string"}
-        return StoredTable(self.folder / "alerts", {**CLAIMS_STREAM.types(*self.EVENT), **added})
+        return AppendTable(self.folder / "alerts", {**CLAIMS_STREAM.types(*self.EVENT), **added})
 
-    def select(self, streams: RawStreams) -> DataFrame:
-        return first_sightings(valid_events(streams).where(IS_HIGH_RISK), self.EVENT)
+    def select(self) -> DataFrame:
+        return first_sightings(self._valid().where(IS_HIGH_RISK), self.EVENT)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        plans = self.data.current(MEMBERS, "member_id", "plan_type")
-        specialties = self.data.current(PROVIDERS, "provider_id", "specialty")
+        plans = self.parties.current(MEMBERS, "member_id", "plan_type")
+        specialties = self.parties.current(PROVIDERS, "provider_id", "specialty")
         with staged(self.spark, rows) as events:
             alerts = lookup(lookup(events, plans, "member_id"), specialties, "provider_id")
             self.table.append(alerts.selectExpr("*", f"{FRAUD_SCORE} AS fraud_score"), batch)
@@ -61,20 +57,21 @@ class FraudAlerts(Monitor):
 class LateEvents(Monitor):
     """Reports events that arrive in a later delivery than a newer event of the same claim."""
 
+    NAME = "late_events"
     EVENT = ("claim_id", "event_timestamp", "landed_at")
 
     @property
-    def table(self) -> StoredTable:
+    def table(self) -> AppendTable:
         added = {"copies": "bigint", "newest_known": "timestamp"}
-        return StoredTable(self.folder / "late", {**CLAIMS_STREAM.types(*self.EVENT), **added})
+        return AppendTable(self.folder / "late", {**CLAIMS_STREAM.types(*self.EVENT), **added})
 
     @property
-    def newest(self) -> StoredTable:
+    def newest(self) -> AppendTable:
         """The newest event of each claim in each delivery."""
-        return StoredTable(self.folder / "newest", CLAIMS_STREAM.types(*self.EVENT))
+        return AppendTable(self.folder / "newest", CLAIMS_STREAM.types(*self.EVENT))
 
-    def select(self, streams: RawStreams) -> DataFrame:
-        return timed_events(streams).selectExpr(*self.EVENT)
+    def select(self) -> DataFrame:
+        return self._timed().selectExpr(*self.EVENT)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         delivery = ["claim_id", "landed_at"]
@@ -102,28 +99,30 @@ class LateEvents(Monitor):
 class FeedMatch(Monitor):
     """Pairs the versions of a claim that came through both feeds within a week of each other."""
 
+    NAME = "feed_match"
+    FEEDS = CLAIM_FEEDS
     HOURS = 168
 
     @property
-    def table(self) -> StoredTable:
+    def table(self) -> AppendTable:
         times = {feed.version: "timestamp" for feed in CLAIM_FEEDS}
         columns = {"claim_id": "string", **times, "batch_amount": MONEY, "stream_amount": MONEY}
-        return StoredTable(self.folder / "matches", columns)
+        return AppendTable(self.folder / "matches", columns)
 
     @property
-    def versions(self) -> StoredTable:
+    def versions(self) -> AppendTable:
         """Every version seen in either feed, with the micro-batch that brought it."""
         columns = {"feed": "string", "claim_id": "string", "sent_at": "timestamp", "amount": MONEY}
-        return StoredTable(self.folder / "versions", {**columns, "batch": "bigint"})
+        return AppendTable(self.folder / "versions", {**columns, "batch": "bigint"})
 
-    def select(self, streams: RawStreams) -> DataFrame:
+    def select(self) -> DataFrame:
         both = union_all(
-            feed.valid(streams(feed)).selectExpr(
+            self._timed(feed).selectExpr(
                 f"'{feed.name}' AS feed", "claim_id", f"{feed.version} AS sent_at", "amount"
             )
             for feed in CLAIM_FEEDS
         )
-        return first_sightings(both.where("sent_at IS NOT NULL"), both.columns)
+        return first_sightings(both, both.columns)
 
     def _pairs(self, for_batch: DataFrame, for_stream: DataFrame) -> DataFrame:
         filed = for_batch.where(f"feed = '{CLAIMS_BATCH.name}'").selectExpr(
@@ -137,7 +136,7 @@ class FeedMatch(Monitor):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """A pair is appended by the micro-batch that brings the later of its two sides."""
-        self.versions.append(rows.selectExpr("*", f"{batch} AS batch"), batch)
+        store(self.versions, rows.selectExpr("*", f"{batch} AS batch"), batch)
         new = self.versions.last_appended()
         seen = matching(self.versions.read(), new, "claim_id")
         matches = self._pairs(new, seen).union(self._pairs(seen.where(f"batch < {batch}"), new))

@@ -7,16 +7,14 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from claimlake.datasets import Dataset
-from claimlake.feeds import Feed
+from claimlake.datasets import Dataset, Lakehouse
+from claimlake.feeds import CLAIMS_STREAM, Feed
 from claimlake.operators import aggregate
 from claimlake.operators.joins import matching
 from claimlake.session import STATE_SETTINGS, default_settings
 from claimlake.sources.folders import Folder
 from claimlake.sources.scratch import staged
-from claimlake.sources.tables import KeyedTable, StoredTable
-
-RawStreams = Callable[[Feed], DataFrame]
+from claimlake.sources.tables import AppendTable, KeyedTable, StoredTable
 
 
 def drain(
@@ -48,6 +46,19 @@ def first_sightings(stream: DataFrame, columns: Iterable[str]) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
+def store(table: AppendTable | KeyedTable, rows: DataFrame, batch: int) -> None:
+    """Write a micro-batch of a stateful stream straight to a table.
+
+    A retry that finds the rows there computes them all the same, since only that saves the state.
+    """
+    if table.progress().position == batch:
+        rows.write.save(format="noop", mode="append")
+    elif isinstance(table, KeyedTable):
+        table.upsert(rows, batch)
+    else:
+        table.append(rows, batch)
+
+
 def add_up(table: KeyedTable, deltas: DataFrame, count: str, batch: int) -> None:
     """Add `deltas` to the stored sums of their groups. A group whose `count` ends at 0 is removed."""
     sums = {name: f"sum({name})" for name in table.columns if name not in table.key}
@@ -58,16 +69,20 @@ def add_up(table: KeyedTable, deltas: DataFrame, count: str, batch: int) -> None
 
 
 class Monitor(ABC):
-    """A streaming job that keeps `table` current. Its tables and checkpoint lie in `folder`.
+    """A streaming job that follows the bronze tables of `FEEDS` and keeps `table` current.
 
     Every write names its micro-batch, so a run may stop anywhere and the next one neither loses
-    nor doubles output. `data` supplies members and providers where a monitor needs them.
+    nor doubles output. Members and providers come from `parties`, by default the same lakehouse.
     """
 
-    def __init__(self, data: Dataset, folder: Folder):
-        self.spark = data.spark
-        self.data = data
-        self.folder = folder
+    NAME: str
+    FEEDS: tuple[Feed, ...] = (CLAIMS_STREAM,)
+
+    def __init__(self, lake: Lakehouse, parties: Dataset | None = None):
+        self.spark = lake.spark
+        self.lake = lake
+        self.parties = parties or lake
+        self.folder = lake.root / "ops" / "monitors" / self.NAME
 
     @property
     @abstractmethod
@@ -75,18 +90,27 @@ class Monitor(ABC):
         """The table that the monitor keeps."""
 
     @abstractmethod
-    def select(self, streams: RawStreams) -> DataFrame:
-        """The stream that the monitor consumes, built from the feeds' raw rows."""
+    def select(self) -> DataFrame:
+        """The stream that the monitor consumes."""
 
+    @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Store one micro-batch of that stream."""
-        self.table.append(rows, batch)
+        """Bring the tables up to date with one micro-batch of that stream."""
 
     def result(self) -> DataFrame:
         """What the monitor has found so far."""
         return self.table.read()
 
-    def run(self, streams: RawStreams) -> None:
-        """Process all that has arrived since the last run."""
+    def run(self) -> None:
+        """Process all that has reached bronze since the last run."""
         with default_settings(self.spark, STATE_SETTINGS):
-            drain(self.select(streams), self.apply, self.folder / "checkpoint", self.table)
+            drain(self.select(), self.apply, self.folder / "checkpoint", self.table)
+
+    def _lines(self, feed: Feed = CLAIMS_STREAM) -> DataFrame:
+        return self.lake.bronze(feed).stream()
+
+    def _valid(self, feed: Feed = CLAIMS_STREAM) -> DataFrame:
+        return feed.valid(self._lines(feed))
+
+    def _timed(self, feed: Feed = CLAIMS_STREAM) -> DataFrame:
+        return self._valid(feed).where(f"{feed.version} IS NOT NULL")
