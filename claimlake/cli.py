@@ -16,7 +16,7 @@ from claimlake.feeds import CLAIM_FEEDS, CLAIMS_BATCH, FEEDS
 from claimlake.functions.clock import now
 from claimlake.jobs import MONITORS, REPORTS
 from claimlake.plans.catalog import Catalog
-from claimlake.plans.compaction import compact_bronze
+from claimlake.plans.compaction import compact_by_month
 from claimlake.plans.corrections import BATCH_REPAIRS, replay_quarantine, withdraw_delivery
 from claimlake.plans.enrolment import load_members
 from claimlake.plans.refresh import backfill, rebuild, refresh_all
@@ -91,7 +91,9 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite small files into large ones, and print the folders that are no longer needed."""
     lake = Lakehouse(spark, args.root)
     for feed in FEEDS:
-        compact_bronze(lake.bronze(feed), args.file_megabytes * 2**20)
+        for table in (lake.bronze(feed), lake.quarantine(feed)):
+            if table.has_changes():
+                compact_by_month(table, args.file_megabytes * 2**20)
         lake.silver(feed).compact()
     _init(spark, args)
     for feed in FEEDS:

@@ -59,7 +59,7 @@ def procedure_bundles(
     if bundled < needed:
         frequent = baskets.limit(0).selectExpr("items", "0L AS freq")
     else:
-        # FP-growth rounds support times rows up. Half a row less keeps that exact in floating point.
+        # FP-growth takes the ceiling of support times rows. Half a row less keeps that exact.
         miner = FPGrowth(
             minSupport=(needed - 0.5) / bundled,
             numPartitions=spark.sparkContext.defaultParallelism,

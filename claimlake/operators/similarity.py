@@ -13,7 +13,7 @@ from claimlake.sources.scratch import materialize
 _GROWTH_AND_SHIFT = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
 
 # More segments cost more signatures but leave less of the text out of each.
-_SEGMENTS_BY_CROWD = "CAST(greatest(2, least(12, 2 * floor(log10(_crowd)) - 1)) AS int)"
+_SEGMENTS_BY_CROWD = "int(greatest(2, floor(log10(_crowd)) + 1))"
 
 
 def _signature(text: str, growth: int, shift: int) -> str:
@@ -42,8 +42,11 @@ def within_two_edits(
     different = texts.selectExpr(block, text).distinct()
     crowds = aggregate(different, [block], _crowd="count(*)").where("_crowd > 1")
     cuts = crowds.selectExpr(block, f"{segments or _SEGMENTS_BY_CROWD} AS _segments")
+    # Each row is about to be multiplied, so its size says little about the tasks that it needs.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     choices = (
         lookup(different, cuts, block, how="inner")
+        .repartition(tasks, text, block)
         .selectExpr("*", f"length({text}) AS _length", "explode(sequence(1, _segments - 1)) AS _j")
         .selectExpr("*", "explode(sequence(0, _j - 1)) AS _i")
     )

@@ -10,6 +10,7 @@ from claimlake.feeds.members import SOURCE_COLUMNS
 from claimlake.functions.masking import member_columns_for
 from claimlake.operators import union_all
 from claimlake.plans import gold
+from claimlake.session import in_parallel
 from claimlake.sources.folders import Folder
 from claimlake.sources.tables import Columns, ddl
 
@@ -52,8 +53,7 @@ class Catalog:
             )
         (self.lake.root / "landing" / REVIEWS).create()
         (self.lake.root / "ops" / "checkpoints").create()
-        for feed in FEEDS:
-            self._create_tables(feed)
+        in_parallel(self.spark, self._create_tables, FEEDS)
         for name, query in self._views().items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 

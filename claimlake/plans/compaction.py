@@ -1,4 +1,4 @@
-"""Compaction of the small files that frequent appends leave in bronze."""
+"""Compaction of the small files that frequent appends leave in bronze and quarantine."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 _MONTH = utc_month("landed_at")
 
 
-def _plan_files(bronze: AppendTable, file_bytes: int) -> DataFrame:
+def _plan_files(table: AppendTable, file_bytes: int) -> DataFrame:
     """Per month, how many files it needs and the number of its first one.
 
     A file's size is shared out among the months in it. Tiny files are mostly overhead, so a file
@@ -23,10 +23,10 @@ def _plan_files(bronze: AppendTable, file_bytes: int) -> DataFrame:
     """
     content = " + ".join(
         f"coalesce(octet_length({name}), 0)" if kind == "string" else "8"
-        for name, kind in bronze.columns.items()
+        for name, kind in table.columns.items()
     )
     pieces = aggregate(
-        bronze.read(),
+        table.read(),
         [f"{_MONTH} AS _month", "_metadata.file_path AS path", "_metadata.file_size AS size"],
         content=f"sum({content})",
     ).selectExpr("_month", "content * least(1, size / sum(content) OVER (PARTITION BY path)) AS size")
@@ -34,12 +34,12 @@ def _plan_files(bronze: AppendTable, file_bytes: int) -> DataFrame:
     return months.selectExpr("*", "sum(_files) OVER (ORDER BY _month) - _files AS _first")
 
 
-def compact_bronze(bronze: AppendTable, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
-    """Rewrite a bronze table into one folder per landing month, with files near `file_bytes`.
+def compact_by_month(table: AppendTable, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+    """Rewrite a table into one folder per landing month, with files near `file_bytes`.
 
     No row changes, and the old files stay readable. A large month is written by many tasks.
     """
-    with staged(bronze.spark, _plan_files(bronze, file_bytes)) as plan:
+    with staged(table.spark, _plan_files(table, file_bytes)) as plan:
         (total_files,) = plan.selectExpr("sum(_files)").first()
 
         def one_task_per_file(rows: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def compact_bronze(bronze: AppendTable, file_bytes: int = DEFAULT_FILE_BYTES) ->
             return dealt.selectExpr(*rows.columns)
 
         if total_files:
-            bronze.rearrange(one_task_per_file, {"month_start": _MONTH})
+            table.rearrange(one_task_per_file, {"month_start": _MONTH})
 
 
 def monthly_layout(bronze: AppendTable) -> DataFrame:

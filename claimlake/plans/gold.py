@@ -21,36 +21,27 @@ from claimlake.operators.joins import lookup, splittable
 ROLES = (ADMIN_ROLE, "analysts")
 
 
-def unified_columns(feed: Feed, columns: tuple[str, ...] = tuple(CLAIM_COLUMNS)) -> list[str]:
-    """The select list that gives a claim feed the shape that both feeds share."""
-    shared = (
-        name if name in feed.columns else f"CAST(NULL AS {CLAIM_COLUMNS[name]}) AS {name}"
-        for name in columns
-    )
-    return [f"'{feed.name}' AS feed", *shared]
-
-
-def _describe_sql(claims: str, *more_aggregates: str) -> str:
-    """One row per claim id with its codes spelt out. A group is one code list per feed at most."""
-    line = "code || ': ' || coalesce(description, '')"
-    text = rf"array_join(sort_array(collect_list(struct(feed, pos, {line} AS line))).line, '\n')"
+def _code_lines_sql(claims: str) -> str:
+    """Each claim once per diagnosis code, with the code's `pos` and the `line` that spells it out."""
     return f"""
-        SELECT {", ".join(["claim_id", f"{text} AS icd10_code_descriptions", *more_aggregates])}
-        FROM (SELECT *, posexplode_outer(icd10_codes) AS (pos, code) FROM {claims})
-        LEFT JOIN (SELECT {splittable("code")} AS code, description FROM {{diagnosis_ref}})
-            USING (code)
-        GROUP BY claim_id
+        SELECT *, code || ': ' || coalesce(description, '') AS line
+        FROM (SELECT *, posexplode(icd10_codes) AS (pos, code) FROM {claims})
+        LEFT JOIN (SELECT {splittable("code")} AS code, description FROM {{diagnosis_ref}}) USING (code)
     """
 
 
-_CARRIED_CLAIMS = """collect_list(struct(
-    claim_date, amount, status, member_id, member_name, member_region, plan_type,
-    provider_id, provider_name, specialty
-)) FILTER (WHERE coalesce(pos, 0) = 0) AS claims"""
+# A claim id has one code list per feed at most, which bounds what is collected here and below.
+_DESCRIPTIONS_SQL = rf"""
+    SELECT claim_id,
+        array_join(sort_array(collect_list(struct(feed, pos, line))).line, '\n') AS icd10_code_descriptions
+    FROM ({_code_lines_sql("{claims}")})
+    GROUP BY claim_id
+"""
 
-# The claims ride through the grouping of their codes, so they are read once and not joined back.
-# That comes last, which keeps the long descriptions out of the member and provider shuffles.
-ENRICHED_SQL = f"""
+# With a window the claims are read once and not joined back to their descriptions, and Spark drops
+# its shuffle from any query that does not ask for them. It comes last, which keeps the long text out
+# of the member and provider joins.
+_ENRICHED_SQL = rf"""
     WITH identified AS (
         SELECT c.feed, c.claim_id, c.claim_date, c.amount, c.status, c.icd10_codes,
             m.member_id, m.name AS member_name, m.region AS member_region, m.plan_type,
@@ -58,15 +49,23 @@ ENRICHED_SQL = f"""
         FROM {{claims}} c
         LEFT JOIN {{members}} m ON c.member_id = {splittable("m.member_id")}
         LEFT JOIN {{providers}} p ON c.provider_id = {splittable("p.provider_id")}
+    ),
+    described AS (
+        SELECT *, collect_list(line) OVER (
+            PARTITION BY claim_id ORDER BY feed, pos ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+        ) AS lines
+        FROM ({_code_lines_sql("identified")})
     )
-    SELECT claim_id, inline(claims), icd10_code_descriptions
-    FROM ({_describe_sql("identified", _CARRIED_CLAIMS)})
+    SELECT claim_id, claim_date, amount, status, member_id, member_name, member_region, plan_type,
+        provider_id, provider_name, specialty, array_join(lines, '\n') AS icd10_code_descriptions
+    FROM described
+    WHERE pos = 0
 """
 
-SCORED_SQL = f"SELECT *, {FRAUD_SCORE} AS fraud_score, {FRAUD_FLAG} AS fraud_flag FROM {{enriched}}"
+_SCORED_SQL = f"SELECT *, {FRAUD_SCORE} AS fraud_score, {FRAUD_FLAG} AS fraud_flag FROM {{enriched}}"
 
 # Claims are summed before the provider lookup, which then only pools the unknown providers.
-SUMMARY_SQL = f"""
+_SUMMARY_SQL = f"""
     WITH billed AS (
         SELECT provider_id, trunc(claim_date, 'month') AS month_start, status,
             count(*) AS claims, sum(amount) AS amount
@@ -81,12 +80,21 @@ SUMMARY_SQL = f"""
 """
 
 VIEWS = {
-    "claims_enriched": ENRICHED_SQL,
-    "provider_monthly_summary": SUMMARY_SQL,
-    "claims_with_fraud_score": SCORED_SQL,
+    "claims_enriched": _ENRICHED_SQL,
+    "provider_monthly_summary": _SUMMARY_SQL,
+    "claims_with_fraud_score": _SCORED_SQL,
 }
 
 
+def unified_columns(feed: Feed, columns: tuple[str, ...] = tuple(CLAIM_COLUMNS)) -> list[str]:
+    """The select list that gives a claim feed the shape that both feeds share."""
+    shared = (
+        name if name in feed.columns else f"CAST(NULL AS {CLAIM_COLUMNS[name]}) AS {name}"
+        for name in columns
+    )
+    return [f"'{feed.name}' AS feed", *shared]
+
+
 def current_claims(data: Dataset, *columns: str) -> DataFrame:
     """The silver claims of both feeds, with `feed` and all shared columns or those named."""
     columns = columns or tuple(CLAIM_COLUMNS)
@@ -128,7 +136,7 @@ def claim_code_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim id's diagnosis codes as lines of `code: description`, batch codes first."""
     data = open_dataset(spark, data_dir)
     return spark.sql(
-        _describe_sql("{claims}"),
+        _DESCRIPTIONS_SQL,
         claims=current_claims(data, "claim_id", "icd10_codes"),
         diagnosis_ref=data.current(DIAGNOSES, "code", "description"),
     )
@@ -138,7 +146,7 @@ def claims_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current claim with its member, provider and diagnoses; also published as a view."""
     data = open_dataset(spark, data_dir)
     enriched = spark.sql(
-        ENRICHED_SQL,
+        _ENRICHED_SQL,
         claims=current_claims(data),
         members=data.current(MEMBERS, "member_id", "name", "region", "plan_type"),
         providers=data.current(PROVIDERS, "provider_id", "name", "specialty"),
@@ -149,7 +157,7 @@ def claims_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_with_fraud_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enriched claim with its rule-based fraud score and flag; also published as a view."""
-    scored = spark.sql(SCORED_SQL, enriched=claims_enriched(spark, data_dir))
+    scored = spark.sql(_SCORED_SQL, enriched=claims_enriched(spark, data_dir))
     return _publish(scored, "claims_with_fraud_score")
 
 
@@ -157,7 +165,7 @@ def provider_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total and mean of claims per provider, month and status; also published as a view."""
     data = open_dataset(spark, data_dir)
     summary = spark.sql(
-        SUMMARY_SQL,
+        _SUMMARY_SQL,
         claims=current_claims(data, "provider_id", "claim_date", "amount", "status"),
         providers=data.current(PROVIDERS, "provider_id"),
     )

@@ -90,7 +90,7 @@ def approx_provider_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail amounts per specialty, to judge the fixed fraud thresholds by."""
+    """Estimated median and tail amounts per specialty, to hold the fixed fraud thresholds against."""
     data = open_dataset(spark, data_dir)
     claims = with_details(data, current_claims(data, "provider_id", "amount"), PROVIDERS, "specialty")
     sketches = aggregate(claims, ["specialty"], claim_count="count(*)", amounts=money_sketch("amount"))

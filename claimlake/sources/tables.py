@@ -86,6 +86,10 @@ class StoredTable:
         rewrite = self._last_rewrite()
         return max(_writes_in(self.folder / rewrite.name / "changes"), default=rewrite)
 
+    def has_changes(self) -> bool:
+        """Whether anything was appended or upserted since the last rewrite."""
+        return bool(_writes_in(self.location() / "changes"))
+
     def _scan(self, folders: Sequence[Folder], **hidden: str) -> DataFrame:
         """Without folders the plan is known to be empty, so joins against it cost nothing."""
         reader = self.spark.read.schema(ddl({**self.columns, **hidden}))
@@ -215,7 +219,7 @@ class KeyedTable(StoredTable):
         """The table's rows; none if it does not exist yet."""
         location = self.location()
         if not _writes_in(location / "changes"):
-            return super().read()
+            return self._scan([location / "base"] if location.exists() else [])
         return self.spark.sql(
             self.overlay_sql(),
             base=self._scan([location / "base"]),
@@ -246,5 +250,5 @@ class KeyedTable(StoredTable):
 
     def compact(self) -> None:
         """Fold the changes into the base, so that reading is a plain scan again."""
-        if _writes_in(self.location() / "changes"):
+        if self.has_changes():
             self.replace(self.read())

@@ -12,7 +12,7 @@ from claimlake.operators.episodes import with_episode_start
 from claimlake.operators.joins import matching
 from claimlake.operators.rules import passes_all
 from claimlake.sources.tables import AppendTable, KeyedTable
-from claimlake.streaming.runs import Monitor, add_up, first_sightings, store
+from claimlake.streaming.runs import Monitor, first_sightings, store
 
 
 class DailyQuality(Monitor):
@@ -46,27 +46,39 @@ class ProviderVelocity(Monitor):
     NAME = "provider_velocity"
     MIN_EVENTS = 5
 
+    _SUMS = {"event_count": "bigint", "total_amount": MONEY_TOTAL}
+
     @property
     def table(self) -> KeyedTable:
-        """All weeks are stored, since a late event may turn a quiet one into a burst."""
-        key = {"provider_id": "string", "window_start": "timestamp", "window_end": "timestamp"}
-        columns = {**key, "event_count": "bigint", "total_amount": MONEY_TOTAL}
-        return KeyedTable(self.folder / "weeks", columns, list(key))
+        week = {"provider_id": "string", "window_start": "timestamp", "window_end": "timestamp"}
+        return KeyedTable(self.folder / "bursts", {**week, **self._SUMS}, ["provider_id", "window_start"])
+
+    @property
+    def days(self) -> AppendTable:
+        """What each micro-batch added to each provider's days. A late event may complete a burst."""
+        return AppendTable(self.folder / "days", {"provider_id": "string", "day": "date", **self._SUMS})
 
     def select(self) -> DataFrame:
-        event = ("provider_id", "claim_id", "event_timestamp", "amount")
-        return first_sightings(self._timed(), event)
+        return first_sightings(self._timed(), ("provider_id", "claim_id", "event_timestamp", "amount"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        day = f"{utc_midnight(utc_date('event_timestamp'))} AS day"
-        days = aggregate(rows, ["provider_id", day], event_count="count(*)", total_amount="sum(amount)")
-        weeks = days.selectExpr("*", "window(day, '7 days', '1 day') AS week").selectExpr(
-            "*", "week.start AS window_start", "week.end AS window_end"
+        """Only the weeks that overlap the span of a provider's new events are added up again."""
+        by_day = ["provider_id", f"{utc_date('event_timestamp')} AS day"]
+        store(self.days, aggregate(rows, by_day, event_count="count(*)", total_amount="sum(amount)"), batch)
+
+        spans = aggregate(self.days.last_appended(), ["provider_id"], opens="min(day) - 6", closes="max(day)")
+        weeks = (
+            self.days.read()
+            .join(spans, "provider_id")
+            .where("day >= opens AND day <= closes + 6")
+            .repartition("provider_id")
+            .selectExpr("*", "explode(sequence(greatest(day - 6, opens), least(day, closes))) AS week")
         )
-        add_up(self.table, weeks, "event_count", batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read().where(f"event_count >= {self.MIN_EVENTS}")
+        totals = aggregate(weeks, ["provider_id", "week"], **{name: f"sum({name})" for name in self._SUMS})
+        bursts = totals.where(f"event_count >= {self.MIN_EVENTS}").selectExpr(
+            "*", f"{utc_midnight('week')} AS window_start", f"{utc_midnight('week + 7')} AS window_end"
+        )
+        self.table.upsert(bursts, batch)
 
 
 class MemberSessions(Monitor):

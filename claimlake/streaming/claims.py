@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from claimlake.feeds import CLAIMS_STREAM
 from claimlake.functions import MONEY_TOTAL
 from claimlake.functions.clock import hours_between
+from claimlake.operators import aggregate
 from claimlake.operators.joins import matching
 from claimlake.operators.versions import upsert_newer, winning_offers
 from claimlake.sources.scratch import staged
 from claimlake.sources.tables import AppendTable, KeyedTable, StoredTable
-from claimlake.streaming.runs import Monitor, add_up
+from claimlake.streaming.runs import Monitor
 
 
 class _ClaimMonitor(Monitor):
@@ -52,13 +53,20 @@ class ProviderSummary(_ClaimMonitor):
             f"{sign}amount AS total_amount",
         )
 
+    def _add_up(self, deltas: DataFrame, batch: int) -> None:
+        """Add to the stored sums of the groups concerned, and remove those that become empty."""
+        table, sums = self.table, {name: f"sum({name})" for name in ("claim_count", "total_amount")}
+        with staged(self.spark, aggregate(deltas, table.key, **sums)) as change:
+            stored = matching(table.read(), change, *table.key)
+            totals = aggregate(stored.unionByName(change), table.key, **sums)
+            table.upsert(totals.where("claim_count > 0"), batch, remove=change.where("claim_count < 0"))
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         """The claims are written last, so that a retry still finds the versions to take back."""
         with staged(self.spark, self.offers(rows)) as offers:
             winners = winning_offers(self.claims, offers, CLAIMS_STREAM.version)
             superseded = matching(self.claims.read(), winners, "claim_id")
-            deltas = self._contribution(winners, "+").union(self._contribution(superseded, "-"))
-            add_up(self.table, deltas, "claim_count", batch)
+            self._add_up(self._contribution(winners, "+").union(self._contribution(superseded, "-")), batch)
             self.claims.upsert(winners, batch)
 
 

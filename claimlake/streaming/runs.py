@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame
 from claimlake.datasets import Dataset, Lakehouse
 from claimlake.feeds import CLAIMS_STREAM, Feed
 from claimlake.operators import aggregate
-from claimlake.operators.joins import matching
 from claimlake.session import STATE_SETTINGS, default_settings
 from claimlake.sources.folders import Folder
-from claimlake.sources.scratch import staged
 from claimlake.sources.tables import AppendTable, KeyedTable, StoredTable
 
 
@@ -59,15 +57,6 @@ def store(table: AppendTable | KeyedTable, rows: DataFrame, batch: int) -> None:
         table.append(rows, batch)
 
 
-def add_up(table: KeyedTable, deltas: DataFrame, count: str, batch: int) -> None:
-    """Add `deltas` to the stored sums of their groups. A group whose `count` ends at 0 is removed."""
-    sums = {name: f"sum({name})" for name in table.columns if name not in table.key}
-    with staged(table.spark, aggregate(deltas, table.key, **sums)) as change:
-        stored = matching(table.read(), change, *table.key)
-        totals = aggregate(stored.unionByName(change), table.key, **sums)
-        table.upsert(totals.where(f"{count} != 0"), batch, remove=totals.where(f"{count} = 0"))
-
-
 class Monitor(ABC):
     """A streaming job that follows the bronze tables of `FEEDS` and keeps `table` current.
 

@@ -17,7 +17,7 @@ def run(spark, lake, prefix):
     return lambda command, *args: main([command, lake.root.path, "--prefix", prefix, *map(str, args)], spark)
 
 
-def test_claims_are_loaded_corrected_compacted_and_reported(spark, lake, prefix, run, extract, tmp_path, capsys):
+def test_claims_are_loaded_corrected_and_reported(spark, lake, prefix, run, extract, tmp_path, capsys):
     run("backfill", extract(claims_stream=[event("E1", Amount=1)]), "--feed", "claims_stream")
     land(lake, CLAIMS_BATCH, "a.csv", claims_csv(batch_claim("C1", amount="$20")), landed=1)
     land(lake, CLAIMS_BATCH, "b.csv", claims_csv(batch_claim("C2", amount="300")), landed=2)
@@ -41,7 +41,8 @@ def test_members_come_from_the_database_named_in_a_file(spark, lake, run, tmp_pa
     # The member is made up, and the database is embedded in this process.
     files, enrolment = tmp_path / "members.csv", tmp_path / "enrolment.json"
     files.write_text(",".join(HEADER) + "\nM1,Ann Sample,1984-07-19,F,East,PPO,2024-06-01,,1,\n")
-    enrolment.write_text(json.dumps({"url": f"jdbc:derby:memory:{uuid4().hex};create=true", "table": "members"}))
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    enrolment.write_text(json.dumps({"url": url, "table": "members"}))
     assert main(["load-members", str(files), str(enrolment)], spark) == 0
     assert run("refresh", "--feed", "members", "--enrolment", enrolment, "--as-of", "2024-01-01") == 0
     assert lake.current(MEMBERS).isEmpty()

@@ -63,7 +63,8 @@ def test_batch_rules(spark, extract):
         batch_claim("two faults", service_date="2024-01-06", status=" PAID"),
         batch_claim("", amount=None, member_id="", provider_id=None, icd10_codes="", cpt_codes=None),
     ]
-    assert by_key(Extract(spark, extract(claims_batch=claims)).rejected(CLAIMS_BATCH), "claim_id", "errors") == {
+    rejected = Extract(spark, extract(claims_batch=claims)).rejected(CLAIMS_BATCH)
+    assert by_key(rejected, "claim_id", "errors") == {
         "negative": ["INVALID_AMOUNT"],
         "two faults": ["SERVICE_AFTER_CLAIM_DATE", "INVALID_STATUS"],
         None: ALL_MISSING,
@@ -126,10 +127,12 @@ def test_the_date_of_an_extract_can_be_set(spark, extract):
 
 
 def test_a_provider_keeps_its_first_valid_specialty_and_location(spark, extract):
-    entry = provider(Specialties=[None, "Surgery", "Allergy"], Locations=["no object", place("9"), place("1")])
+    places = ["no object", place("9"), place("1")]
+    entry = provider(Specialties=[None, "Surgery", "Allergy"], Locations=places)
     data = Extract(spark, extract(providers=[entry]))
     assert data.conformed(PROVIDERS).count() == 9
-    assert rows(data.current(PROVIDERS), "specialty", "address", "source_file") == [("Surgery", "9", "lines_1.json")]
+    current = rows(data.current(PROVIDERS), "specialty", "address", "source_file")
+    assert current == [("Surgery", "9", "lines_1.json")]
 
 
 def test_provider_rules(spark, extract):
@@ -141,7 +144,8 @@ def test_provider_rules(spark, extract):
         provider("no list", Specialties="Surgery"),
         line("{oops"),
     ]
-    assert by_key(Extract(spark, extract(providers=entries)).rejected(PROVIDERS), "provider_id", "errors") == {
+    rejected = Extract(spark, extract(providers=entries)).rejected(PROVIDERS)
+    assert by_key(rejected, "provider_id", "errors") == {
         "short tax id": ["INVALID_TIN"],
         "empty": ["MISSING_SPECIALTY", "INCOMPLETE_LOCATION"],
         "no list": ["MISSING_SPECIALTY"],

@@ -10,7 +10,7 @@ import pytest
 
 from claimlake.feeds import CLAIMS_BATCH, CLAIMS_STREAM, DIAGNOSES, MEMBERS
 from claimlake.feeds.members import HEADER
-from claimlake.plans.compaction import compact_bronze, monthly_layout
+from claimlake.plans.compaction import compact_by_month, monthly_layout
 from claimlake.plans.enrolment import load_members, snapshot_summary
 from claimlake.plans.ingest import append_deliveries, append_snapshot, ingest
 from claimlake.sources.database import DatabaseTable
@@ -74,7 +74,8 @@ def test_line_breaks_in_quotes_can_be_allowed(lake):
 
 
 def test_lenient_ingest_keeps_the_declared_fields_of_every_record(lake):
-    land(lake, DIAGNOSES, "codes.csv", 'Code,Description\nA10\n\nA11,cut, short\n a12 ,"kept, whole"\nA13,""\n')
+    text = 'Code,Description\nA10\n\nA11,cut, short\n a12 ,"kept, whole"\nA13,""\n'
+    land(lake, DIAGNOSES, "codes.csv", text)
     ingest(lake, DIAGNOSES, RUN_AT)
     expected = {"A10": None, "A11": "cut", " a12 ": "kept, whole", "A13": None}
     assert by_key(lake.raw(DIAGNOSES), "code", "description") == expected
@@ -90,7 +91,8 @@ def test_a_lost_checkpoint_is_noticed(lake, monkeypatch):
 
 def test_landed_snapshots_are_taken_once_in_any_order(lake):
     for landed in (5, 2):
-        write_table(Path(lake.landing(MEMBERS).path, f"{landed}.parquet"), "members", [member(landed=landed)] * 2)
+        file = Path(lake.landing(MEMBERS).path, f"{landed}.parquet")
+        write_table(file, "members", [member(landed=landed)] * 2)
         ingest(lake, MEMBERS, RUN_AT)
     written = lake.bronze(MEMBERS).progress()
     ingest(lake, MEMBERS, RUN_AT)
@@ -108,7 +110,8 @@ def test_members_go_from_csv_through_a_database_into_bronze(lake, tmp_path):
         load_members(lake.spark, str(tmp_path / "members.csv"), enrolment)
         append_snapshot(lake, MEMBERS, enrolment.read(lake.spark), taken_at)
 
-    assert rows(lake.raw(MEMBERS).drop("landed_at").distinct(), "name", "dob", "effective_date", "is_active") == [
+    copied = lake.raw(MEMBERS).drop("landed_at").distinct()
+    assert rows(copied, "name", "dob", "effective_date", "is_active") == [
         (" Sample, Zoë ", datetime(1899, 12, 30), None, True),
         ("Bo", None, None, None),
     ]
@@ -131,7 +134,8 @@ def test_compaction_sizes_files_by_month_and_changes_no_row(lake):
     bronze = lake.bronze(CLAIMS_STREAM)
     before = bronze.read()
     for _ in range(2):
-        compact_bronze(bronze, file_bytes=100_000)
+        compact_by_month(bronze, file_bytes=100_000)
     assert rows(bronze.read()) == rows(before)
-    assert rows(monthly_layout(bronze), "month(month_start)", "row_count", "stored_files") == [(1, 30, 1), (2, 2970, 4)]
+    layout = rows(monthly_layout(bronze), "month(month_start)", "row_count", "stored_files")
+    assert layout == [(1, 30, 1), (2, 2970, 4)]
     assert "month_start=2024-02-01" in (bronze.location() / "base").names()

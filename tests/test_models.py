@@ -2,7 +2,8 @@
 
 import math
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -26,7 +27,8 @@ def test_the_fraud_model_separates_later_verdicts(spark, medium_data):
     claims = defined("claims_unified", medium_data, "feed, claim_id, claim_date")
     assert [row[:2] for row in scored] == [row[:2] for row in claims if row[2] and row[2] >= TRAINING_CUTOFF]
     verdicts = dict(defined("claim_verdicts", medium_data))
-    assert all(0 <= chance <= 1 and verdict == verdicts.get(claim_id) for _, claim_id, chance, verdict in scored)
+    for _, claim_id, probability, verdict in scored:
+        assert 0 <= probability <= 1 and verdict == verdicts.get(claim_id)
     assert area_under_roc([row[2:] for row in scored]) > 0.78
 
 
@@ -44,7 +46,8 @@ def test_later_reviews_do_not_move_fraud_probabilities(spark, small_data, extrac
 
 
 def test_the_rejection_model_separates_later_decisions(spark, medium_data):
-    assert area_under_roc(rows(rejection_model(spark, medium_data), "rejection_probability", "rejected")) > 0.68
+    scored = rows(rejection_model(spark, medium_data), "rejection_probability", "rejected")
+    assert area_under_roc(scored) > 0.68
 
 
 def test_expected_amounts_beat_any_constant(spark, medium_data):
@@ -67,11 +70,10 @@ def test_later_outcomes_do_not_move_predictions(spark, extract, model, predictio
     ]
     unseen = {"provider_id": "new", "cpt_codes": " ;new", "claim_type": None, "submission_channel": None}
     later = [batch_claim(name, claim_date="2024-09-01") for name in ("seen", "seen too")]
-    later += [batch_claim("unseen", claim_date="2024-09-01", **unseen), batch_claim("undated", claim_date=None)]
-    before, after = (
-        by_key(model(spark, extract(claims_batch=earlier + [claim | change for claim in later])), "claim_id", prediction)
-        for change in ({}, future)
-    )
+    later.append(batch_claim("unseen", claim_date="2024-09-01", **unseen))
+    later.append(batch_claim("undated", claim_date=None))
+    folders = (extract(claims_batch=earlier + [claim | change for claim in later]) for change in ({}, future))
+    before, after = (by_key(model(spark, folder), "claim_id", prediction) for folder in folders)
     assert set(before) == {"seen", "seen too", "unseen"} and all(map(math.isfinite, before.values()))
     assert after == pytest.approx(before)
 
@@ -106,7 +108,8 @@ def test_provider_segments_are_tight_and_settled(spark, medium_data):
 
 
 def test_a_lone_provider_gets_a_segment(spark, extract):
-    folder = extract(claims_batch=[batch_claim(f"C{n}", status=None) for n in range(5)], providers=[provider()])
+    claims = [batch_claim(f"C{n}", status=None) for n in range(5)]
+    folder = extract(claims_batch=claims, providers=[provider()])
     assert rows(provider_segments(spark, folder)) == [("P1", 5, 100.0, 0.0, 0.2, 0)]
 
 
@@ -117,20 +120,20 @@ def test_the_forecast_beats_the_recent_mean(spark, medium_data):
 
 
 def test_the_forecast_continues_a_steady_week_whatever_comes_later(spark, extract):
-    events = [event(f"{n} {copy}", ClaimDate=f"{day(n):%Y-%m-%d}") for n in range(1, 15) for copy in range(n % 7)]
-    events += [event(f"later {copy}", ClaimDate="2024-01-15") for copy in range(40)]
+    filed = [day(n).date() for n in range(1, 15) for _ in range(n % 7)] + [date(2024, 1, 15)] * 40
+    events = [event(f"C{number}", ClaimDate=str(on)) for number, on in enumerate(filed)]
     found = rows(claim_volume_forecast(spark, extract(claims_stream=events), date(2024, 1, 15), days=7))
     assert found == [(day(n).date(), 40 * (n == 15), pytest.approx(n % 7)) for n in range(15, 22)]
 
 
 def test_a_planted_ring_is_found_whole_and_ranked_first(spark, extract):
     towns = {"a": "101.37", "b": "98.12", "ring": "900.00"}
-    visits = [(f"{town}-p{p}", f"{town}-m{m}", towns[town]) for town in towns for p in range(4) for m in range(8)]
+    visits = [(f"{t}-p{p}", f"{t}-m{m}", towns[t]) for t, p, m in product(towns, range(4), range(8))]
     visits += [("a-p0", "b-m0", "99.10"), ("b-p1", "ring-m1", "99.10"), ("alone-p0", "a-m0", "5000.00")]
     folder = extract(
-        claims_batch=[batch_claim(p + m, provider_id=p, member_id=m, amount=amount) for p, m, amount in visits],
+        claims_batch=[batch_claim(p + m, provider_id=p, member_id=m, amount=cost) for p, m, cost in visits],
         providers=[provider(p) for p, _, _ in visits],
-        members=[member(m, dob=datetime(1990, 1, 1)) for _, m, _ in visits],
+        members=[member(m) for _, m, _ in visits],
     )
     communities = defaultdict(list)
     for rank, party in rows(fraud_ring_communities(spark, folder), "ring_rank", "party_id"):

@@ -5,7 +5,7 @@ import pytest
 from claimlake.datasets import Extract
 from claimlake.feeds import CLAIMS_STREAM
 from claimlake.jobs import MONITORS
-from claimlake.plans.compaction import compact_bronze
+from claimlake.plans.compaction import compact_by_month
 from claimlake.plans.ingest import append_deliveries
 from claimlake.streaming.activity import DailyQuality
 from tests.crashes import crashing_at
@@ -45,7 +45,8 @@ BATCH_CLAIMS = [
 
 @pytest.fixture(scope="module")
 def history(spark, tmp_path_factory):
-    tables = {"claims_stream": EVENTS, "claims_batch": BATCH_CLAIMS, "members": [member()], "providers": [provider()]}
+    parties = {"members": [member()], "providers": [provider()]}
+    tables = {"claims_stream": EVENTS, "claims_batch": BATCH_CLAIMS, **parties}
     return Extract(spark, write_extract(tmp_path_factory.mktemp("history"), **tables))
 
 
@@ -73,6 +74,6 @@ def test_compacted_bronze_is_not_read_a_second_time(lake, history):
     monitor.run()
     for until in (10, 60):
         deliver(lake, history, monitor.FEEDS, until)
-        compact_bronze(lake.bronze(CLAIMS_STREAM))
+        compact_by_month(lake.bronze(CLAIMS_STREAM))
         monitor.run()
     assert rows(monitor.result(), "sum(line_count)") == [(len(EVENTS),)]

@@ -12,7 +12,13 @@ import pyarrow as pa
 import pytest
 
 from claimlake.operators import aggregate
-from claimlake.operators.graphs import both_ways, label_components, nearest_origins, page_rank, propagate_labels
+from claimlake.operators.graphs import (
+    both_ways,
+    label_components,
+    nearest_origins,
+    page_rank,
+    propagate_labels,
+)
 from claimlake.operators.joins import as_of_day, lookup
 from claimlake.operators.ordering import rank_all, top_per_group, with_neighbours
 from claimlake.operators.quantiles import exact_quantiles
@@ -46,7 +52,8 @@ def skewed_key(pick):
 
 
 def test_a_lookup_splits_a_hot_key_even_against_a_freshly_grouped_side(spark):
-    facts = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    numbers = spark.range(0, 90_000, numPartitions=8)
+    facts = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
     with settings(spark, SPLIT_SMALL_PARTITIONS):
         joined = lookup(facts, aggregate(facts, ["key"], size="count(*)"), "key")
         assert "skew=true" in final_plan(joined.selectExpr("max(hash(*))"))
@@ -145,13 +152,14 @@ def test_every_pair_within_two_edits_is_found(frame, pick, segments):
     expected = [(block, widen(a), widen(b), distance) for block, a, b, distance in pairs.fetchall()]
     wide = frame([(block, widen(text)) for block, text in texts], "block", "text")
     found = within_two_edits(wide, "block", "text", segments)
-    assert rows(found, "block", "least(text_a, text_b)", "greatest(text_a, text_b)", "distance") == in_order(expected)
+    ordered = ("least(text_a, text_b)", "greatest(text_a, text_b)")
+    assert rows(found, "block", *ordered, "distance") == in_order(expected)
 
 
 @pytest.mark.parametrize(("min_shared", "hub_owners"), [(3, 1000), (3, 10), (3, 0), (2, 10), (1, 10)])
 def test_setting_hubs_aside_loses_no_overlap(frame, pick, min_shared, hub_owners):
     sets = {
-        owner: {pick.randrange(4, 60) for _ in range(pick.randrange(9))} | set(pick.sample(range(4), pick.randrange(5)))
+        owner: {*pick.sample(range(4), pick.randrange(5)), *pick.sample(range(4, 60), pick.randrange(9))}
         for owner in range(60)
     }
     overlaps = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2)]
@@ -169,9 +177,11 @@ def test_components_follow_long_chains_and_stars(spark, frame, pick):
 
 
 def test_nearest_origin_is_the_least_at_the_least_distance(frame):
-    links = both_ways(frame([("a", "x"), ("b", "x"), ("b", "y"), ("x", "y"), ("y", "z"), ("z", "far")], "source", "target"))
+    ends = [("a", "x"), ("b", "x"), ("b", "y"), ("x", "y"), ("y", "z"), ("z", "far")]
+    links = both_ways(frame(ends, "source", "target"))
     found = nearest_origins(links, frame([("a",), ("b",), ("alone",)], "node"), max_hops=2)
-    assert rows(found) == [("a", 0, "a"), ("alone", 0, "alone"), ("b", 0, "b"), ("x", 1, "a"), ("y", 1, "b"), ("z", 2, "b")]
+    origins = [(node, 0, node) for node in ("a", "alone", "b")]
+    assert rows(found) == [*origins, ("x", 1, "a"), ("y", 1, "b"), ("z", 2, "b")]
 
 
 def test_page_rank_equals_the_plain_iteration(spark, frame, pick):

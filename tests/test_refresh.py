@@ -10,7 +10,7 @@ from claimlake.datasets import AS_OF_SETTING, Extract, Lakehouse
 from claimlake.feeds import CLAIMS_BATCH, CLAIMS_STREAM, DIAGNOSES, FEEDS, MEMBERS, PROVIDERS
 from claimlake.jobs import REPORTS
 from claimlake.plans.catalog import Catalog
-from claimlake.plans.compaction import compact_bronze
+from claimlake.plans.compaction import compact_by_month
 from claimlake.plans.corrections import BATCH_REPAIRS, replay_quarantine, withdraw_delivery
 from claimlake.plans.gold import VIEWS
 from claimlake.plans.ingest import ingest
@@ -26,7 +26,8 @@ VERSIONS = {None: None, 1: "2024-01-01T00:00:00", 2: "2024-01-02T00:00:00", 3: "
 def test_a_later_delivery_wins_only_with_a_newer_version_or_over_none(lake, arrivals):
     pairs = list(product((None, 1, 2), repeat=2))
     for landed in arrivals:
-        events = (event(str(pair), Amount=landed, EventTimestamp=VERSIONS[pair[landed - 1]]) for pair in pairs)
+        sent = {str(pair): VERSIONS[pair[landed - 1]] for pair in pairs}
+        events = (event(claim_id, Amount=landed, EventTimestamp=at) for claim_id, at in sent.items())
         land(lake, CLAIMS_STREAM, "events.json", json_lines(*events), landed)
         refresh(lake, CLAIMS_STREAM)
     replaced = [(None, None), (None, 1), (None, 2), (1, 2)]
@@ -57,7 +58,7 @@ def test_compaction_between_ingest_and_silver_loses_and_doubles_nothing(lake):
     refresh(lake, CLAIMS_STREAM)
     land(lake, CLAIMS_STREAM, "b.json", json_lines(event("C2"), event(None)))
     ingest(lake, CLAIMS_STREAM, day(1))
-    compact_bronze(lake.bronze(CLAIMS_STREAM))
+    compact_by_month(lake.bronze(CLAIMS_STREAM))
     refresh(lake, CLAIMS_STREAM)
     assert (lake.current(CLAIMS_STREAM).count(), lake.rejected(CLAIMS_STREAM).count()) == (2, 2)
 
@@ -67,7 +68,8 @@ def test_the_scheduled_job_reports_a_failing_feed_and_refreshes_the_rest(spark,
         return refresh_all(spark, lake.root.path, lake.as_of, prefix=prefix)
 
     def progress():
-        return [table(feed).progress() for feed in FEEDS for table in (lake.bronze, lake.quarantine, lake.silver)]
+        layers = (lake.bronze, lake.quarantine, lake.silver)
+        return [layer(feed).progress() for feed in FEEDS for layer in layers]
 
     assert run() == {}
     assert spark.table(f"{prefix}gold.claims_with_fraud_score").isEmpty()
@@ -111,7 +113,8 @@ def test_setting_up_again_keeps_the_rows(lake, prefix):
     catalog.create()
     found = rows(catalog.inventory())
     assert len(found) == 18
-    assert [(layer, count) for layer, _, _, count in found if count] == [("bronze", 3), ("quarantine", 1), ("silver", 1)]
+    filled = [(layer, count) for layer, _, _, count in found if count]
+    assert filled == [("bronze", 3), ("quarantine", 1), ("silver", 1)]
 
 
 def test_a_rebuild_admits_members_whose_cover_has_begun_since(spark, lake, extract):
@@ -147,6 +150,7 @@ def test_replay_and_withdrawal_respect_each_other(spark, lake, extract):
     assert amounts() == {"older repair": 2, "newer repair": 2, "only repair": 2}
     assert rows(lake.rejected(CLAIMS_BATCH), "claim_id", "amount") == [("hopeless", -1)]
 
-    assert withdraw(2) == [("newer repair", "RESTORED"), ("older repair", "RESTORED"), ("only repair", "REMOVED")]
+    restored = [("newer repair", "RESTORED"), ("older repair", "RESTORED")]
+    assert withdraw(2) == [*restored, ("only repair", "REMOVED")]
     assert amounts() == {"older repair": 1000, "newer repair": 1}
     assert lake.raw(CLAIMS_BATCH).count() == len(claims)

@@ -116,7 +116,8 @@ def test_a_member_who_skips_a_snapshot_is_deleted_and_inserted_again(spark, extr
 
 
 def test_a_plan_holds_from_the_first_midnight_on_or_after_its_change(spark, extract):
-    changes = [member(plan_type="HMO", last_updated=day(2)), member(last_updated=datetime(2024, 1, 3, 0, 0, 1))]
+    after_midnight = datetime(2024, 1, 3, 0, 0, 1)
+    changes = [member(plan_type="HMO", last_updated=day(2)), member(last_updated=after_midnight)]
     events = [event(str(number), ClaimDate=f"2024-01-0{number}") for number in range(5)]
     plans = claims_plan_at_claim_date(spark, extract(members=changes, claims_stream=events))
     assert rows(plans, "claim_id", "plan_then", "plan_now", "plan_changed") == [
@@ -164,7 +165,8 @@ def test_the_feed_profile_is_close_to_exact(spark, medium_data):
 
 
 def test_heavy_keys_are_all_found_with_close_counts(spark, medium_data):
-    claims = defined("checked_batch_claims", medium_data, "[provider_id], [member_id], icd10_codes, cpt_codes")
+    columns = "[provider_id], [member_id], icd10_codes, cpt_codes"
+    claims = defined("checked_batch_claims", medium_data, columns)
     heavy = rows(approx_heavy_keys(spark, medium_data))
     for kind, lists in zip(("provider", "member", "diagnosis", "procedure"), zip(*claims), strict=True):
         counts = Counter(key for keys in lists for key in keys or () if key is not None)
@@ -177,8 +179,8 @@ def test_heavy_keys_are_all_found_with_close_counts(spark, medium_data):
 
 def test_member_estimates_are_close_per_quarter_and_overall(spark, medium_data):
     members = defaultdict(list)
-    claims = defined("claims_unified", medium_data, "provider_id, date_trunc('quarter', claim_date)::DATE, member_id")
-    for provider_id, quarter, member_id in claims:
+    columns = "provider_id, date_trunc('quarter', claim_date)::DATE, member_id"
+    for provider_id, quarter, member_id in defined("claims_unified", medium_data, columns):
         for period in (quarter, None) if quarter else ():
             members[provider_id, period].append(member_id)
     assert {row[:2]: row[2:] for row in rows(approx_provider_members(spark, medium_data))} == {
