@@ -124,7 +124,7 @@ def only_known(data: Dataset, rows: DataFrame, *feeds: Feed) -> DataFrame:
 
 def _publish(rows: DataFrame, view: str) -> DataFrame:
     rows.createOrReplaceTempView(view)
-    return rows.sparkSession.table(view)
+    return rows
 
 
 def claims_unified(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ def ingest(lake: Lakehouse, feed: Feed, run_at: datetime) -> None:
     """
     landing, bronze, source = lake.landing(feed), lake.bronze(feed), feed.source
     landing.create()
+    bronze.create()
     if isinstance(source, Snapshots):
         reader = lake.spark.read.schema(ddl(feed.raw_columns))
         append_deliveries(lake, feed, reader.parquet(landing.path, recursiveFileLookup=True), run_at)

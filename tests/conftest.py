@@ -10,9 +10,6 @@ from claimlake.datasets import Lakehouse
 from claimlake.session import build_session
 from tests.samples import write_extract
 
-# The inputs are tiny, so compiling costs more than running.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,9 +17,9 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_JVM}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.log.level": "ERROR",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",

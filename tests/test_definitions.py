@@ -1,32 +1,48 @@
-"""Every job with a fixed result is held to its SQL definition, and all must cope with no data."""
+"""Every job with a fixed result is held to its SQL definition, on typical, odd and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from claimlake.jobs import REPORTS
+from tests.odd_rows import OddRows
 from tests.results import DEFINITIONS, assert_matches
 from tests.samples import write_extract
 
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
+ROWS_WITHOUT_DATA = {"approx_feed_profile": 13, "claim_volume_forecast": 28}
 
 
-@pytest.fixture(scope="module")
-def no_data(tmp_path_factory) -> str:
-    return write_extract(tmp_path_factory.mktemp("empty"))
+def check(spark, name, tables, folder):
+    result = REPORTS[name](spark, folder)
+    assert not SLOW_OPERATORS.search(result._jdf.queryExecution().sparkPlan().toString())
+    if name in DEFINITIONS:
+        assert_matches(result, DEFINITIONS.query(name), folder)
+    elif tables == "empty":
+        assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+    else:
+        assert result.collect()
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if name in DEFINITIONS])
-def test_result_matches_its_definition(spark, small_data, name):
-    result = REPORTS[name](spark, small_data)
-    assert not SLOW_OPERATORS.search(result._jdf.queryExecution().sparkPlan().toString())
-    assert_matches(result, DEFINITIONS.query(name), small_data)
+@pytest.fixture(scope="module")
+def checks(request, spark, small_data, tmp_path_factory):
+    """The selected checks, run side by side: on so little data a job spends most of its time waiting."""
+    folders = {
+        "typical": small_data,
+        "odd": write_extract(tmp_path_factory.mktemp("odd"), **OddRows(1).tables()),
+        "empty": write_extract(tmp_path_factory.mktemp("empty")),
+    }
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(check, spark, **case, folder=folders[case["tables"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_empty_tables_are_no_error(spark, no_data, name):
-    result = REPORTS[name](spark, no_data)
-    if name in DEFINITIONS:
-        assert_matches(result, DEFINITIONS.query(name), no_data)
-    else:
-        assert result.count() == {"approx_feed_profile": 13, "claim_volume_forecast": 28}.get(name, 0)
+@pytest.mark.parametrize("tables", ["typical", "odd", "empty"])
+def test_job(checks, name, tables):
+    checks[name, tables].result()
