@@ -136,12 +136,15 @@ class Lakehouse(Dataset):
             return raw
         return lookup(raw, withdrawals.read(), "landed_at", how="left_anti")
 
+    def candidates(self, feed: Feed) -> DataFrame:
+        """The raw rows that silver follows from: bronze and its repairs, less withdrawn deliveries."""
+        return self.standing(feed, self.raw(feed).unionByName(self.repairs(feed).read()))
+
     def raw(self, feed: Feed) -> DataFrame:
         return self.bronze(feed).read().drop("ingested_at")
 
     def valid(self, feed: Feed) -> DataFrame:
-        with_repairs = self.raw(feed).unionByName(self.repairs(feed).read())
-        return feed.valid(self.standing(feed, with_repairs), self.as_of)
+        return feed.valid(self.candidates(feed), self.as_of)
 
     def rejected(self, feed: Feed) -> DataFrame:
         return self.quarantine(feed).read().drop("audit_ts")

@@ -14,7 +14,6 @@ _TO_MINUTE = _DATE + r"[T ]\d\d:\d\d"
 _TO_SECOND = _TO_MINUTE + r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?"
-_FLAT_OBJECT = r"\{[^{}\\\x00-\x1f]*\}"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -49,16 +48,19 @@ def parse_money(text: str) -> str:
 
 
 def _is_one_json_value(text: str) -> str:
-    """`from_json` overlooks text after the closing brace and may resume after a broken escape.
-
-    Neither can happen in a flat object without escapes, so only other lines pay for a syntax check.
-    """
-    return f"({matches(text, _FLAT_OBJECT)} OR json_array_length('[' || {text} || ',0]') = 2)"
+    return f"json_array_length('[' || {text} || ',0]') = 2"
 
 
 def parse_json_object(text: str, schema: str) -> str:
-    """The fields of a line that is exactly one well-formed JSON object. Keys are case-sensitive."""
-    return f"if({_is_one_json_value(text)}, from_json({text}, '{schema}', {_STRICT_JSON}), NULL)"
+    """The fields of a line that is exactly one well-formed JSON object. Keys are case-sensitive.
+
+    `from_json` overlooks text after the closing brace and may resume after a broken escape. Only lines
+    with an escape, or a closing brace before their end, pay for the syntax check that rules this out.
+    """
+    closes_early = f"contains(substr(binary({text}), 1, octet_length({text}) - 1), binary('}}'))"
+    is_plain = rf"NOT ({closes_early} OR contains({text}, '\\'))"
+    fields = f"from_json({text}, '{schema}', {_STRICT_JSON})"
+    return f"if({is_plain} OR {_is_one_json_value(text)}, {fields}, NULL)"
 
 
 def json_money(number: str, line: str, field: str) -> str:

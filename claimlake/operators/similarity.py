@@ -10,23 +10,21 @@ from claimlake.operators.ordering import top_per_group
 from claimlake.sources.scratch import materialize
 
 # After two edits: by how much a text may have grown, and how far the part between them has moved.
-_GROWTH_AND_SHIFT = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
+_GROWTH_AND_SHIFT = "array((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))"
 
 # More segments cost more signatures but leave less of the text out of each.
 _SEGMENTS_BY_CROWD = "int(greatest(2, floor(log10(_crowd)) + 1))"
 
 
-def _signature(text: str, growth: int, shift: int) -> str:
-    """A hash of what is left of a text `growth` shorter than this one without segments _i and _j."""
-    length = f"(_length - {growth})"
+def _signature(text: str, length: str, shift: str) -> str:
+    """A hash of what would be left of a text of `length` without its segments `_i` and `_j`."""
     start_i, end_i, start_j, end_j = (
-        f"CAST(({segment}) * {length} div _segments AS int)"
-        for segment in ("_i", "_i + 1", "_j", "_j + 1")
+        f"int(({segment}) * ({length}) div _segments)" for segment in ("_i", "_i + 1", "_j", "_j + 1")
     )
-    head = f"left({text}, {start_i})"
-    middle = f"substr({text}, {end_i} + {1 + shift}, {start_j} - {end_i})"
-    tail = f"right({text}, {length} - {end_j})"
-    return f"xxhash64({length}, _i, _j, {head}, {middle}, {tail})"
+    head = f"substr({text}, 1, {start_i})"
+    middle = f"substr({text}, 1 + {end_i} + {shift}, {start_j} - {end_i})"
+    tail = f"substr({text}, {end_j} - ({length}), {length} - {end_j})"
+    return f"xxhash64({length}, _i, _j, {head}, {middle}, {tail}) AS _rest"
 
 
 def within_two_edits(
@@ -50,10 +48,12 @@ def within_two_edits(
         .selectExpr("*", f"length({text}) AS _length", "explode(sequence(1, _segments - 1)) AS _j")
         .selectExpr("*", "explode(sequence(0, _j - 1)) AS _i")
     )
-    variants = ", ".join(_signature(text, growth, shift) for growth, shift in _GROWTH_AND_SHIFT)
-    shorter = choices.selectExpr(block, f"{text} AS text_a", f"{_signature(text, 0, 0)} AS _rest")
-    longer = choices.selectExpr(
-        block, f"{text} AS text_b", f"explode(array_distinct(array({variants}))) AS _rest"
+    shorter = choices.selectExpr(block, f"{text} AS text_a", _signature(text, "_length", "0"))
+    longer = (
+        choices.selectExpr("*", f"inline({_GROWTH_AND_SHIFT}) AS (_growth, _shift)")
+        # Nothing lies between adjacent segments, so there one shift does for all.
+        .where("_j > _i + 1 OR _shift = 1")
+        .selectExpr(block, f"{text} AS text_b", _signature(text, "_length - _growth", "_shift"))
     )
     return (
         shorter.join(longer.hint("merge"), ["_rest", block])

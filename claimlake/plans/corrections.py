@@ -35,7 +35,9 @@ def _as_sent(feed: Feed, conformed: DataFrame) -> DataFrame:
 
 
 def _choose_again(lake: Lakehouse, feed: Feed, claims: DataFrame) -> DataFrame:
-    return materialize(feed.winners(matching(lake.valid(feed), claims, feed.key)))
+    """The claims' rows are set apart first, so that the rest of bronze is not checked once more."""
+    theirs = matching(feed.conform(lake.candidates(feed)), claims, feed.key)
+    return feed.latest(materialize(_as_sent(feed, theirs)), lake.as_of)
 
 
 def replay_quarantine(

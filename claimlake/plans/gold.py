@@ -20,46 +20,37 @@ from claimlake.operators.joins import lookup, splittable
 
 ROLES = (ADMIN_ROLE, "analysts")
 
-
-def _code_lines_sql(claims: str) -> str:
-    """Each claim once per diagnosis code, with the code's `pos` and the `line` that spells it out."""
-    return f"""
-        SELECT *, code || ': ' || coalesce(description, '') AS line
-        FROM (SELECT *, posexplode(icd10_codes) AS (pos, code) FROM {claims})
-        LEFT JOIN (SELECT {splittable("code")} AS code, description FROM {{diagnosis_ref}}) USING (code)
-    """
-
+# Each claim once per diagnosis code. The rules see to it that a claim has at least one.
+_CODE_LINES_SQL = f"""
+    SELECT *, code || ': ' || coalesce(description, '') AS line
+    FROM (SELECT *, posexplode_outer(icd10_codes) AS (pos, code) FROM {{claims}})
+    LEFT JOIN (SELECT {splittable("code")} AS code, description FROM {{diagnosis_ref}}) USING (code)
+"""
 
 # A claim id has one code list per feed at most, which bounds what is collected here and below.
 _DESCRIPTIONS_SQL = rf"""
     SELECT claim_id,
         array_join(sort_array(collect_list(struct(feed, pos, line))).line, '\n') AS icd10_code_descriptions
-    FROM ({_code_lines_sql("{claims}")})
+    FROM ({_CODE_LINES_SQL})
     GROUP BY claim_id
 """
 
 # With a window the claims are read once and not joined back to their descriptions, and Spark drops
-# its shuffle from any query that does not ask for them. It comes last, which keeps the long text out
-# of the member and provider joins.
+# its shuffle from any query that does not ask for them.
 _ENRICHED_SQL = rf"""
-    WITH identified AS (
-        SELECT c.feed, c.claim_id, c.claim_date, c.amount, c.status, c.icd10_codes,
-            m.member_id, m.name AS member_name, m.region AS member_region, m.plan_type,
-            p.provider_id, p.name AS provider_name, p.specialty
-        FROM {{claims}} c
-        LEFT JOIN {{members}} m ON c.member_id = {splittable("m.member_id")}
-        LEFT JOIN {{providers}} p ON c.provider_id = {splittable("p.provider_id")}
-    ),
-    described AS (
-        SELECT *, collect_list(line) OVER (
+    WITH described AS (
+        SELECT *, array_join(collect_list(line) OVER (
             PARTITION BY claim_id ORDER BY feed, pos ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
-        ) AS lines
-        FROM ({_code_lines_sql("identified")})
+        ), '\n') AS icd10_code_descriptions
+        FROM ({_CODE_LINES_SQL})
     )
-    SELECT claim_id, claim_date, amount, status, member_id, member_name, member_region, plan_type,
-        provider_id, provider_name, specialty, array_join(lines, '\n') AS icd10_code_descriptions
-    FROM described
-    WHERE pos = 0
+    SELECT c.claim_id, c.claim_date, c.amount, c.status,
+        m.member_id, m.name AS member_name, m.region AS member_region, m.plan_type,
+        p.provider_id, p.name AS provider_name, p.specialty, c.icd10_code_descriptions
+    FROM described c
+    LEFT JOIN {{members}} m ON c.member_id = {splittable("m.member_id")}
+    LEFT JOIN {{providers}} p ON c.provider_id = {splittable("p.provider_id")}
+    WHERE c.pos = 0
 """
 
 _SCORED_SQL = f"SELECT *, {FRAUD_SCORE} AS fraud_score, {FRAUD_FLAG} AS fraud_flag FROM {{enriched}}"

@@ -51,6 +51,10 @@ class Folder:
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._file_system.getContentSummary(self._handle).getLength()
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder to a path that is still free."""
         if target.exists() or not self._file_system.rename(self._handle, target._handle):

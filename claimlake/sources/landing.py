@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from claimlake.functions import exprs
 from claimlake.sources.tables import ddl
@@ -24,6 +25,11 @@ ARRIVAL_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 _FILE_COLUMNS = ("_metadata.file_path AS _path", "_metadata.file_modification_time AS _modified")
 
 
+def _files(spark: SparkSession) -> DataStreamReader:
+    """By default Spark passes over a file that is a week older than the newest one it has seen."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _folder_value(name: str) -> str:
     rest = f"substring_index(_path, '/{name}=', -1)"
     return f"CASE WHEN contains(_path, '/{name}=') THEN substring_index({rest}, '/', 1) END"
@@ -57,7 +63,7 @@ class JsonLines:
 
     def stream(self, spark: SparkSession, path: str) -> DataFrame:
         """Every line of every file, blank ones included."""
-        lines = spark.readStream.text(path, lineSep="\n", recursiveFileLookup=True)
+        lines = _files(spark).text(path, lineSep="\n", recursiveFileLookup=True)
         return lines.selectExpr("value AS raw_json", *_FILE_COLUMNS)
 
 
@@ -84,7 +90,7 @@ class Csv:
 
     def stream(self, spark: SparkSession, path: str) -> DataFrame:
         """The records of every file, without its header."""
-        lines = spark.readStream.csv(path, self.schema, header=True, **self.options)
+        lines = _files(spark).csv(path, self.schema, header=True, **self.options)
         return lines.selectExpr("*", *_FILE_COLUMNS)
 
 
@@ -94,7 +100,7 @@ class StrictCsv(Csv):
 
     def stream(self, spark: SparkSession, path: str) -> DataFrame:
         """Every line of every file, headers included, for `inspect` and `sound_records`."""
-        lines = spark.readStream.csv(
+        lines = _files(spark).csv(
             path,
             f"{self.schema}, _malformed string",
             columnNameOfCorruptRecord="_malformed",

@@ -186,7 +186,8 @@ class AppendTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table in which the rows of some keys can be replaced without rewriting the others.
 
-    Readers lay the changes over the base. After `max_changes` writes the two are folded together.
+    Readers lay the changes over the base. Every `weigh_every` writes the two are compared, and folded
+    together if the changes have reached a tenth of the base. So rewriting stays in proportion to them.
     """
 
     CHANGE_COLUMNS = {"_version": "bigint", "_removed": "boolean"}
@@ -197,11 +198,11 @@ class KeyedTable(StoredTable):
         columns: Columns,
         key: Sequence[str],
         required: Sequence[str] = (),
-        max_changes: int = 200,
+        weigh_every: int = 20,
     ):
         super().__init__(folder, columns, required)
         self.key = tuple(key)
-        self.max_changes = max_changes
+        self.weigh_every = weigh_every
 
     def overlay_sql(self) -> str:
         """The query for the table's rows, over the relations `{base}` and `{changes}`."""
@@ -245,8 +246,10 @@ class KeyedTable(StoredTable):
             gone = remove.selectExpr(*names, f"{write.version}L AS _version", "true AS _removed")
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._publish_changes(changes, write)
-        if write.version - self._last_rewrite().version >= self.max_changes:
-            self.compact()
+        if (write.version - self._last_rewrite().version) % self.weigh_every == 0:
+            location = self.location()
+            if (location / "changes").size() * 10 >= (location / "base").size():
+                self.compact()
 
     def compact(self) -> None:
         """Fold the changes into the base, so that reading is a plain scan again."""

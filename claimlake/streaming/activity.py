@@ -12,7 +12,7 @@ from claimlake.operators.episodes import with_episode_start
 from claimlake.operators.joins import matching
 from claimlake.operators.rules import passes_all
 from claimlake.sources.tables import AppendTable, KeyedTable
-from claimlake.streaming.runs import Monitor, first_sightings, store
+from claimlake.streaming.runs import Monitor, first_sightings, remember, store
 
 
 class DailyQuality(Monitor):
@@ -100,12 +100,12 @@ class MemberSessions(Monitor):
         return AppendTable(self.folder / "events", columns)
 
     def select(self) -> DataFrame:
-        return first_sightings(self._timed(), self.events.columns)
+        return self._timed().selectExpr(*self.events.columns)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Only the members with new events have their episodes worked out again."""
-        store(self.events, rows, batch)
-        history = matching(self.events.read(), self.events.last_appended(), "member_id")
+        new = remember(self.events, rows, batch)
+        history = matching(self.events.read(), new, "member_id")
         episodes = aggregate(
             with_episode_start(history, "member_id", "event_timestamp", self.GAP_HOURS),
             ["member_id", "episode_start AS first_event"],

@@ -13,7 +13,7 @@ from claimlake.operators.episodes import join_within
 from claimlake.operators.joins import lookup, matching
 from claimlake.sources.scratch import staged
 from claimlake.sources.tables import AppendTable
-from claimlake.streaming.runs import Monitor, first_sightings, store
+from claimlake.streaming.runs import Monitor, first_sightings, remember, store
 
 
 class EventDedup(Monitor):
@@ -116,13 +116,12 @@ class FeedMatch(Monitor):
         return AppendTable(self.folder / "versions", {**columns, "batch": "bigint"})
 
     def select(self) -> DataFrame:
-        both = union_all(
+        return union_all(
             self._timed(feed).selectExpr(
                 f"'{feed.name}' AS feed", "claim_id", f"{feed.version} AS sent_at", "amount"
             )
             for feed in CLAIM_FEEDS
         )
-        return first_sightings(both, both.columns)
 
     def _pairs(self, for_batch: DataFrame, for_stream: DataFrame) -> DataFrame:
         filed = for_batch.where(f"feed = '{CLAIMS_BATCH.name}'").selectExpr(
@@ -136,8 +135,7 @@ class FeedMatch(Monitor):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """A pair is appended by the micro-batch that brings the later of its two sides."""
-        store(self.versions, rows.selectExpr("*", f"{batch} AS batch"), batch)
-        new = self.versions.last_appended()
+        new = remember(self.versions, rows, batch)
         seen = matching(self.versions.read(), new, "claim_id")
         matches = self._pairs(new, seen).union(self._pairs(seen.where(f"batch < {batch}"), new))
         self.table.append(matches, batch)

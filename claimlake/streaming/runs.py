@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from claimlake.datasets import Dataset, Lakehouse
 from claimlake.feeds import CLAIMS_STREAM, Feed
 from claimlake.operators import aggregate
+from claimlake.operators.joins import lookup, matching
 from claimlake.session import STATE_SETTINGS, default_settings
 from claimlake.sources.folders import Folder
+from claimlake.sources.scratch import staged
 from claimlake.sources.tables import AppendTable, KeyedTable, StoredTable
 
 
@@ -57,6 +59,18 @@ def store(table: AppendTable | KeyedTable, rows: DataFrame, batch: int) -> None:
         table.append(rows, batch)
 
 
+def remember(table: AppendTable, rows: DataFrame, batch: int) -> DataFrame:
+    """Append the rows that a table lacks, each once, and return them. A retry returns the same rows.
+
+    For a monitor that needs its history as a table anyway, this saves keeping it as state as well.
+    """
+    with staged(table.spark, rows.distinct()) as offered:
+        known = matching(table.read(), offered, *rows.columns).selectExpr(*rows.columns)
+        unseen = lookup(offered, known, *rows.columns, how="left_anti", null_safe=True)
+        table.append(unseen.selectExpr("*", f"{batch} AS batch"), batch)
+    return table.last_appended()
+
+
 class Monitor(ABC):
     """A streaming job that follows the bronze tables of `FEEDS` and keeps `table` current.
 

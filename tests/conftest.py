@@ -21,8 +21,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.log.level": "ERROR",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(home / "warehouse"),

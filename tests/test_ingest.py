@@ -33,6 +33,14 @@ def test_each_file_lands_once_with_its_name_and_arrival(lake):
     ]
 
 
+def test_a_file_that_was_copied_with_its_old_date_is_not_passed_over(lake):
+    land(lake, CLAIMS_STREAM, "new.json", "new\n")
+    ingest(lake, CLAIMS_STREAM, RUN_AT)
+    os.utime(land(lake, CLAIMS_STREAM, "old.json", "old\n"), (86400, 86400))
+    ingest(lake, CLAIMS_STREAM, RUN_AT)
+    assert rows(lake.raw(CLAIMS_STREAM), "raw_json") == [("new",), ("old",)]
+
+
 def test_a_malformed_file_fails_alone_and_as_a_whole(lake):
     # All files but the first two are damaged on purpose.
     sound = claims_csv(batch_claim(notes=' said "no", then\\left '))

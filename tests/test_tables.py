@@ -88,13 +88,20 @@ def test_an_upsert_replaces_whole_keys_and_leaves_the_base_alone(folder, values)
 
 
 def test_changes_are_folded_in_before_they_pile_up(folder, values):
-    table = KeyedTable(folder, COLUMNS, ["id"], max_changes=2)
+    table = KeyedTable(folder, COLUMNS, ["id"], weigh_every=2)
     for position in range(3):
         table.upsert(values(f"('a', {position})"), position)
     assert (table.location() / "changes").names() == []
     assert (rows(table.read()), table.progress().position) == ([("a", 2)], 2)
 
 
+def test_a_large_base_is_not_rewritten_for_small_changes(spark, folder, values):
+    table = KeyedTable(folder, COLUMNS, ["id"], weigh_every=1)
+    table.upsert(spark.range(5000).selectExpr("md5(string(id)) AS id", "0 AS value"))
+    table.upsert(values("('a', 1)"))
+    assert (table.read().count(), table.superseded()) == (5001, [])
+
+
 def test_scratch_rows_lie_in_the_shared_folder_and_staged_ones_are_removed(spark):
     kept = materialize(spark.range(3)).inputFiles()[0]
     with staged(spark, spark.range(3)) as temporary:
