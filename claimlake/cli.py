@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -28,7 +28,18 @@ _FEEDS = {feed.name: feed for feed in FEEDS}
 
 def _database(path: str) -> DatabaseTable:
     """Settings come from a file, so that no password shows in a process list."""
-    return DatabaseTable(**json.loads(Path(path).read_text(encoding="utf-8")))
+    try:
+        return DatabaseTable(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
+def _existing(spark: SparkSession, args: Namespace) -> Lakehouse:
+    """A mistyped root must not pass for an empty lakehouse."""
+    lake = Lakehouse(spark, args.root, getattr(args, "as_of", None))
+    if not lake.exists():
+        sys.exit(f"there is no lakehouse at {args.root}")
+    return lake
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -69,27 +80,30 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Check all members, providers or diagnoses again without waiting for a delivery."""
-    rebuild(Lakehouse(spark, args.root, args.as_of), _FEEDS[args.feed], now())
+    rebuild(_existing(spark, args), _FEEDS[args.feed], now())
     _init(spark, args)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Repair rejected batch claims and load those that now pass."""
-    changes = replay_quarantine(Lakehouse(spark, args.root), CLAIMS_BATCH, BATCH_REPAIRS, now())
+    changes = replay_quarantine(_existing(spark, args), CLAIMS_BATCH, BATCH_REPAIRS, now())
     _init(spark, args)
     _deliver(changes, args)
 
 
 def _withdraw(spark: SparkSession, args: Namespace) -> None:
     """Take one bad delivery of claims out of silver."""
-    changes = withdraw_delivery(Lakehouse(spark, args.root), _FEEDS[args.feed], args.landed_at)
+    lake, feed = _existing(spark, args), _FEEDS[args.feed]
+    if not lake.has_delivery(feed, args.landed_at):
+        sys.exit(f"{feed.name} has no delivery that landed at {args.landed_at}")
+    changes = withdraw_delivery(lake, feed, args.landed_at)
     _init(spark, args)
     _deliver(changes, args)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite small files into large ones, and print the folders that are no longer needed."""
-    lake = Lakehouse(spark, args.root)
+    lake = _existing(spark, args)
     for feed in FEEDS:
         for table in (lake.bronze(feed), lake.quarantine(feed)):
             if table.has_changes():
@@ -104,7 +118,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming monitor over what has reached bronze since its last run."""
-    monitor = MONITORS[args.name](Lakehouse(spark, args.root))
+    monitor = MONITORS[args.name](_existing(spark, args))
     monitor.run()
     _deliver(monitor.result(), args)
 
@@ -116,7 +130,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL query on the bronze, silver, gold and ops databases."""
-    _init(spark, args)
+    Catalog(_existing(spark, args), args.prefix).create()
     _deliver(spark.sql(args.query), args)
 
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.feeds import Feed
-from claimlake.functions.clock import now
+from claimlake.functions.clock import now, timestamp_literal
 from claimlake.operators.joins import lookup
 from claimlake.sources.folders import Folder
 from claimlake.sources.landing import LINEAGE
@@ -94,6 +94,10 @@ class Lakehouse(Dataset):
         """An empty lakehouse with the same as-of date, which lasts as long as the application."""
         return cls(like.spark, scratch_folder(like.spark, "lakehouse"), like.as_of)
 
+    def exists(self) -> bool:
+        """Whether anything has been set up or ingested under the root."""
+        return (self.root / "bronze").exists()
+
     def landing(self, feed: Feed) -> Folder:
         """Where senders put the feed's files."""
         return self.root / "landing" / feed.name
@@ -129,6 +133,10 @@ class Lakehouse(Dataset):
         """The deliveries that stay in bronze for audit but no longer count."""
         return AppendTable(self.root / "ops" / "withdrawals" / feed.name, feed.types("landed_at"))
 
+    def has_delivery(self, feed: Feed, landed_at: datetime) -> bool:
+        """Whether bronze holds any row that landed at that moment."""
+        return not self.raw(feed).where(f"landed_at = {timestamp_literal(landed_at)}").isEmpty()
+
     def standing(self, feed: Feed, raw: DataFrame) -> DataFrame:
         """The rows of `raw` whose delivery has not been withdrawn."""
         withdrawals = self.withdrawals(feed)
@@ -158,6 +166,5 @@ class Lakehouse(Dataset):
 
 def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     """The lakehouse at `data_dir` if there is one, else the extract."""
-    if (Folder(spark, data_dir) / "bronze").exists():
-        return Lakehouse(spark, data_dir)
-    return Extract(spark, data_dir)
+    lake = Lakehouse(spark, data_dir)
+    return lake if lake.exists() else Extract(spark, data_dir)

@@ -64,7 +64,7 @@ def append_deliveries(lake: Lakehouse, feed: Feed, raw: DataFrame, run_at: datet
 
 def append_snapshot(lake: Lakehouse, feed: Feed, table: DataFrame, taken_at: datetime) -> None:
     """Append a whole source table to bronze. A retry for the same `taken_at` does not read it."""
-    bronze, moment = lake.bronze(feed), timestamp_literal(taken_at)
-    if bronze.read().where(f"landed_at = {moment}").isEmpty():
+    if not lake.has_delivery(feed, taken_at):
         renamed = (f"{theirs} AS {ours}" for theirs, ours in feed.source.header.items())
-        bronze.append(_stamped(table.selectExpr(*renamed, f"{moment} AS landed_at"), taken_at))
+        snapshot = table.selectExpr(*renamed, f"{timestamp_literal(taken_at)} AS landed_at")
+        lake.bronze(feed).append(_stamped(snapshot, taken_at))

@@ -6,7 +6,6 @@ between two writes therefore needs no clean-up: the next one does just what is s
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -21,8 +20,6 @@ from claimlake.plans.ingest import append_deliveries, append_snapshot, ingest
 from claimlake.session import in_parallel
 from claimlake.sources.database import DatabaseTable
 
-log = logging.getLogger(__name__)
-
 _FILES_IN_MESSAGE = 20
 
 
@@ -110,7 +107,6 @@ def refresh_all(
                 append_snapshot(lake, feed, enrolment.read(spark), run_at)
             refresh(lake, feed, run_at)
         except Exception as error:
-            log.error("the refresh of %s failed: %s", feed.name, error)
             return error
         finally:
             catalog.follow(feed)

@@ -23,6 +23,8 @@ from claimlake.sources.folders import Folder, OwnFolder
 
 Columns = Mapping[str, str]
 
+_STAGING = "_staging"
+
 
 def ddl(columns: Columns) -> str:
     """Column names and types as a schema string."""
@@ -66,9 +68,9 @@ class StoredTable:
 
     def create(self) -> None:
         """Make the empty table, unless it exists."""
-        if not _writes_in(self.folder):
-            for part in ("changes", "base"):
-                (self.folder / Progress().name / part).create()
+        location = self.location()
+        for part in ("base", "changes"):
+            (location / part).create()
 
     def _last_rewrite(self) -> Progress:
         return max(_writes_in(self.folder), default=Progress())
@@ -78,8 +80,10 @@ class StoredTable:
         return self.folder / self._last_rewrite().name
 
     def superseded(self) -> list[str]:
-        """The folders of earlier rewrites, which storage retention may expire."""
-        return [(self.folder / write.name).path for write in _writes_in(self.folder)[:-1]]
+        """The folders of earlier rewrites and of killed writes, which storage retention may expire."""
+        earlier = [write.name for write in _writes_in(self.folder)[:-1]]
+        unfinished = [name for name in self.folder.names() if name.startswith(_STAGING)]
+        return [(self.folder / name).path for name in earlier + unfinished]
 
     def progress(self) -> Progress:
         """The progress of the last published write."""
@@ -124,27 +128,29 @@ class StoredTable:
 
     def _publish_changes(self, rows: DataFrame, write: Progress) -> None:
         self.create()
-        with OwnFolder(self.folder, "_staging") as staging:
-            rows.write.parquet(staging.path)
-            self._refuse_nulls(staging)
-            staging.move_to(self.location() / "changes" / write.name)
+        with OwnFolder(self.folder, _STAGING) as staging:
+            files = staging / write.name
+            self._write_files(rows, files, {})
+            files.move_to(self.location() / "changes" / write.name)
 
     def _publish_base(self, rows: DataFrame, write: Progress, folder_by: Columns) -> None:
-        if folder_by:
-            rows = rows.selectExpr("*", *(f"{by} AS {name}" for name, by in folder_by.items()))
-        with OwnFolder(self.folder, "_staging") as staging:
-            rows.write.parquet((staging / "base").path, partitionBy=list(folder_by) or None)
-            self._refuse_nulls(staging)
+        with OwnFolder(self.folder, _STAGING) as staging:
+            self._write_files(rows, staging / "base", folder_by)
             (staging / "changes").create()
             staging.move_to(self.folder / write.name)
 
-    def _refuse_nulls(self, staging: Folder) -> None:
+    def _write_files(self, rows: DataFrame, files: Folder, folder_by: Columns) -> None:
+        if folder_by:
+            rows = rows.selectExpr("*", *(f"{by} AS {name}" for name, by in folder_by.items()))
+        rows.write.parquet(files.path, partitionBy=list(folder_by) or None)
+        if self.required:
+            self._refuse_nulls(files)
+
+    def _refuse_nulls(self, files: Folder) -> None:
         """Parquet's null counts let this check skip every row group that is clean."""
-        if not self.required:
-            return
         incomplete = " OR ".join(f"{name} IS NULL" for name in self.required)
         counts = (f"count_if({name} IS NULL) AS {name}" for name in self.required)
-        found = self._scan([staging]).where(incomplete).selectExpr(*counts).first()
+        found = self._scan([files]).where(incomplete).selectExpr(*counts).first()
         if any(found):
             null_rows = {name: count for name, count in found.asDict().items() if count}
             raise RequiredColumnError(self.folder.path, null_rows)
@@ -172,10 +178,19 @@ class AppendTable(StoredTable):
         """The rows that the last write appended."""
         return self.appended_since(self.progress().version - 1)
 
-    def stream(self) -> DataFrame:
-        """Every append that retention has not yet expired, once. A rewrite brings nothing new."""
-        reader = self.spark.readStream.schema(ddl(self.columns))
-        return reader.parquet(f"{self.folder.path}/v*/changes/v*", recursiveFileLookup=True)
+    def stream(self, bookmark: Folder) -> DataFrame:
+        """Every row once: the base from which the reader first set out, and all appends after it.
+
+        `bookmark` is the reader's own folder, which remembers that base. Later ones hold nothing new.
+        """
+        if not _writes_in(bookmark):
+            (bookmark / self._last_rewrite().name).create()
+        (start,) = _writes_in(bookmark)
+        base = f"{start.name}/base"
+        reader = self.spark.readStream.schema(ddl({**self.columns, "_version": "bigint"}))
+        rows = reader.parquet(f"{self.folder.path}/{{{base},v*/changes/v*}}", recursiveFileLookup=True)
+        wanted = f"_version > {start.version} OR contains(_metadata.file_path, '/{base}/')"
+        return rows.where(wanted).drop("_version")
 
     def rearrange(self, layout: Callable[[DataFrame], DataFrame], folder_by: Columns) -> None:
         """Rewrite the same rows into the files that `layout` partitions them into."""

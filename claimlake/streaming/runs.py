@@ -63,6 +63,7 @@ def remember(table: AppendTable, rows: DataFrame, batch: int) -> DataFrame:
     """Append the rows that a table lacks, each once, and return them. A retry returns the same rows.
 
     For a monitor that needs its history as a table anyway, this saves keeping it as state as well.
+    If the table has a `batch` column, it tells which micro-batch brought each row.
     """
     with staged(table.spark, rows.distinct()) as offered:
         known = matching(table.read(), offered, *rows.columns).selectExpr(*rows.columns)
@@ -110,7 +111,7 @@ class Monitor(ABC):
             drain(self.select(), self.apply, self.folder / "checkpoint", self.table)
 
     def _lines(self, feed: Feed = CLAIMS_STREAM) -> DataFrame:
-        return self.lake.bronze(feed).stream()
+        return self.lake.bronze(feed).stream(self.folder / "bookmarks" / feed.name)
 
     def _valid(self, feed: Feed = CLAIMS_STREAM) -> DataFrame:
         return feed.valid(self._lines(feed))

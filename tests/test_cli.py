@@ -48,3 +48,12 @@ def test_members_come_from_the_database_named_in_a_file(spark, lake, run, tmp_pa
     assert lake.current(MEMBERS).isEmpty()
     run("rebuild", "members", "--as-of", "2024-06-01")
     assert rows(lake.current(MEMBERS), "member_id") == [("M1",)]
+
+
+def test_a_mistyped_root_or_delivery_is_refused(lake, run):
+    with pytest.raises(SystemExit, match="no lakehouse"):
+        run("sql", "SELECT 1")
+    assert not lake.root.exists()
+    lake.bronze(CLAIMS_BATCH).create()
+    with pytest.raises(SystemExit, match="no delivery"):
+        run("withdraw", "claims_batch", "2020-01-01")

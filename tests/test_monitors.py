@@ -1,8 +1,10 @@
 """Streaming monitors under late events, redelivery, compaction and crashes."""
 
+import shutil
+
 import pytest
 
-from claimlake.datasets import Extract
+from claimlake.datasets import Extract, Lakehouse
 from claimlake.feeds import CLAIMS_STREAM
 from claimlake.jobs import MONITORS
 from claimlake.plans.compaction import compact_by_month
@@ -69,11 +71,23 @@ def test_a_monitor_resumes_after_dying_halfway_through_a_batch(lake, history, na
     assert_matches(monitor.result(), DEFINITIONS.query(f"stream_{name}"), history.root.path)
 
 
-def test_compacted_bronze_is_not_read_a_second_time(lake, history):
+@pytest.mark.parametrize("starts_first", [True, False], ids=["from the start", "from compacted bronze"])
+def test_compaction_neither_hides_nor_repeats_lines(lake, history, starts_first):
     monitor = DailyQuality(lake)
-    monitor.run()
+    if starts_first:
+        monitor.run()
     for until in (10, 60):
         deliver(lake, history, monitor.FEEDS, until)
         compact_by_month(lake.bronze(CLAIMS_STREAM))
         monitor.run()
     assert rows(monitor.result(), "sum(line_count)") == [(len(EVENTS),)]
+
+
+def test_a_new_monitor_needs_no_expired_folder(spark, lake, history, tmp_path):
+    deliver(lake, history, [CLAIMS_STREAM], until=60)
+    bronze, kept = lake.bronze(CLAIMS_STREAM), Lakehouse(spark, str(tmp_path / "kept"))
+    compact_by_month(bronze)
+    shutil.copytree(bronze.location().path, (kept.bronze(CLAIMS_STREAM).folder / bronze.progress().name).path)
+    monitor = DailyQuality(kept)
+    monitor.run()
+    assert rows(monitor.result(), "sum(line_count)") == [(len(EVENTS),)]
