@@ -122,7 +122,7 @@ def provider_referral_rank(
     ends = ["provider_id AS source", "following.provider_id AS target"]
     links = materialize(aggregate(moves, ends, weight="count(*)"))
 
-    providers = visits.selectExpr("provider_id AS node").distinct()
+    providers = materialize(visits.selectExpr("provider_id AS node").distinct())
     ranks = page_rank(providers, links, iterations, damping=0.85)
     incoming = aggregate(links, ["target AS node"], weight="sum(weight)")
     return ranks.join(incoming, "node", "left").selectExpr(

@@ -49,7 +49,7 @@ def _rank(claims: DataFrame, homes: DataFrame) -> DataFrame:
 
 
 def fraud_ring_communities(
-    spark: SparkSession, data_dir: str, min_overlap: float = 0.1, iterations: int = 5
+    spark: SparkSession, data_dir: str, min_overlap: float = 0.05, iterations: int = 10
 ) -> DataFrame:
     """Every known provider and member with claims, with its community and that community's rank.
 

@@ -54,7 +54,7 @@ def regulatory_report(spark: SparkSession, data_dir: str, report_dir: str | None
     The report has subtotals, no personal data and one folder per quarter. A rerun replaces the
     quarters that the data covers and keeps the others. It goes to scratch space by default.
     """
-    figures = _quarterly_figures(open_dataset(spark, data_dir))
+    figures = materialize(_quarterly_figures(open_dataset(spark, data_dir)))
     folder = Folder(spark, report_dir or scratch_folder(spark, "report"))
     report = StoredTable(folder, dict(figures.dtypes))
     quarters = figures.selectExpr("quarter_start")

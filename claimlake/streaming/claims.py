@@ -63,8 +63,10 @@ class ProviderSummary(_ClaimMonitor):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """The claims are written last, so that a retry still finds the versions to take back."""
-        with staged(self.spark, self.offers(rows)) as offers:
-            winners = winning_offers(self.claims, offers, CLAIMS_STREAM.version)
+        with (
+            staged(self.spark, self.offers(rows)) as offers,
+            staged(self.spark, winning_offers(self.claims, offers, CLAIMS_STREAM.version)) as winners,
+        ):
             superseded = matching(self.claims.read(), winners, "claim_id")
             self._add_up(self._contribution(winners, "+").union(self._contribution(superseded, "-")), batch)
             self.claims.upsert(winners, batch)

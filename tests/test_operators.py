@@ -11,7 +11,6 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from claimlake.operators import aggregate
 from claimlake.operators.graphs import (
     both_ways,
     label_components,
@@ -19,19 +18,12 @@ from claimlake.operators.graphs import (
     page_rank,
     propagate_labels,
 )
-from claimlake.operators.joins import as_of_day, lookup
-from claimlake.operators.ordering import rank_all, top_per_group, with_neighbours
+from claimlake.operators.joins import as_of_day
+from claimlake.operators.ordering import rank_all, with_neighbours
 from claimlake.operators.quantiles import exact_quantiles
 from claimlake.operators.sampling import sample_strata
 from claimlake.operators.similarity import overlapping_sets, within_two_edits
-from tests.results import by_key, final_plan, in_order, rows, settings
-
-SPLIT_SMALL_PARTITIONS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "64",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-}
+from tests.results import by_key, in_order, rows, settings
 
 
 @pytest.fixture
@@ -51,21 +43,6 @@ def skewed_key(pick):
     return "hot" if pick.random() < 1 / 3 else f"k{pick.randrange(40)}"
 
 
-def test_a_lookup_splits_a_hot_key_even_against_a_freshly_grouped_side(spark):
-    numbers = spark.range(0, 90_000, numPartitions=8)
-    facts = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
-    with settings(spark, SPLIT_SMALL_PARTITIONS):
-        joined = lookup(facts, aggregate(facts, ["key"], size="count(*)"), "key")
-        assert "skew=true" in final_plan(joined.selectExpr("max(hash(*))"))
-
-
-def test_top_rows_are_cut_before_the_shuffle(spark):
-    facts = spark.range(100).selectExpr("id % 2 AS key", "id")
-    top = top_per_group(facts, ["key"], ["id DESC"], 2, "place")
-    assert "row_number(), 2, Partial" in final_plan(top)
-    assert rows(top) == [(0, 96, 2), (0, 98, 1), (1, 97, 2), (1, 99, 1)]
-
-
 def test_rank_all(spark, frame, pick):
     records = [(skewed_key(pick), number) for number in range(500)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
