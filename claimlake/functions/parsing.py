@@ -9,7 +9,7 @@ from __future__ import annotations
 from claimlake.functions import MONEY
 from claimlake.functions.clock import utc_midnight
 
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TO_MINUTE = _DATE + r"[T ]\d\d:\d\d"
 _TO_SECOND = _TO_MINUTE + r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -44,7 +44,9 @@ def parse_timestamp(text: str) -> str:
 
 def parse_money(text: str) -> str:
     """A decimal number, rounded half away from zero to cents."""
-    return f"CASE WHEN {_looks_like(text, _NUMBER)} THEN try_cast({text} AS {MONEY}) END"
+    # The cast takes any number with a large exponent for too large, even a zero.
+    value = f"coalesce(try_cast({text} AS {MONEY}), if(try_cast({text} AS double) = 0, 0, NULL))"
+    return f"CASE WHEN {_looks_like(text, _NUMBER)} THEN {value} END"
 
 
 def _is_one_json_value(text: str) -> str:
