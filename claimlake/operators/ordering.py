@@ -46,6 +46,23 @@ def rank_all(rows: DataFrame, order: Sequence[str], rank: str) -> DataFrame:
     return sliced.join(shifts, "_slice").selectExpr(*rows.columns, f"_place + _shift AS {rank}")
 
 
+def with_total_before(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, total: str
+) -> DataFrame:
+    """Add as `total` the sum of `value` over the rows of the same key that come earlier in `order`.
+
+    The key may be empty, and null is a key like any other. The order must have no ties.
+    """
+    group = f"struct({', '.join([*key, 'true AS _all'])}) AS _group"
+    sliced = range_slices(rows, [*key, *order]).selectExpr("*", group, f"bigint({value}) AS _value")
+    so_far = "sum(_value) OVER (PARTITION BY {} ORDER BY {} ROWS UNBOUNDED PRECEDING) - _value"
+    local = sliced.selectExpr("*", f"{so_far.format('_group, _slice', '_place')} AS _in_slice")
+    slices = aggregate(sliced, ["_group", "_slice"], _value="sum(_value)")
+    shifts = slices.selectExpr("_group", "_slice", f"{so_far.format('_group', '_slice')} AS _shift")
+    shifted = local.join(shifts.where("_shift != 0"), ["_group", "_slice"], "left")
+    return shifted.selectExpr(*rows.columns, f"_in_slice + coalesce(_shift, 0) AS {total}")
+
+
 def with_neighbours(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_by: str | None = None
 ) -> DataFrame:
