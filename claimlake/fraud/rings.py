@@ -48,9 +48,7 @@ def _rank(claims: DataFrame, homes: DataFrame) -> DataFrame:
     return rank_all(scored, ["-ring_score", "community_id"], "ring_rank")
 
 
-def fraud_ring_communities(
-    spark: SparkSession, data_dir: str, min_overlap: float = 0.05, iterations: int = 10
-) -> DataFrame:
+def fraud_ring_communities(spark: SparkSession, data_dir: str, min_overlap: float = 0.05) -> DataFrame:
     """Every known provider and member with claims, with its community and that community's rank.
 
     Providers form communities by label propagation over their shared patients, and a member joins
@@ -62,7 +60,7 @@ def fraud_ring_communities(
     current = current_claims(data, "claim_id", "member_id", "provider_id", "amount", "cpt_codes")
     known = materialize(only_known(data, current, MEMBERS, PROVIDERS))
     patients = known.selectExpr("provider_id", "member_id").distinct()
-    labels = propagate_labels(close_ties(patients, min_overlap), iterations)
+    labels = propagate_labels(close_ties(patients, min_overlap))
     claims = materialize(
         lookup(with_markup(known), labels.toDF("provider_id", "label"), "provider_id").selectExpr(
             "member_id",

@@ -13,7 +13,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TO_MINUTE = _DATE + r"[T ]\d\d:\d\d"
 _TO_SECOND = _TO_MINUTE + r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -44,8 +44,9 @@ def parse_timestamp(text: str) -> str:
 
 def parse_money(text: str) -> str:
     """A decimal number, rounded half away from zero to cents."""
-    # The cast takes any number with a large exponent for too large, even a zero.
-    value = f"coalesce(try_cast({text} AS {MONEY}), if(try_cast({text} AS double) = 0, 0, NULL))"
+    # A double tells the size first, because the decimal cast is slow or fails on extreme exponents.
+    size = f"abs(try_cast({text} AS double))"
+    value = f"CASE WHEN {size} < 1e-3 THEN 0 WHEN {size} < 1e17 THEN try_cast({text} AS {MONEY}) END"
     return f"CASE WHEN {_looks_like(text, _NUMBER)} THEN {value} END"
 
 
@@ -78,14 +79,27 @@ def json_money(number: str, line: str, field: str) -> str:
     END"""
 
 
-def json_field_types(text: str) -> str:
-    """The top-level `field_name` and `json_type` pairs of a JSON object; null for other text.
+def _marked(text: str) -> str:
+    """JSON text with an `s` at the start of every string and key.
+
+    Read as text, `"1"` and `1` look the same. After marking, a value's first character tells its type.
+    """
+    return rf"""regexp_replace({text}, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')"""
+
 
-    Read as text, `"1"` and `1` look the same. So every string is first marked with a leading `s`,
-    after which a value's first character tells its type.
+def json_entry_is_string(text: str, field: str, position: str) -> str:
+    """Whether an entry of an array field is a string that could pass for a JSON object with keys.
+
+    Such a string needs escapes or single quotes, so other lines are not read again.
     """
-    marked = rf"""regexp_replace({text}, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')"""
-    fields = f"from_json({marked}, 'map<string,string>', {_STRICT_JSON})"
+    entries = f"from_json({_marked(text)}, 's{field} array<string>', {_STRICT_JSON}).s{field}"
+    may_quote = rf"(contains({text}, '\\') OR contains({text}, '\''))"
+    return f"({may_quote} AND startswith(get({entries}, {position}), 's'))"
+
+
+def json_field_types(text: str) -> str:
+    """The top-level `field_name` and `json_type` pairs of a JSON object; null for other text."""
+    fields = f"from_json({_marked(text)}, 'map<string,string>', {_STRICT_JSON})"
     json_type = """CASE coalesce(left(field.value, 1), 'n')
         WHEN 'n' THEN 'null' WHEN 's' THEN 'string' WHEN '[' THEN 'array' WHEN '{' THEN 'object'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'

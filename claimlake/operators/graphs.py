@@ -6,12 +6,12 @@ Every step is a join and a partial aggregate, so no node's neighbours are ever g
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from claimlake.operators import aggregate, union_all
 from claimlake.operators.joins import lookup
-from claimlake.operators.versions import latest_per_key
 from claimlake.sources.scratch import materialize
 
 _STEPS_PER_WRITE = 5
@@ -116,21 +116,39 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     return aggregate(wave, ["node"], rank=f"sum(mass * array({weights})[age])")
 
 
-def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
+def _votes_cast(ballots: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each node's `label`, and as `favourite` the one with the most votes, the least on a tie."""
+    tally = aggregate(
+        lookup(ballots, labels, "source", how="inner"),
+        ["target", "label"],
+        support="sum(votes)",
+        is_own="bool_or(source = target)",
+    )
+    return aggregate(
+        tally,
+        ["target AS source"],
+        favourite="min_by(label, struct(-support, label))",
+        label="max_by(label, is_own)",
+    )
+
+
+def propagate_labels(links: DataFrame) -> DataFrame:
     """Each linked `node` with the `label` of its community. Links run both ways with a `weight`.
 
-    In every iteration a node takes the label with the most weight among its neighbours, the least
-    on a tie. It also votes for itself as strongly as its best neighbour does, so two nodes do not
-    swap labels for ever. Votes are whole numbers, which makes the outcome repeatable.
+    A node takes the label with the most weight among its neighbours, and votes for its own as strongly
+    as its best neighbour does. This goes on until no node would move. In every step a quarter of the
+    nodes, picked by hash, sit out, so that no two groups swap labels for ever. Votes are whole
+    numbers, which makes the outcome repeatable.
     """
     votes = links.selectExpr("source", "target", "bigint(weight * 1e6) AS votes")
     own_votes = aggregate(votes, ["source", "source AS target"], votes="max(votes)")
     ballots = materialize(votes.unionByName(own_votes))
     labels = ballots.where("source = target").selectExpr("source", "source AS label")
-    for step in range(1, iterations + 1):
-        cast = lookup(ballots, labels, "source", how="inner")
-        tally = aggregate(cast, ["target AS source", "label"], support="sum(votes)")
-        labels = latest_per_key(tally, ["source"], ["support DESC", "label"]).drop("support")
-        if step % _STEPS_PER_WRITE == 0 or step == iterations:
-            labels = materialize(labels)
-    return labels.toDF("node", "label")
+    for step in count(1):
+        outcome = _votes_cast(ballots, labels)
+        if step % _STEPS_PER_WRITE == 0:
+            outcome = materialize(outcome)
+            if outcome.where("label != favourite").isEmpty():
+                return outcome.selectExpr("source AS node", "label")
+        sits_out = f"pmod(xxhash64(source, {step}), 4) = 0"
+        labels = outcome.selectExpr("source", f"if({sits_out}, label, favourite) AS label")

@@ -27,7 +27,8 @@ def read_as(spark, extract, column, texts):
 
 def test_amounts_round_half_away_from_zero_or_are_null(spark, extract):
     readable = {"1.005": "1.01", "-1.005": "-1.01", "-0.004": "0", " 7 ": "7", "1.25E3": "1250", ".5": "0.5"}
-    unreadable = ["n/a", "$5", "1,200.00", "1e16", "1e999999999", "1e-999999999", "NaN", "5\n"]
+    readable |= {"1.5e+00002": "150", "1e-99999": "0", "1e-999999999": "0", "0e99999": "0"}
+    unreadable = ["n/a", "$5", "1,200.00", "1e16", "1e999999999", "NaN", "5\n"]
     expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
     assert read_as(spark, extract, "amount", expected) == expected
 

@@ -181,4 +181,15 @@ def test_page_rank_equals_the_plain_iteration(spark, frame, pick):
 def test_labels_stop_at_a_weak_bridge(frame):
     cliques = [(a, b, 0.5) for group in (range(5), range(5, 10), (10, 11)) for a, b in combinations(group, 2)]
     links = both_ways(frame([*cliques, (0, 9, 0.2)], "source", "target", "weight"))
-    assert by_key(propagate_labels(links, 4), "node", "label") == {node: node // 5 * 5 for node in range(12)}
+    assert by_key(propagate_labels(links), "node", "label") == {node: node // 5 * 5 for node in range(12)}
+
+
+def test_labels_settle_so_that_no_node_would_move(spark):
+    """The two halves of the first eight nodes would swap labels for ever if all moved at once."""
+    halves = [(one, other, 1.0) for one in range(4) for other in range(4, 8)]
+    band = [(node, node + step, 1.0) for node in range(10, 50) for step in (1, 2, 3)]
+    links = both_ways(spark.createDataFrame(halves + band, "source int, target int, weight double"))
+    labels = by_key(propagate_labels(links), "node", "label")
+    for node, label in labels.items():
+        votes = [label, *(labels[one + other - node] for one, other, _ in halves + band if node in (one, other))]
+        assert label == max(sorted(votes), key=votes.count)
