@@ -9,7 +9,7 @@ from claimlake.feeds import MEMBERS
 from claimlake.functions import money_sum
 from claimlake.operators import aggregate, union_all
 from claimlake.operators.graphs import label_components, link_by_shared_value
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, pair_up
 from claimlake.operators.similarity import within_two_edits
 from claimlake.plans.gold import current_claims
 from claimlake.sources.scratch import materialize
@@ -20,13 +20,14 @@ def _members(data: Dataset) -> DataFrame:
     return materialize(members.selectExpr("member_id", "dob", "lower(name) AS name", "email"))
 
 
-def _with_bearers(name_pairs: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
-    """Attach the members who bear either name, suffixing their `columns` with `_a` and `_b`."""
-    for side in "ab":
-        renamed = (f"{name} AS {name}_{side}" for name in columns)
-        bearers = members.selectExpr("dob", f"name AS text_{side}", *renamed)
-        name_pairs = lookup(name_pairs, bearers, "dob", f"text_{side}", how="inner")
-    return name_pairs
+def _bearers(members: DataFrame, side: str) -> DataFrame:
+    """The members as one side of a pair of names, with `_a` or `_b` after their other columns."""
+    renamed = (f"{name} AS {name}_{side}" for name in members.columns if name not in ("dob", "name"))
+    return members.selectExpr("dob", f"name AS text_{side}", *renamed)
+
+
+def _with_bearers(name_pairs: DataFrame, members: DataFrame, side: str) -> DataFrame:
+    return lookup(name_pairs, _bearers(members, side), "dob", f"text_{side}", how="inner")
 
 
 def member_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def member_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     name_pairs = within_two_edits(named, "dob", "name").unionByName(
         namesakes.selectExpr("dob", "name AS text_a", "name AS text_b", "0 AS distance")
     )
-    pairs = _with_bearers(name_pairs, named, "member_id", "email")
+    halves = materialize(_with_bearers(name_pairs, named, "a"))
+    pairs = pair_up(halves, _bearers(named, "b"), "dob", "text_b")
     return pairs.where("distance > 0 OR member_id_a < member_id_b").selectExpr(
         "least(member_id_a, member_id_b) AS member_id_a",
         "greatest(member_id_a, member_id_b) AS member_id_b",
@@ -55,7 +57,9 @@ def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     members = _members(data)
     named = members.where("name != ''")
     delegates = aggregate(named, ["dob", "name"], member_id="min(member_id)")
-    misspelt = _with_bearers(within_two_edits(named, "dob", "name"), delegates, "member_id")
+    misspelt = within_two_edits(named, "dob", "name")
+    for side in "ab":
+        misspelt = _with_bearers(misspelt, delegates, side)
     links = union_all(
         [
             misspelt.selectExpr("member_id_a AS source", "member_id_b AS target"),

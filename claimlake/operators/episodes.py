@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from claimlake.functions.clock import hours_between, time_slot
 from claimlake.operators import aggregate
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, pair_up
 
 
 def with_episode_start(events: DataFrame, key: str, time: str, gap_hours: int) -> DataFrame:
@@ -36,5 +36,5 @@ def join_within(
     slot = time_slot(left_time, hours)
     reaching = left.selectExpr("*", f"explode(sequence({slot} - 1, {slot} + 1)) AS _slot")
     slotted = right.selectExpr("*", f"{time_slot(right_time, hours)} AS _slot")
-    pairs = reaching.join(slotted, [key, "_slot"]).drop("_slot")
+    pairs = pair_up(reaching, slotted, key, "_slot").drop("_slot")
     return pairs.where(f"abs({hours_between(left_time, right_time)}) <= {hours}")

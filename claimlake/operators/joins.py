@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.operators import aggregate
+from claimlake.sources.scratch import materialize
+
 
 def splittable(key: str) -> str:
     """A join key's own value, in a form that gets a shuffle of its own.
@@ -30,6 +33,32 @@ def lookup(
     return rows.join(keyed, F.expr(condition), how).drop(*(f"_key_{name}" for name in key))
 
 
+def pair_up(left: DataFrame, right: DataFrame, *key: str, block_rows: int = 256) -> DataFrame:
+    """An inner join for keys that have many rows on both sides. Each side is read twice.
+
+    Adaptive execution goes by input size and overlooks a small key with a quadratic output. Here
+    both sides of such a key are cut into blocks, and every two blocks meet in a task of their own.
+    """
+    blocks = f"ceil(count(*) / {block_rows})"
+    sizes = aggregate(left, key, _lefts=blocks).join(aggregate(right, key, _rights=blocks), list(key))
+    crowded = materialize(sizes.where("_lefts * _rights > 1"))
+    if crowded.isEmpty():
+        return lookup(left, right, *key, how="inner")
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = [*key, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return lookup(rows, crowded, *key).selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({own}s, 1)) AS {own}",
+            f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
+        )
+
+    lefts = dealt(left, "_left", "_right").repartition(tasks, *tile)
+    rights = dealt(right, "_right", "_left").repartition(tasks, *tile)
+    return lefts.join(rights, tile).drop("_left", "_right")
+
+
 def matching(rows: DataFrame, other: DataFrame, *key: str) -> DataFrame:
     """The rows whose key occurs in `other`; null matches null.
 

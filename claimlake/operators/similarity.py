@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from claimlake.operators import aggregate
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, pair_up
 from claimlake.operators.ordering import top_per_group
 from claimlake.sources.scratch import materialize
 
@@ -73,6 +73,7 @@ def overlapping_sets(
     An item with more than `hub_owners` owners is a hub, and would pair them all with each other.
     So every owner sets aside its `min_shared - 1` largest hubs. A qualifying pair still meets on
     its least widespread common item, and only pairs that met are checked for what was set aside.
+    The owners of any further hub meet in blocks, spread over many tasks.
     """
     elements = elements.selectExpr(f"{owner} AS owner", f"{item} AS item")
     hubs = aggregate(elements, ["item"], owners="count(*)").where(f"owners > {hub_owners}")
@@ -80,13 +81,11 @@ def overlapping_sets(
     aside = top_per_group(held_hubs, ["owner"], ["owners DESC", "item"], min_shared - 1, "place")
 
     rest = elements.join(aside, ["owner", "item"], "left_anti")
-    meetings = (
-        rest.selectExpr("item", "owner AS owner_a")
-        .join(rest.selectExpr("item", "owner AS owner_b"), "item")
-        .where("owner_a < owner_b")
-    )
-    pairs = aggregate(meetings, ["owner_a", "owner_b"], shared="count(*)")
-    if not held_hubs.isEmpty():
+    sides = [rest.selectExpr("item", f"owner AS owner_{side}") for side in "ab"]
+    has_hubs = not held_hubs.isEmpty()
+    meetings = pair_up(*sides, "item") if has_hubs else sides[0].join(sides[1], "item")
+    pairs = aggregate(meetings.where("owner_a < owner_b"), ["owner_a", "owner_b"], shared="count(*)")
+    if has_hubs:
         pairs = _add_hubs_set_aside(pairs, aside, held_hubs, min_shared)
     return pairs.where(f"shared >= {min_shared}")
 
