@@ -8,7 +8,8 @@ from claimlake.datasets import Dataset, open_dataset
 from claimlake.feeds import MEMBERS
 from claimlake.feeds.members import ATTRIBUTES
 from claimlake.functions import labels_where
-from claimlake.functions.clock import time_slot, utc_date
+from claimlake.functions.clock import date_literal, time_slot, utc_date
+from claimlake.operators import aggregate
 from claimlake.operators.joins import as_of_day, lookup
 from claimlake.operators.ordering import with_neighbours
 from claimlake.plans.gold import current_claims
@@ -17,21 +18,28 @@ from claimlake.sources.scratch import materialize
 _COVER = ("plan_type", "region", "is_active")
 
 
+def _snapshots(rows: DataFrame) -> DataFrame:
+    return materialize(
+        rows.selectExpr("landed_at")
+        .distinct()
+        .selectExpr("*", "lead(landed_at) OVER (ORDER BY landed_at) AS next_snapshot")
+    )
+
+
+def _first_midnight(instant: str) -> str:
+    return f"{utc_date(f'{instant} - INTERVAL 1 MICROSECOND')} + 1"
+
+
 def member_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes between successive snapshots, valid rows or not.
 
     A member has one row per snapshot by the time they are ordered, so the window stays small.
     """
     rows = open_dataset(spark, data_dir).conformed(MEMBERS)
-    snapshots = materialize(
-        rows.selectExpr("landed_at")
-        .distinct()
-        .selectExpr("*", "lead(landed_at) OVER (ORDER BY landed_at) AS next_snapshot")
-    )
     members = MEMBERS.winners(rows.where("member_id IS NOT NULL"), within=["landed_at"])
     by_snapshot = "OVER (PARTITION BY member_id ORDER BY landed_at)"
     changed = labels_where({name: f"NOT {name} <=> lag({name}) {by_snapshot}" for name in ATTRIBUTES})
-    compared = lookup(members, snapshots, "landed_at").selectExpr(
+    compared = lookup(members, _snapshots(rows), "landed_at").selectExpr(
         "member_id",
         "landed_at",
         "next_snapshot",
@@ -72,12 +80,32 @@ def member_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cover_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days, from `first_day` to `last_day`, on which each member was covered under a `plan_type`.
+
+    A day counts if the member was active when it began, cover had taken effect, and the member had
+    not left the snapshots for good. Open periods run to the end of the month of the as-of date.
+    """
+    data = open_dataset(spark, data_dir)
+    rows = data.conformed(MEMBERS)
+    leaving = lookup(aggregate(rows, ["member_id"], landed_at="max(landed_at)"), _snapshots(rows), "landed_at")
+    limits = data.current(MEMBERS, "member_id", "effective_date").join(leaving, "member_id")
+    active = lookup(member_plan_history(spark, data_dir).where("is_active"), limits, "member_id", how="inner")
+    ends = _first_midnight("least(valid_to, next_snapshot)")
+    return active.selectExpr(
+        "member_id",
+        "plan_type",
+        f"greatest({_first_midnight('valid_from')}, effective_date) AS first_day",
+        f"least({ends} - 1, last_day({date_literal(data.as_of)})) AS last_day",
+    ).where("first_day <= last_day")
+
+
 def claims_plan_at_claim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim with the plan that its member had when the claim's day began, and has today."""
     data = open_dataset(spark, data_dir)
     claims = materialize(current_claims(data, "claim_id", "member_id", "claim_date", "amount"))
 
-    first_midnight = f"{utc_date('last_updated - INTERVAL 1 MICROSECOND')} + 1 AS claim_date"
+    first_midnight = f"{_first_midnight('last_updated')} AS claim_date"
     changes = MEMBERS.winners(
         _dated_members(data).selectExpr("*", first_midnight),
         ["member_id", "claim_date", "plan_type", "is_active"],

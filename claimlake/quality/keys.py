@@ -48,8 +48,10 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = current_claims(data, "claim_id", "member_id", "provider_id", "icd10_codes")
     code_links = f"transform(array_distinct(icd10_codes), code -> {_link('diagnosis', 'code')})"
     links = claims.selectExpr("feed", "claim_id", f"inline({_party_links()} || {code_links})")
-    known = _known_keys(data, {**_PARTIES, "diagnosis": DIAGNOSES})
-    return lookup(links, known, *_LINK, how="left_anti")
+    # The small dictionary comes first, so that known codes never enter the shuffle against the members.
+    for feeds in ({"diagnosis": DIAGNOSES}, _PARTIES):
+        links = lookup(links, _known_keys(data, feeds), *_LINK, how="left_anti")
+    return links
 
 
 def orphan_id_matches(spark: SparkSession, data_dir: str) -> DataFrame:

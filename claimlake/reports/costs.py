@@ -9,10 +9,12 @@ from claimlake.feeds import CLAIMS_BATCH, DIAGNOSES, MEMBERS
 from claimlake.functions import MONEY_TOTAL, money_sum
 from claimlake.functions.clock import month_number
 from claimlake.functions.codes import main_code
-from claimlake.operators import aggregate, union_all
+from claimlake.history.members import cover_periods
+from claimlake.operators import aggregate
 from claimlake.operators.joins import lookup
 from claimlake.operators.ordering import top_per_group
 from claimlake.plans.gold import current_claims, only_known, with_details
+from claimlake.sources.scratch import materialize
 
 
 def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,34 +87,28 @@ def high_cost_members(spark: SparkSession, data_dir: str, threshold: int = 20_00
 
 
 def cost_per_member_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per plan and month of filing, the accepted amount divided by the members covered by then.
+    """Per plan and month of filing, the accepted amount divided by the months of cover.
 
-    Members count under their present plan from the month in which their cover began, with or
-    without claims. Only months with accepted claims are listed.
+    A member counts for the share of the month's days on which the plan covered them, with or without
+    claims. A claim counts under the plan that covered its member on its date, and not at all if none
+    did. Only months with such claims are listed.
     """
-    data = open_dataset(spark, data_dir)
-    members = data.current(MEMBERS, "member_id", "plan_type", "effective_date")
-    per_member = aggregate(
-        _accepted_claims(data),
-        ["member_id", "trunc(claim_date, 'month') AS month_start"],
+    months = materialize(cover_periods(spark, data_dir)).selectExpr(
+        "*", f"explode(sequence(0, {month_number('last_day')} - {month_number('first_day')})) AS elapsed"
+    ).selectExpr("*", "add_months(trunc(first_day, 'month'), elapsed) AS month_start")
+    days = "datediff(least(last_day, last_day(month_start)), greatest(first_day, month_start)) + 1"
+    by_plan = ["plan_type", "month_start"]
+    cover = aggregate(months, by_plan, member_months=f"sum({days}) / day(last_day(month_start))")
+    filed = aggregate(
+        _accepted_claims(open_dataset(spark, data_dir)),
+        ["member_id", "claim_date", "trunc(claim_date, 'month') AS month_start"],
         claims="count(*)",
         amount="sum(amount)",
     )
-    billed = lookup(per_member, members, "member_id", how="inner")
-    joined = members.selectExpr(
-        "plan_type", "trunc(effective_date, 'month') AS month_start", "true AS joins"
-    )
-    months = aggregate(
-        union_all([billed, joined]),
-        ["plan_type", "month_start"],
-        joiners="count(joins)",
-        claim_count="sum(claims)",
-        total_amount=money_sum("amount"),
+    covered = lookup(filed, months, "member_id", "month_start", how="inner").where(
+        "claim_date BETWEEN first_day AND last_day"
     )
-    covered = "sum(joiners) OVER (PARTITION BY plan_type ORDER BY month_start)"
-    return (
-        months.selectExpr("*", f"{covered} AS covered_members")
-        .where("claim_count > 0")
-        .selectExpr("*", "try_divide(double(total_amount), covered_members) AS cost_per_member")
-        .drop("joiners")
+    costs = aggregate(covered, by_plan, claim_count="sum(claims)", total_amount=money_sum("amount"))
+    return lookup(costs, cover, *by_plan, null_safe=True).selectExpr(
+        "*", "double(total_amount) / member_months AS cost_per_member"
     )

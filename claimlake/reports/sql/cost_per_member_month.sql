@@ -1,13 +1,23 @@
-WITH costs AS (
-    SELECT plan_type, date_trunc('month', claim_date)::DATE AS month_start,
-        count(*) AS claim_count, sum(amount)::DECIMAL(28, 2) AS total_amount
-    FROM claims_enriched
-    WHERE member_id IS NOT NULL AND status IN ('PAID', 'APPROVED') AND claim_date IS NOT NULL
-    GROUP BY ALL
+WITH last_listed AS (
+    SELECT member_id, max(landed_at) AS listed_at FROM checked_members GROUP BY ALL
+),
+periods AS (
+    SELECT h.*, effective_date,
+        (SELECT min(landed_at) FROM checked_members WHERE landed_at > listed_at) AS left_at
+    FROM member_plan_history h JOIN current_members USING (member_id) JOIN last_listed USING (member_id)
+    WHERE h.is_active
+),
+covered_days AS (
+    SELECT member_id, plan_type, day, date_trunc('month', day)::DATE AS month_start
+    FROM (SELECT *, unnest(range(valid_from::DATE, DATE '2025-02-01', INTERVAL 1 DAY)) AS day FROM periods)
+    WHERE day >= greatest(valid_from, effective_date) AND day < least(valid_to, left_at, TIMESTAMP 'infinity')
+),
+billed_days AS (
+    SELECT member_id, claim_date AS day, count(*) AS claims, sum(amount) AS amount
+    FROM claims_unified WHERE status IN ('PAID', 'APPROVED') GROUP BY ALL
 )
-SELECT c.*, count(m.member_id) AS covered_members,
-    total_amount / nullif(count(m.member_id), 0) AS cost_per_member
-FROM costs c
-LEFT JOIN current_members m
-    ON m.plan_type IS NOT DISTINCT FROM c.plan_type AND m.effective_date <= last_day(month_start)
-GROUP BY c.plan_type, month_start, claim_count, total_amount
+SELECT plan_type, month_start, sum(claims)::BIGINT AS claim_count, sum(amount)::DECIMAL(28, 2) AS total_amount,
+    count(*) / day(last_day(month_start)) AS member_months, total_amount / member_months AS cost_per_member
+FROM covered_days LEFT JOIN billed_days USING (member_id, day)
+GROUP BY plan_type, month_start
+HAVING claim_count > 0
