@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.feeds import Feed
 from claimlake.functions.clock import now, timestamp_literal
-from claimlake.operators.joins import lookup
+from claimlake.operators import union_all
+from claimlake.operators.joins import lookup, matching
+from claimlake.sources.buckets import BucketedTable
 from claimlake.sources.folders import Folder
-from claimlake.sources.landing import LINEAGE
+from claimlake.sources.landing import LINEAGE, ORIGIN
 from claimlake.sources.scratch import scratch_folder
 from claimlake.sources.tables import AppendTable, Columns, KeyedTable, ddl
 
@@ -59,6 +62,12 @@ class Dataset(ABC):
         """Every row, typed but not yet checked."""
         return feed.conform(self.raw(feed))
 
+    def valid_at(self, feed: Feed, moments: Sequence[datetime]) -> DataFrame:
+        """For each of some moments, given as `as_of`, the rows that competed for silver then."""
+        instants = f"array_distinct(array({', '.join(map(timestamp_literal, moments))}))"
+        landed = self.valid(feed).where(f"landed_at <= array_max({instants})")
+        return landed.selectExpr("*", f"explode({instants}) AS as_of").where("landed_at <= as_of")
+
     def _parquet(self, folder: Folder, columns: Columns) -> DataFrame:
         """With a declared schema, timestamps stored without a zone are read as UTC."""
         return self.spark.read.schema(ddl(columns)).parquet(folder.path)
@@ -77,7 +86,7 @@ class Extract(Dataset):
         return feed.valid(self.raw(feed), self.as_of)
 
     def rejected(self, feed: Feed) -> DataFrame:
-        return feed.rejected(self.raw(feed), self.as_of)
+        return feed.failing(self.conformed(feed), self.as_of).drop(*ORIGIN)
 
     def current(self, feed: Feed, *columns: str) -> DataFrame:
         return feed.winners(self.valid(feed), columns)
@@ -107,55 +116,73 @@ class Lakehouse(Dataset):
         return self.root / "ops" / "checkpoints" / feed.name
 
     def bronze(self, feed: Feed) -> AppendTable:
-        """Every raw row, with the time at which it was ingested."""
-        columns = {**feed.raw_columns, "ingested_at": "timestamp"}
-        return AppendTable(self.root / "bronze" / feed.name, columns)
+        """Every raw row, with its origin."""
+        return AppendTable(self.root / "bronze" / feed.name, {**feed.raw_columns, **ORIGIN})
 
     def quarantine(self, feed: Feed) -> AppendTable:
         """The rejected rows, with the time at which they were checked."""
-        columns = {**feed.rejected_columns, "audit_ts": "timestamp"}
+        columns = {**feed.rejected_columns, **ORIGIN, "audit_ts": "timestamp"}
         return AppendTable(self.root / "quarantine" / feed.name, columns)
 
     def silver(self, feed: Feed) -> KeyedTable:
-        """The winning valid row of each record."""
-        return KeyedTable(self.root / "silver" / feed.name, feed.columns, [feed.key], feed.required)
+        """The winning valid row of each record, with its origin."""
+        kind = BucketedTable if feed.version else KeyedTable
+        return kind(self.root / "silver" / feed.name, {**feed.columns, **ORIGIN}, [feed.key], feed.required)
 
     def failed_loads(self, feed: Feed) -> AppendTable:
         """The files that strict ingestion has refused, and why."""
-        columns = {**LINEAGE, "problem": "string", "ingested_at": "timestamp"}
+        columns = {**LINEAGE, "problem": "string", **ORIGIN}
         return AppendTable(self.root / "ops" / "failed_loads" / feed.name, columns)
 
     def repairs(self, feed: Feed) -> AppendTable:
         """Raw rows that were rejected, then repaired and accepted."""
-        return AppendTable(self.root / "ops" / "repairs" / feed.name, feed.raw_columns)
+        columns = {**feed.raw_columns, **ORIGIN, "corrected_at": "timestamp"}
+        return AppendTable(self.root / "ops" / "repairs" / feed.name, columns)
 
     def withdrawals(self, feed: Feed) -> AppendTable:
         """The deliveries that stay in bronze for audit but no longer count."""
-        return AppendTable(self.root / "ops" / "withdrawals" / feed.name, feed.types("landed_at"))
+        columns = {"landed_at": "timestamp", "corrected_at": "timestamp"}
+        return AppendTable(self.root / "ops" / "withdrawals" / feed.name, columns)
 
     def has_delivery(self, feed: Feed, landed_at: datetime) -> bool:
         """Whether bronze holds any row that landed at that moment."""
         return not self.raw(feed).where(f"landed_at = {timestamp_literal(landed_at)}").isEmpty()
 
-    def standing(self, feed: Feed, raw: DataFrame) -> DataFrame:
-        """The rows of `raw` whose delivery has not been withdrawn."""
+    def standing(self, feed: Feed, rows: DataFrame, counted: str = "true") -> DataFrame:
+        """The rows whose delivery has not been withdrawn by a correction that is `counted`."""
         withdrawals = self.withdrawals(feed)
         if not withdrawals.folder.exists():
-            return raw
-        return lookup(raw, withdrawals.read(), "landed_at", how="left_anti")
+            return rows
+        withdrawn = withdrawals.read().where(counted).selectExpr("landed_at")
+        return lookup(rows, withdrawn, "landed_at", how="left_anti")
 
-    def candidates(self, feed: Feed) -> DataFrame:
+    def candidates(self, feed: Feed, counted: str = "true") -> DataFrame:
         """The raw rows that silver follows from: bronze and its repairs, less withdrawn deliveries."""
-        return self.standing(feed, self.raw(feed).unionByName(self.repairs(feed).read()))
+        repaired = self.repairs(feed).read().where(counted).drop("corrected_at")
+        return self.standing(feed, self.bronze(feed).read().unionByName(repaired), counted)
+
+    def best_of_delivery(self, feed: Feed, records: DataFrame) -> DataFrame:
+        """For each key and `landed_at` of `records`, the winner among all files of that delivery."""
+        delivered = feed.valid(matching(self.candidates(feed), records, "landed_at"), self.as_of)
+        return feed.silver_rows(matching(delivered, records, feed.key, "landed_at"))
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self.bronze(feed).read().drop("ingested_at")
+        return self.bronze(feed).read().drop(*ORIGIN)
 
     def valid(self, feed: Feed) -> DataFrame:
         return feed.valid(self.candidates(feed), self.as_of)
 
+    def valid_at(self, feed: Feed, moments: Sequence[datetime]) -> DataFrame:
+        """A correction counts only from when it was made, so it never rewrites the past."""
+
+        def known_at(instant: str) -> DataFrame:
+            landed = self.candidates(feed, f"corrected_at <= {instant}").where(f"landed_at <= {instant}")
+            return feed.valid(landed, self.as_of).selectExpr("*", f"{instant} AS as_of")
+
+        return union_all(map(known_at, dict.fromkeys(map(timestamp_literal, moments))))
+
     def rejected(self, feed: Feed) -> DataFrame:
-        return self.quarantine(feed).read().drop("audit_ts")
+        return self.quarantine(feed).read().selectExpr(*feed.rejected_columns)
 
     def current(self, feed: Feed, *columns: str) -> DataFrame:
         return self.silver(feed).read().selectExpr(*(columns or feed.columns))

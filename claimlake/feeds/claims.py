@@ -15,7 +15,7 @@ from claimlake.functions.parsing import (
     parse_timestamp,
 )
 from claimlake.operators.rules import Rule, present
-from claimlake.sources.landing import LINEAGE, JsonLines, StrictCsv
+from claimlake.sources.landing import LINEAGE, ORIGIN, JsonLines, StrictCsv
 from claimlake.sources.tables import ddl
 
 # The stages of a claim's life.
@@ -106,7 +106,7 @@ _FIELD_RULES = (
 
 def _batch_text(raw: DataFrame) -> DataFrame:
     fields = (f"nullif({name}, '') AS {text}" for name, text in _BATCH_TEXT.items())
-    return raw.selectExpr(*fields, *LINEAGE)
+    return raw.selectExpr(*fields, *LINEAGE, *ORIGIN)
 
 
 def _event_text(raw: DataFrame) -> DataFrame:
@@ -123,6 +123,7 @@ def _event_text(raw: DataFrame) -> DataFrame:
         "event.CPTCodes AS raw_cpt_codes",
         "event.EventTimestamp AS raw_event_timestamp",
         *LINEAGE,
+        *ORIGIN,
         "raw_json",
     )
 

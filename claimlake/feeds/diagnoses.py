@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from claimlake.feeds.feed import Feed
 from claimlake.functions.parsing import matches
 from claimlake.operators.rules import Rule
-from claimlake.sources.landing import LINEAGE, Csv
+from claimlake.sources.landing import LINEAGE, ORIGIN, Csv
 
 # The shape of an ICD-10 code. Chapter U is reserved.
 CODE_PATTERN = r"[A-TV-Z][0-9][A-Z0-9](\.[A-Z0-9]{1,4})?"
@@ -16,7 +16,7 @@ _COLUMNS = {"code": "string", "description": "string", **LINEAGE}
 
 
 def _normalise(raw: DataFrame) -> DataFrame:
-    return raw.selectExpr("upper(trim(code)) AS code", "trim(description) AS description", *LINEAGE)
+    return raw.selectExpr("upper(trim(code)) AS code", "trim(description) AS description", *LINEAGE, *ORIGIN)
 
 
 DIAGNOSES = Feed(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from claimlake.functions.clock import date_literal, now
 from claimlake.operators.rules import Rule, accepted, rejected
 from claimlake.operators.versions import latest_per_key
-from claimlake.sources.landing import Csv, JsonLines, Snapshots
+from claimlake.sources.landing import ORIGIN, Csv, JsonLines, Snapshots, with_origin
 from claimlake.sources.tables import Columns
 
 AS_OF = ":as_of"
@@ -25,7 +25,7 @@ class Feed:
         name: The name of its landing folder and of its table in every layer.
         source: The form in which it arrives.
         raw_columns: The columns of a raw row, lineage included.
-        prepare: Splits raw rows into normalised fields. It drops no row.
+        prepare: Splits raw rows into normalised fields. It drops no row and keeps `ORIGIN`.
         columns: The columns of a silver row.
         rules: What a conformed row must meet. `AS_OF` in a condition is the date of the check.
         key: The column that identifies a record.
@@ -58,6 +58,11 @@ class Feed:
         """The columns of a rejected row."""
         return {**self.columns, **self.evidence, "errors": "array<string>"}
 
+    def with_multiline(self) -> Feed:
+        """The same feed with line breaks allowed inside quotes, if it comes as CSV."""
+        is_csv = isinstance(self.source, Csv)
+        return replace(self, source=replace(self.source, multiline=True)) if is_csv else self
+
     def types(self, *names: str) -> Columns:
         """Some of the silver columns with their types."""
         return {name: self.columns[name] for name in names}
@@ -72,24 +77,28 @@ class Feed:
 
     def conform(self, raw: DataFrame) -> DataFrame:
         """Raw rows with typed `columns` and their `evidence`. What cannot be read is null."""
-        return self.prepare(raw).selectExpr("*", *self._typed(self.typing))
+        return self.prepare(with_origin(raw)).selectExpr("*", *self._typed(self.typing))
 
-    def valid(self, raw: DataFrame, as_of: date | None = None) -> DataFrame:
+    def passing(self, conformed: DataFrame, as_of: date | None = None) -> DataFrame:
         """The conformed rows that meet every rule."""
-        return accepted(self.conform(raw), self.rules_on(as_of))
+        return accepted(conformed, self.rules_on(as_of))
 
-    def rejected(self, raw: DataFrame, as_of: date | None = None) -> DataFrame:
+    def failing(self, conformed: DataFrame, as_of: date | None = None) -> DataFrame:
         """All other conformed rows, with their `errors`. Rules see values before masking."""
         shown = (f"{self.masks.get(name, name)} AS {name}" for name in self.rejected_columns)
-        return rejected(self.conform(raw), self.rules_on(as_of)).selectExpr(*shown)
+        return rejected(conformed, self.rules_on(as_of)).selectExpr(*shown, *ORIGIN)
+
+    def valid(self, raw: DataFrame, as_of: date | None = None) -> DataFrame:
+        """Raw rows conformed, less those that break a rule."""
+        return self.passing(self.conform(raw), as_of)
 
     def _tie_break(self, columns: Sequence[str]) -> list[str]:
         """The order that settles ties, as far as it can affect `columns`.
 
         Trailing columns that nobody asked for, such as long notes, are neither read nor shuffled.
         """
-        unwanted = set(self.columns) - set(columns)
-        ties = list(self.ties)
+        unwanted = {*self.columns, *ORIGIN} - set(columns)
+        ties = [*self.ties, *ORIGIN]
         while ties and ties[-1].removeprefix("raw_") in unwanted | {self.version}:
             ties.pop()
         return [f"{name} NULLS LAST" for name in ties]
@@ -105,6 +114,10 @@ class Feed:
         order = [*self.precedence, *self._tie_break(columns)]
         return latest_per_key(rows, [self.key, *within], order).selectExpr(*self._typed(columns))
 
+    def silver_rows(self, valid: DataFrame) -> DataFrame:
+        """The winners with their origin. Of exact copies, the one that was ingested first wins."""
+        return self.winners(valid, [*self.columns, *ORIGIN])
+
     def latest(self, raw: DataFrame, as_of: date | None = None) -> DataFrame:
         """The silver rows that follow from raw ones. A valid row beats a newer rejected one."""
-        return self.winners(self.valid(raw, as_of))
+        return self.silver_rows(self.valid(raw, as_of))

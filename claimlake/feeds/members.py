@@ -9,7 +9,7 @@ from claimlake.functions.clock import utc_date
 from claimlake.functions.masking import MEMBER_MASKS
 from claimlake.functions.parsing import matches
 from claimlake.operators.rules import Rule, present
-from claimlake.sources.landing import Snapshots
+from claimlake.sources.landing import ORIGIN, Snapshots
 
 # The columns of the enrolment table, and our name for each.
 HEADER = {
@@ -58,6 +58,7 @@ def _normalise(raw: DataFrame) -> DataFrame:
         "is_active",
         "last_updated",
         "landed_at",
+        *ORIGIN,
     )
 
 

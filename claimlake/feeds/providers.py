@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from claimlake.feeds.feed import Feed
-from claimlake.functions.parsing import matches, parse_date, parse_json_object
+from claimlake.functions.parsing import json_entry_is_string, matches, parse_date, parse_json_object
 from claimlake.operators.rules import Rule, present
-from claimlake.sources.landing import LINEAGE, JsonLines
+from claimlake.sources.landing import LINEAGE, ORIGIN, JsonLines
 from claimlake.sources.tables import ddl
 
 # The keys of a directory line, and the type that each is read as. Locations are parsed one by one
@@ -29,10 +29,11 @@ TIN_PATTERN = "[0-9]{9}"
 def _flatten(raw: DataFrame) -> DataFrame:
     """One row per specialty and location of each line. An empty list counts as one null entry."""
     entry = parse_json_object("raw_json", ddl(DIRECTORY_FIELDS))
+    place = f"if({json_entry_is_string('raw_json', 'Locations', 'location_pos')}, NULL, place)"
     return (
         raw.selectExpr("*", f"explode(array({entry})) AS entry")
         .selectExpr("*", "posexplode_outer(entry.Locations) AS (location_pos, place)")
-        .selectExpr("*", "json_tuple(place, 'Address', 'City', 'State') AS (address, city, state)")
+        .selectExpr("*", f"json_tuple({place}, 'Address', 'City', 'State') AS (address, city, state)")
         .selectExpr(
             "entry.ProviderID AS provider_id",
             "entry.Name AS name",
@@ -45,6 +46,7 @@ def _flatten(raw: DataFrame) -> DataFrame:
             "entry.TIN AS tin",
             f"{parse_date('entry.LastVerified')} AS last_verified",
             *LINEAGE,
+            *ORIGIN,
             "raw_json",
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlake.datasets import Dataset, open_dataset
 from claimlake.feeds import CLAIM_FEEDS, CLAIMS_BATCH, Feed
 from claimlake.functions import money_sum
-from claimlake.functions.clock import hours_between, time_slot, timestamp_literal
+from claimlake.functions.clock import hours_between, time_slot
 from claimlake.operators import aggregate, union_all
 from claimlake.operators.ordering import with_neighbours
 
@@ -22,15 +22,8 @@ _FACTS = ("provider_id", "amount", "status")
 def claims_as_of(
     spark: SparkSession, data_dir: str, moments: Sequence[datetime] = AUDIT_MOMENTS
 ) -> DataFrame:
-    """Silver batch claims as they stood at earlier moments, going by what had landed by then."""
-    instants = f"array_distinct(array({', '.join(map(timestamp_literal, moments))}))"
-    known = (
-        open_dataset(spark, data_dir)
-        .valid(CLAIMS_BATCH)
-        .where(f"landed_at <= array_max({instants})")
-        .selectExpr("*", f"explode({instants}) AS as_of")
-        .where("landed_at <= as_of")
-    )
+    """Silver batch claims as they stood at earlier moments, by the deliveries and corrections up to then."""
+    known = open_dataset(spark, data_dir).valid_at(CLAIMS_BATCH, moments)
     ids = ("claim_id", "member_id", "provider_id")
     columns = ("as_of", *ids, "claim_date", "amount", "status", "ingest_timestamp", "source_file")
     return CLAIMS_BATCH.winners(known, columns, within=["as_of"])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -25,11 +26,12 @@ def _replaces(offered: str, stored: str) -> str:
 def compare_versions(
     stored: DataFrame, offers: DataFrame, key: str, version: str, arrival: str = "landed_at"
 ) -> DataFrame:
-    """Each offer with its `outcome` in an upsert: INSERTED, UPDATED or KEPT.
+    """Each offer with its `outcome` in an upsert: INSERTED, UPDATED, KEPT or TIED.
 
     Both sides have one row per key. A row replaces one that arrived before it if its version is
     strictly greater or the other has none. Arrival is a column, so the result is the same when an
-    old delivery is offered late. Only three columns of `stored` are read.
+    old delivery is offered late. Rows of one arrival and version are tied. Only three columns of
+    `stored` are read.
     """
     touched = stored.join(offers.selectExpr(key), key, "left_semi")
     known = touched.selectExpr(key, f"struct({version}, {arrival}) AS _stored")
@@ -38,23 +40,27 @@ def compare_versions(
         {_replaces(version, f"_stored.{version}")},
         NOT {_replaces(f"_stored.{version}", version)}
     )"""
-    outcome = f"if(_stored IS NULL, 'INSERTED', if({wins}, 'UPDATED', 'KEPT'))"
+    outcome = f"""CASE
+        WHEN _stored IS NULL THEN 'INSERTED' WHEN _stored = struct({version}, {arrival}) THEN 'TIED'
+        WHEN {wins} THEN 'UPDATED' ELSE 'KEPT'
+    END"""
     return offers.join(known, key, "left").selectExpr(*offers.columns, f"{outcome} AS outcome")
 
 
 def winning_offers(table: KeyedTable, offers: DataFrame, version: str) -> DataFrame:
-    """The offers that an upsert would insert into the table or replace a row with."""
+    """The offers that no stored row beats, with their `outcome`."""
     (key,) = table.key
-    outcomes = compare_versions(table.read(), offers, key, version)
-    return outcomes.where("outcome != 'KEPT'").drop("outcome")
+    return compare_versions(table.read(), offers, key, version).where("outcome != 'KEPT'")
 
 
-def upsert_newer(
-    table: KeyedTable, offers: DataFrame, version: str, position: int | None = None
-) -> None:
-    """Insert new keys and replace rows by newer versions, all or nothing. Nothing is deleted."""
+@contextmanager
+def newer_rows(
+    table: KeyedTable, offers: DataFrame, version: str, settle: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """The rows to upsert for `offers`. `settle` gives the winners where an offer ties with the stored row."""
     if table.progress().version == 0:
-        table.upsert(offers, position)
+        yield offers
         return
-    with staged(table.spark, offers) as sized_offers:
-        table.upsert(winning_offers(table, sized_offers, version), position)
+    with staged(table.spark, winning_offers(table, offers, version)) as winners:
+        tied, clear = winners.where("outcome = 'TIED'"), winners.where("outcome != 'TIED'").drop("outcome")
+        yield clear if tied.isEmpty() else clear.union(settle(tied).selectExpr(*clear.columns))

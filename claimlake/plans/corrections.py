@@ -18,6 +18,7 @@ from claimlake.functions.clock import now, timestamp_literal
 from claimlake.operators import aggregate
 from claimlake.operators.joins import matching
 from claimlake.plans.refresh import audited_rejects, backfill, promote
+from claimlake.sources.landing import ORIGIN
 from claimlake.sources.scratch import materialize
 
 # Mistakes of form that say nothing against a batch claim.
@@ -29,7 +30,7 @@ def _as_sent(feed: Feed, conformed: DataFrame) -> DataFrame:
     return conformed.selectExpr(
         *(
             f"raw_{name} AS {name}" if f"raw_{name}" in feed.evidence else name
-            for name in feed.raw_columns
+            for name in (*feed.raw_columns, *ORIGIN)
         )
     )
 
@@ -50,14 +51,15 @@ def replay_quarantine(
     """
     promote(lake, feed, run_at)
     fixed = (f"{repairs.get(name, name)} AS {name}" for name in feed.raw_columns)
-    repaired = _as_sent(feed, lake.rejected(feed)).selectExpr(*fixed)
+    repaired = _as_sent(feed, lake.quarantine(feed).read()).selectExpr(*fixed, *ORIGIN)
     passing = feed.valid(repaired, lake.as_of)
     before = lake.current(feed)
 
-    lake.repairs(feed).append(_as_sent(feed, passing))
+    stamp = f"{timestamp_literal(run_at)} AS corrected_at"
+    lake.repairs(feed).append(_as_sent(feed, passing).selectExpr("*", stamp))
     winners = _choose_again(lake, feed, passing)
     lake.silver(feed).upsert(winners)
-    lake.quarantine(feed).replace(audited_rejects(lake, feed, repaired, run_at))
+    lake.quarantine(feed).replace(audited_rejects(lake, feed, feed.conform(repaired), run_at))
 
     facts = f"struct(amount, status, {feed.version})"
     previous = matching(before, winners, feed.key).selectExpr(feed.key, f"{facts} AS previous")
@@ -79,7 +81,8 @@ def withdraw_delivery(lake: Lakehouse, feed: Feed, landed_at: datetime) -> DataF
     """
     promote(lake, feed, now())
     moment = timestamp_literal(landed_at)
-    lake.withdrawals(feed).append(lake.spark.sql(f"SELECT {moment} AS landed_at"))
+    withdrawal = f"SELECT {moment} AS landed_at, {timestamp_literal(now())} AS corrected_at"
+    lake.withdrawals(feed).append(lake.spark.sql(withdrawal))
     losers = lake.current(feed).where(f"landed_at = {moment}")
     winners = _choose_again(lake, feed, losers)
     lake.silver(feed).upsert(winners, remove=losers)

@@ -10,14 +10,14 @@ from claimlake.datasets import Lakehouse
 from claimlake.feeds import Feed
 from claimlake.functions.clock import timestamp_literal
 from claimlake.operators.joins import lookup
-from claimlake.sources.landing import LINEAGE, Snapshots, StrictCsv, with_lineage
+from claimlake.sources.landing import LINEAGE, Snapshots, StrictCsv, with_lineage, with_origin
 from claimlake.sources.scratch import staged
 from claimlake.sources.tables import ddl
 from claimlake.streaming.runs import drain
 
 
 def _stamped(rows: DataFrame, run_at: datetime) -> DataFrame:
-    return rows.selectExpr("*", f"{timestamp_literal(run_at)} AS ingested_at")
+    return with_origin(rows.selectExpr("*", f"{timestamp_literal(run_at)} AS ingested_at"))
 
 
 def ingest(lake: Lakehouse, feed: Feed, run_at: datetime) -> None:
@@ -26,11 +26,12 @@ def ingest(lake: Lakehouse, feed: Feed, run_at: datetime) -> None:
     A file that a strict feed refuses adds no row and is listed in the feed's failed loads.
     """
     landing, bronze, source = lake.landing(feed), lake.bronze(feed), feed.source
+    checkpoint = lake.checkpoint(feed)
     landing.create()
     bronze.create()
     if isinstance(source, Snapshots):
-        reader = lake.spark.read.schema(ddl(feed.raw_columns))
-        append_deliveries(lake, feed, reader.parquet(landing.path, recursiveFileLookup=True), run_at)
+        rows = source.stream(lake.spark, landing.path, ddl(feed.raw_columns))
+        drain(rows, lambda new, batch: bronze.append(_stamped(new, run_at), batch), checkpoint, bronze)
         return
 
     def append_all(lines: DataFrame, batch: int) -> None:
@@ -38,19 +39,19 @@ def ingest(lake: Lakehouse, feed: Feed, run_at: datetime) -> None:
 
     def append_sound_files(lines: DataFrame, batch: int) -> None:
         with staged(lake.spark, source.inspect(lines)) as files:
-            failed = files.where("problem IS NOT NULL").selectExpr(*LINEAGE, "problem")
+            failed = files.where("problem IS NOT NULL").selectExpr(*LINEAGE, "source_path", "problem")
             if not failed.isEmpty():
                 lake.failed_loads(feed).append(_stamped(failed.distinct(), run_at), batch)
             bronze.append(_stamped(source.sound_records(lines, files), run_at), batch)
 
     append = append_sound_files if isinstance(source, StrictCsv) else append_all
-    drain(source.stream(lake.spark, landing.path), append, lake.checkpoint(feed), bronze)
+    drain(source.stream(lake.spark, landing.path), append, checkpoint, bronze)
 
 
 def append_deliveries(lake: Lakehouse, feed: Feed, raw: DataFrame, run_at: datetime) -> None:
     """Append to bronze those deliveries of `raw` that it lacks, going by `landed_at`.
 
-    This takes in member snapshots, and backfills any feed from stored rows.
+    This backfills a feed from stored rows, which must hold each delivery whole.
     """
     bronze = lake.bronze(feed)
     if bronze.progress().version == 0:

@@ -8,17 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.datasets import Lakehouse
 from claimlake.feeds import FEEDS, MEMBERS, Feed
 from claimlake.functions.clock import now, timestamp_literal
-from claimlake.operators.versions import upsert_newer
+from claimlake.operators.versions import newer_rows
 from claimlake.plans.catalog import Catalog
 from claimlake.plans.ingest import append_deliveries, append_snapshot, ingest
 from claimlake.session import in_parallel
 from claimlake.sources.database import DatabaseTable
+from claimlake.sources.scratch import staged
 
 _FILES_IN_MESSAGE = 20
 
@@ -27,9 +29,9 @@ class FailedLoadError(ValueError):
     """Malformed files were refused. The feed's other files have been refreshed all the same."""
 
 
-def audited_rejects(lake: Lakehouse, feed: Feed, raw: DataFrame, run_at: datetime) -> DataFrame:
-    """The rows of `raw` that belong in quarantine, stamped with the time of the check."""
-    rejects = feed.rejected(raw, lake.as_of)
+def audited_rejects(lake: Lakehouse, feed: Feed, conformed: DataFrame, run_at: datetime) -> DataFrame:
+    """The conformed rows that belong in quarantine, stamped with the time of the check."""
+    rejects = feed.failing(conformed, lake.as_of)
     return rejects.selectExpr("*", f"{timestamp_literal(run_at)} AS audit_ts")
 
 
@@ -37,15 +39,15 @@ def rebuild(lake: Lakehouse, feed: Feed, run_at: datetime, position: int | None
     """Check all of a member, provider or diagnosis feed afresh, as after a change of date."""
     if feed.version is not None:
         raise ValueError(f"{feed.name} is upserted; replay its quarantine to check rows again")
-    raw = lake.raw(feed)
-    lake.quarantine(feed).replace(audited_rejects(lake, feed, raw, run_at), position)
+    raw = lake.bronze(feed).read()
+    lake.quarantine(feed).replace(audited_rejects(lake, feed, feed.conform(raw), run_at), position)
     lake.silver(feed).replace(feed.latest(raw, lake.as_of), position)
 
 
 def promote(lake: Lakehouse, feed: Feed, run_at: datetime) -> None:
     """Bring quarantine and silver up to date with bronze. Without new rows nothing is written.
 
-    A claim feed reads only the new bronze rows and writes only the claims that change.
+    A claim feed parses only the new bronze rows, once, and writes only the claims that change.
     """
     bronze, quarantine, silver = lake.bronze(feed), lake.quarantine(feed), lake.silver(feed)
     target, reached = bronze.progress().version, silver.progress().position
@@ -54,10 +56,13 @@ def promote(lake: Lakehouse, feed: Feed, run_at: datetime) -> None:
     if feed.version is None:
         rebuild(lake, feed, run_at, target)
         return
-    unchecked = bronze.appended_since(quarantine.progress().position)
-    quarantine.append(audited_rejects(lake, feed, unchecked, run_at), target)
-    unmerged = lake.standing(feed, bronze.appended_since(reached))
-    upsert_newer(silver, feed.latest(unmerged, lake.as_of), feed.version, target)
+    checked = quarantine.progress().position
+    with staged(lake.spark, feed.conform(bronze.appended_since(reached))) as new:
+        unchecked = new if checked == reached else feed.conform(bronze.appended_since(checked))
+        quarantine.append(audited_rejects(lake, feed, unchecked, run_at), target)
+        offers = feed.silver_rows(feed.passing(lake.standing(feed, new), lake.as_of))
+        with newer_rows(silver, offers, feed.version, partial(lake.best_of_delivery, feed)) as winners:
+            silver.upsert(winners, target)
 
 
 def backfill(lake: Lakehouse, feed: Feed, raw: DataFrame) -> None:

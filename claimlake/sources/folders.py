@@ -33,6 +33,11 @@ class Folder:
         """The same folder under its absolute path, with the file system's scheme."""
         return Folder(self.spark, self._file_system.makeQualified(self._handle).toString())
 
+    def as_sql(self) -> str:
+        """The qualified path as a SQL string."""
+        escaped = self.qualified().path.replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+
     def exists(self) -> bool:
         """Whether anything lies at the path."""
         return self._file_system.exists(self._handle)

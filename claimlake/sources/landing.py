@@ -20,6 +20,8 @@ from claimlake.functions import exprs
 from claimlake.sources.tables import ddl
 
 LINEAGE = {"source_file": "string", "landed_at": "timestamp"}
+# What a lakehouse also knows of a row: the run that took it in, and the file that held it.
+ORIGIN = {"ingested_at": "timestamp", "source_path": "string"}
 ARRIVAL_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 
 _FILE_COLUMNS = ("_metadata.file_path AS _path", "_metadata.file_modification_time AS _modified")
@@ -48,15 +50,22 @@ def _lineage() -> list[str]:
     return [
         f"coalesce({folder_name}, {file_name}) AS source_file",
         f"coalesce({arrival}, _modified) AS landed_at",
+        f"{_unescape('_path')} AS source_path",
     ]
 
 
 def with_lineage(lines: DataFrame) -> DataFrame:
-    """Replace the file details of a landing stream by `source_file` and `landed_at`."""
+    """Replace the file details of a landing stream by `source_file`, `landed_at` and `source_path`."""
     fields = (name for name in lines.columns if not name.startswith("_"))
     return lines.selectExpr(*fields, *_lineage())
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """The rows with nulls in those `ORIGIN` columns that they lack, as rows from no file do."""
+    missing = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in ORIGIN.items() if name not in rows.columns]
+    return rows.selectExpr("*", *missing) if missing else rows
+
+
 @dataclass(frozen=True)
 class JsonLines:
     """Files with one JSON object per line. Lines land unparsed, so a broken one is not lost."""
@@ -134,13 +143,14 @@ class StrictCsv(Csv):
         files = blocks.groupBy("_path", "_modified").agg(
             *exprs("min_by(_first, _block) AS _header", f"{problem} AS problem")
         )
-        return files.selectExpr("_path", "_header", *_lineage(), "problem")
+        load = "regexp_replace(_path, '(.*/source_file=[^/]*)/.*', '$1') AS _load"
+        return files.selectExpr("_path", "_header", load, *_lineage(), "problem")
 
     def sound_records(self, lines: DataFrame, files: DataFrame) -> DataFrame:
-        """The records of the inspected `files` that have no problem in any of their parts."""
-        sound = files.join(files.where("problem IS NOT NULL"), list(LINEAGE), "left_anti")
+        """The records of the sound loads. A load is one file, or all parts in one `source_file=` folder."""
+        sound = files.join(files.where("problem IS NOT NULL"), "_load", "left_anti")
         records = self._numbered(lines).join(sound, "_path").where("_line != _header")
-        return records.selectExpr(*self.header.values(), *LINEAGE)
+        return records.selectExpr(*self.header.values(), *LINEAGE, "source_path")
 
 
 @dataclass(frozen=True)
@@ -148,3 +158,7 @@ class Snapshots:
     """Whole copies of a database table. `header` maps the database's column names to ours."""
 
     header: Mapping[str, str]
+
+    def stream(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
+        """The rows of landed Parquet files. The files of one snapshot may arrive in several runs."""
+        return _files(spark).schema(schema).parquet(path, recursiveFileLookup=True)

@@ -22,7 +22,7 @@ def _shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="claimlake-")
+        path = OwnFolder(Folder(spark, tempfile.gettempdir()), "claimlake").keep_until_exit().path
         context.setCheckpointDir(path)
     return Folder(spark, path)
 

@@ -135,19 +135,23 @@ class StoredTable:
 
     def _publish_base(self, rows: DataFrame, write: Progress, folder_by: Columns) -> None:
         with OwnFolder(self.folder, _STAGING) as staging:
-            self._write_files(rows, staging / "base", folder_by)
+            self._write_base(rows, staging / "base", folder_by)
             (staging / "changes").create()
             staging.move_to(self.folder / write.name)
 
+    def _write_base(self, rows: DataFrame, files: Folder, folder_by: Columns) -> None:
+        self._write_files(rows, files, folder_by)
+
     def _write_files(self, rows: DataFrame, files: Folder, folder_by: Columns) -> None:
         if folder_by:
             rows = rows.selectExpr("*", *(f"{by} AS {name}" for name, by in folder_by.items()))
         rows.write.parquet(files.path, partitionBy=list(folder_by) or None)
-        if self.required:
-            self._refuse_nulls(files)
+        self._refuse_nulls(files)
 
     def _refuse_nulls(self, files: Folder) -> None:
         """Parquet's null counts let this check skip every row group that is clean."""
+        if not self.required:
+            return
         incomplete = " OR ".join(f"{name} IS NULL" for name in self.required)
         counts = (f"count_if({name} IS NULL) AS {name}" for name in self.required)
         found = self._scan([files]).where(incomplete).selectExpr(*counts).first()
@@ -206,6 +210,7 @@ class KeyedTable(StoredTable):
     """
 
     CHANGE_COLUMNS = {"_version": "bigint", "_removed": "boolean"}
+    _SAME_KEY = "<=>"
 
     def __init__(
         self,
@@ -222,7 +227,7 @@ class KeyedTable(StoredTable):
     def overlay_sql(self) -> str:
         """The query for the table's rows, over the relations `{base}` and `{changes}`."""
         names = ", ".join(self.columns)
-        same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in self.key)
+        same_key = " AND ".join(f"old.{name} {self._SAME_KEY} new.{name}" for name in self.key)
         newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY _version DESC"
         return f"""
             SELECT {names} FROM {{base}} old LEFT ANTI JOIN {{changes}} new ON {same_key}
@@ -234,13 +239,14 @@ class KeyedTable(StoredTable):
     def read(self) -> DataFrame:
         """The table's rows; none if it does not exist yet."""
         location = self.location()
+        base = self._read_base(location / "base") if location.exists() else self._scan([])
         if not _writes_in(location / "changes"):
-            return self._scan([location / "base"] if location.exists() else [])
-        return self.spark.sql(
-            self.overlay_sql(),
-            base=self._scan([location / "base"]),
-            changes=self._scan([location / "changes"], **self.CHANGE_COLUMNS),
-        )
+            return base
+        changes = self._scan([location / "changes"], **self.CHANGE_COLUMNS)
+        return self.spark.sql(self.overlay_sql(), base=base, changes=changes)
+
+    def _read_base(self, files: Folder) -> DataFrame:
+        return self._scan([files])
 
     def upsert(
         self, rows: DataFrame, position: int | None = None, remove: DataFrame | None = None

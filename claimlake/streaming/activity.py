@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from claimlake.feeds import CLAIMS_STREAM
 from claimlake.functions import MONEY_TOTAL, money_sum
-from claimlake.functions.clock import utc_date, utc_midnight
+from claimlake.functions.clock import time_slot, utc_date, utc_midnight
 from claimlake.operators import aggregate
 from claimlake.operators.episodes import with_episode_start
-from claimlake.operators.joins import matching
+from claimlake.operators.joins import lookup, matching
 from claimlake.operators.rules import passes_all
+from claimlake.sources.scratch import staged
 from claimlake.sources.tables import AppendTable, KeyedTable
-from claimlake.streaming.runs import Monitor, first_sightings, remember, store
+from claimlake.streaming.runs import Monitor, first_sightings, remember, store, week_of, weeks_near
 
 
 class DailyQuality(Monitor):
@@ -56,27 +57,28 @@ class ProviderVelocity(Monitor):
     @property
     def days(self) -> AppendTable:
         """What each micro-batch added to each provider's days. A late event may complete a burst."""
-        return AppendTable(self.folder / "days", {"provider_id": "string", "day": "date", **self._SUMS})
+        columns = {"provider_id": "string", "day": "date", "week": "bigint", **self._SUMS}
+        return AppendTable(self.folder / "days", columns)
+
+    @property
+    def tables(self) -> list[AppendTable | KeyedTable]:
+        return [self.table, self.days]
 
     def select(self) -> DataFrame:
         return first_sightings(self._timed(), ("provider_id", "claim_id", "event_timestamp", "amount"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Only the weeks that overlap the span of a provider's new events are added up again."""
-        by_day = ["provider_id", f"{utc_date('event_timestamp')} AS day"]
+        """Only the windows that hold a day with new events are added up again."""
+        by_day = ["provider_id", f"{utc_date('event_timestamp')} AS day", week_of("event_timestamp")]
         store(self.days, aggregate(rows, by_day, event_count="count(*)", total_amount="sum(amount)"), batch)
 
-        spans = aggregate(self.days.last_appended(), ["provider_id"], opens="min(day) - 6", closes="max(day)")
-        weeks = (
-            self.days.read()
-            .join(spans, "provider_id")
-            .where("day >= opens AND day <= closes + 6")
-            .repartition("provider_id")
-            .selectExpr("*", "explode(sequence(greatest(day - 6, opens), least(day, closes))) AS week")
-        )
-        totals = aggregate(weeks, ["provider_id", "week"], **{name: f"sum({name})" for name in self._SUMS})
+        new, window = self.days.last_appended(), ["provider_id", "opens"]
+        each_window = "explode(transform(sequence(0, 6), back -> day - back)) AS opens"
+        nearby = self.days.read().where(weeks_near(new, 1)).selectExpr("*", each_window)
+        touched = matching(nearby, new.selectExpr("provider_id", each_window), *window)
+        totals = aggregate(touched, window, **{name: f"sum({name})" for name in self._SUMS})
         bursts = totals.where(f"event_count >= {self.MIN_EVENTS}").selectExpr(
-            "*", f"{utc_midnight('week')} AS window_start", f"{utc_midnight('week + 7')} AS window_end"
+            "*", f"{utc_midnight('opens')} AS window_start", f"{utc_midnight('opens + 7')} AS window_end"
         )
         self.table.upsert(bursts, batch)
 
@@ -97,20 +99,34 @@ class MemberSessions(Monitor):
     def events(self) -> AppendTable:
         """Every event seen so far, since a late one may join two episodes."""
         columns = CLAIMS_STREAM.types("member_id", "claim_id", "event_timestamp")
-        return AppendTable(self.folder / "events", columns)
+        return AppendTable(self.folder / "events", {**columns, "week": "bigint"})
+
+    @property
+    def tables(self) -> list[AppendTable | KeyedTable]:
+        return [self.table, self.events]
 
     def select(self) -> DataFrame:
-        return self._timed().selectExpr(*self.events.columns)
+        return self._timed().selectExpr("*", week_of("event_timestamp")).selectExpr(*self.events.columns)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Only the members with new events have their episodes worked out again."""
+        """Only the episodes that a member's new events can reach are worked out again, from their weeks."""
         new = remember(self.events, rows, batch)
-        history = matching(self.events.read(), new, "member_id")
-        episodes = aggregate(
-            with_episode_start(history, "member_id", "event_timestamp", self.GAP_HOURS),
-            ["member_id", "episode_start AS first_event"],
-            last_event="max(event_timestamp)",
-            event_count="count(*)",
-            claim_count="count(DISTINCT claim_id)",
-        )
-        self.table.upsert(episodes, batch)
+        spans = aggregate(new, ["member_id"], opens="min(event_timestamp)", closes="max(event_timestamp)")
+        # The extra hour covers a change of the clocks in the session's time zone.
+        gap = f"INTERVAL {self.GAP_HOURS + 1} HOURS"
+        in_reach = f"last_event >= opens - {gap} AND first_event <= closes + {gap}"
+        with staged(self.spark, self.table.read().join(spans, "member_id")) as stored:
+            reached = stored.where(in_reach).selectExpr("member_id", "first_event", "last_event")
+            redone = aggregate(spans.union(reached), ["member_id"], opens="min(opens)", closes="max(closes)")
+            weeks = f"explode(sequence({time_slot('opens', 168)}, {time_slot('closes', 168)})) AS week"
+            nearby = self.events.read().where(weeks_near(redone.selectExpr(weeks)))
+            history = lookup(nearby, redone, "member_id").where("event_timestamp BETWEEN opens AND closes")
+            episodes = aggregate(
+                with_episode_start(history, "member_id", "event_timestamp", self.GAP_HOURS),
+                ["member_id", "episode_start AS first_event"],
+                last_event="max(event_timestamp)",
+                event_count="count(*)",
+                claim_count="count(DISTINCT claim_id)",
+            )
+            untouched = stored.where(f"NOT ({in_reach})").drop("opens", "closes")
+            self.table.upsert(episodes.unionByName(untouched), batch)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.datasets import Dataset, Lakehouse, open_dataset
 from claimlake.feeds import CLAIMS_STREAM
+from claimlake.sources.landing import with_origin
 from claimlake.streaming.activity import DailyQuality, MemberSessions, ProviderVelocity
 from claimlake.streaming.claims import ProviderSummary, StalledClaims
 from claimlake.streaming.events import EventDedup, FeedMatch, FraudAlerts, LateEvents
@@ -26,7 +27,7 @@ def backtest(kind: type[Monitor], history: Dataset, runs: int = 2) -> DataFrame:
     for run in range(1, runs + 1):
         for feed in kind.FEEDS:
             arrived = history.raw(feed).where(f"{span} = {run}")
-            lake.bronze(feed).append(arrived.selectExpr("*", "landed_at AS ingested_at"))
+            lake.bronze(feed).append(with_origin(arrived))
         kind(lake, history).run()
     return kind(lake, history).result()
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,26 +13,62 @@ from claimlake.functions import MONEY_TOTAL
 from claimlake.functions.clock import hours_between
 from claimlake.operators import aggregate
 from claimlake.operators.joins import matching
-from claimlake.operators.versions import upsert_newer, winning_offers
+from claimlake.operators.versions import newer_rows
+from claimlake.sources.buckets import BucketedTable
 from claimlake.sources.scratch import staged
-from claimlake.sources.tables import AppendTable, KeyedTable, StoredTable
+from claimlake.sources.tables import AppendTable, KeyedTable
 from claimlake.streaming.runs import Monitor
 
 
 class _ClaimMonitor(Monitor):
+    """Keeps `table` in step with the current claims, through new versions and withdrawn deliveries."""
+
     @property
     def claims(self) -> KeyedTable:
         """The current version of each claim, as far as this monitor has read."""
         facts = ("provider_id", "claim_date", "amount", "status", "event_timestamp", "landed_at")
         columns = CLAIMS_STREAM.types("claim_id", *facts)
-        return KeyedTable(self.folder / "claims", columns, ["claim_id"])
+        return BucketedTable(self.folder / "claims", columns, ["claim_id"])
+
+    @property
+    def tables(self) -> list[AppendTable | KeyedTable]:
+        return [self.table, self.claims]
+
+    @abstractmethod
+    def _derive(self, claims: DataFrame) -> DataFrame:
+        """The rows of `table` for these claims."""
+
+    @abstractmethod
+    def _follow(self, winners: DataFrame, batch: int) -> None:
+        """Update `table` for new versions that are not yet among the `claims`."""
 
     def select(self) -> DataFrame:
         return self._lines()
 
-    def offers(self, lines: DataFrame) -> DataFrame:
-        """The best valid version of each claim among some lines."""
-        return CLAIMS_STREAM.winners(CLAIMS_STREAM.valid(lines), list(self.claims.columns))
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """The claims are written last, so that a retry still finds the versions to take back."""
+        feed = CLAIMS_STREAM
+        best = feed.winners(feed.valid(self.lake.standing(feed, rows)), list(self.claims.columns))
+        settle = partial(self.lake.best_of_delivery, feed)
+        with (
+            staged(self.spark, best) as offers,
+            newer_rows(self.claims, offers, feed.version, settle) as winners,
+        ):
+            self._follow(winners, batch)
+            self.claims.upsert(winners, batch)
+
+    def run(self) -> None:
+        """After a withdrawal its claims are chosen again. Every step is safe to repeat, and noted last."""
+        super().run()
+        withdrawals = self.lake.withdrawals(CLAIMS_STREAM)
+        honoured = AppendTable(self.folder / "withdrawals", withdrawals.columns)
+        version, withdrawn = withdrawals.progress().version, withdrawals.read()
+        if version > max(honoured.progress().position, 0):
+            losers = matching(self.claims.read(), withdrawn, "landed_at")
+            remaining = matching(self.lake.valid(CLAIMS_STREAM), losers, "claim_id")
+            self.claims.upsert(CLAIMS_STREAM.winners(remaining), remove=losers)
+            self.table.replace(self._derive(self.claims.read()))
+            honoured.replace(withdrawn, version)
 
 
 class ProviderSummary(_ClaimMonitor):
@@ -53,24 +92,21 @@ class ProviderSummary(_ClaimMonitor):
             f"{sign}amount AS total_amount",
         )
 
-    def _add_up(self, deltas: DataFrame, batch: int) -> None:
+    def _sums(self, parts: DataFrame) -> DataFrame:
+        sums = {name: f"sum({name})" for name in ("claim_count", "total_amount")}
+        return aggregate(parts, self.table.key, **sums)
+
+    def _derive(self, claims: DataFrame) -> DataFrame:
+        return self._sums(self._contribution(claims, "+"))
+
+    def _follow(self, winners: DataFrame, batch: int) -> None:
         """Add to the stored sums of the groups concerned, and remove those that become empty."""
-        table, sums = self.table, {name: f"sum({name})" for name in ("claim_count", "total_amount")}
-        with staged(self.spark, aggregate(deltas, table.key, **sums)) as change:
-            stored = matching(table.read(), change, *table.key)
-            totals = aggregate(stored.unionByName(change), table.key, **sums)
+        table, superseded = self.table, self.claims.read().join(winners, "claim_id", "left_semi")
+        deltas = self._contribution(winners, "+").union(self._contribution(superseded, "-"))
+        with staged(self.spark, self._sums(deltas)) as change:
+            totals = self._sums(matching(table.read(), change, *table.key).unionByName(change))
             table.upsert(totals.where("claim_count > 0"), batch, remove=change.where("claim_count < 0"))
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """The claims are written last, so that a retry still finds the versions to take back."""
-        with (
-            staged(self.spark, self.offers(rows)) as offers,
-            staged(self.spark, winning_offers(self.claims, offers, CLAIMS_STREAM.version)) as winners,
-        ):
-            superseded = matching(self.claims.read(), winners, "claim_id")
-            self._add_up(self._contribution(winners, "+").union(self._contribution(superseded, "-")), batch)
-            self.claims.upsert(winners, batch)
-
 
 class StalledClaims(_ClaimMonitor):
     """Keeps a worklist of open claims without an event in the 30 days up to the last delivery."""
@@ -80,24 +116,32 @@ class StalledClaims(_ClaimMonitor):
     OPEN_STATUSES = ("SUBMITTED", "PENDING")
 
     @property
-    def table(self) -> StoredTable:
+    def table(self) -> KeyedTable:
+        """The open claims. How long each has been idle changes with the clock, so it is not stored."""
         claim = CLAIMS_STREAM.types("claim_id", "provider_id", "status", "amount", "event_timestamp")
-        return StoredTable(self.folder / "worklist", {**claim, "idle_days": "int"})
+        return BucketedTable(self.folder / "worklist", claim, ["claim_id"])
 
     @property
     def arrivals(self) -> AppendTable:
         """The last arrival in each micro-batch. Rejected lines advance the clock too."""
         return AppendTable(self.folder / "arrivals", CLAIMS_STREAM.types("landed_at"))
 
+    @property
+    def tables(self) -> list[AppendTable | KeyedTable]:
+        return [*super().tables, self.arrivals]
+
+    def _derive(self, claims: DataFrame) -> DataFrame:
+        return claims.where(f"status IN {self.OPEN_STATUSES}")
+
+    def _follow(self, winners: DataFrame, batch: int) -> None:
+        self.table.upsert(self._derive(winners), batch, remove=winners)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.arrivals.append(rows.selectExpr("max(landed_at) AS landed_at"), batch)
-        upsert_newer(self.claims, self.offers(rows), CLAIMS_STREAM.version, batch)
+        super().apply(rows, batch)
+
+    def result(self) -> DataFrame:
         clock = self.arrivals.read().select(F.max("landed_at")).scalar()
         idle = hours_between("event_timestamp", "clock")
-        stalled = (
-            self.claims.read()
-            .where(f"status IN {self.OPEN_STATUSES}")
-            .withColumn("clock", clock)
-            .where(f"{idle} > {self.IDLE_HOURS}")
-        )
-        self.table.replace(stalled.selectExpr("*", f"floor({idle} / 24) AS idle_days"), batch)
+        stalled = self.table.read().withColumn("clock", clock).where(f"{idle} > {self.IDLE_HOURS}")
+        return stalled.selectExpr(*self.table.columns, f"int(floor({idle} / 24)) AS idle_days")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimlake.feeds import CLAIM_FEEDS, CLAIMS_BATCH, CLAIMS_STREAM, MEMBERS, PROVIDERS
 from claimlake.feeds.claims import EVENT_COLUMNS
@@ -13,7 +16,7 @@ from claimlake.operators.episodes import join_within
 from claimlake.operators.joins import lookup, matching
 from claimlake.sources.scratch import staged
 from claimlake.sources.tables import AppendTable
-from claimlake.streaming.runs import Monitor, first_sightings, remember, store
+from claimlake.streaming.runs import Monitor, first_sightings, remember, store, week_of, weeks_near
 
 
 class EventDedup(Monitor):
@@ -68,12 +71,17 @@ class LateEvents(Monitor):
     @property
     def newest(self) -> AppendTable:
         """The newest event of each claim in each delivery."""
-        return AppendTable(self.folder / "newest", CLAIMS_STREAM.types(*self.EVENT))
+        return AppendTable(self.folder / "newest", {**CLAIMS_STREAM.types(*self.EVENT), "week": "bigint"})
+
+    @property
+    def tables(self) -> list[AppendTable]:
+        return [self.table, self.newest]
 
     def select(self) -> DataFrame:
         return self._timed().selectExpr(*self.EVENT)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        """Only a newer event can make one late, so history before the batch's oldest week is not read."""
         delivery = ["claim_id", "landed_at"]
         earlier = """PARTITION BY claim_id ORDER BY landed_at
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
@@ -82,8 +90,10 @@ class LateEvents(Monitor):
             return aggregate(events, delivery, event_timestamp="max(event_timestamp)")
 
         with staged(self.spark, aggregate(rows, self.EVENT, copies="count(*)")) as events:
-            self.newest.append(newest_of(events), batch)
-            known = newest_of(matching(self.newest.read(), events, "claim_id")).selectExpr(
+            self.newest.append(newest_of(events).selectExpr("*", week_of("event_timestamp")), batch)
+            (oldest,) = events.selectExpr(week_of("min(event_timestamp)")).first()
+            recent = self.newest.read().where(F.col("week") >= oldest)
+            known = newest_of(matching(recent, events, "claim_id")).selectExpr(
                 *delivery, f"max(event_timestamp) OVER ({earlier}) AS newest_known"
             )
             late = lookup(events, known, *delivery).where("event_timestamp < newest_known")
@@ -113,7 +123,11 @@ class FeedMatch(Monitor):
     def versions(self) -> AppendTable:
         """Every version seen in either feed, with the micro-batch that brought it."""
         columns = {"feed": "string", "claim_id": "string", "sent_at": "timestamp", "amount": MONEY}
-        return AppendTable(self.folder / "versions", {**columns, "batch": "bigint"})
+        return AppendTable(self.folder / "versions", {**columns, "week": "bigint", "batch": "bigint"})
+
+    @property
+    def tables(self) -> list[AppendTable]:
+        return [self.table, self.versions]
 
     def select(self) -> DataFrame:
         return union_all(
@@ -121,7 +135,7 @@ class FeedMatch(Monitor):
                 f"'{feed.name}' AS feed", "claim_id", f"{feed.version} AS sent_at", "amount"
             )
             for feed in CLAIM_FEEDS
-        )
+        ).selectExpr("*", week_of("sent_at"))
 
     def _pairs(self, for_batch: DataFrame, for_stream: DataFrame) -> DataFrame:
         filed = for_batch.where(f"feed = '{CLAIMS_BATCH.name}'").selectExpr(
@@ -136,6 +150,7 @@ class FeedMatch(Monitor):
     def apply(self, rows: DataFrame, batch: int) -> None:
         """A pair is appended by the micro-batch that brings the later of its two sides."""
         new = remember(self.versions, rows, batch)
-        seen = matching(self.versions.read(), new, "claim_id")
+        in_reach = self.versions.read().where(weeks_near(new, math.ceil(self.HOURS / 168)))
+        seen = matching(in_reach, new, "claim_id")
         matches = self._pairs(new, seen).union(self._pairs(seen.where(f"batch < {batch}"), new))
         self.table.append(matches, batch)

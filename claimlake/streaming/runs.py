@@ -5,10 +5,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from claimlake.datasets import Dataset, Lakehouse
 from claimlake.feeds import CLAIMS_STREAM, Feed
+from claimlake.functions.clock import time_slot
 from claimlake.operators import aggregate
 from claimlake.operators.joins import lookup, matching
 from claimlake.session import STATE_SETTINGS, default_settings
@@ -59,19 +61,40 @@ def store(table: AppendTable | KeyedTable, rows: DataFrame, batch: int) -> None:
         table.append(rows, batch)
 
 
+def week_of(instant: str) -> str:
+    """The `week` column by which a monitor's history is stored and read."""
+    return f"{time_slot(instant, 168)} AS week"
+
+
+def weeks_near(rows: DataFrame, reach: int = 0) -> Column:
+    """A filter for the weeks at most `reach` from one of `rows`. The calendar bounds their number.
+
+    Parquet's statistics and dictionaries let a scan pass over all row groups without such a week.
+    """
+    weeks = [week for (week,) in rows.selectExpr("week").distinct().collect()]
+    near = {week + step for week in weeks for step in range(-reach, reach + 1)}
+    return F.expr(f"week IN ({', '.join(map(str, sorted(near)))})" if near else "false")
+
+
 def remember(table: AppendTable, rows: DataFrame, batch: int) -> DataFrame:
     """Append the rows that a table lacks, each once, and return them. A retry returns the same rows.
 
     For a monitor that needs its history as a table anyway, this saves keeping it as state as well.
-    If the table has a `batch` column, it tells which micro-batch brought each row.
+    Only the rows' own weeks are read. If the table has a `batch` column, it tells which micro-batch
+    brought each row.
     """
+    columns = rows.columns
     with staged(table.spark, rows.distinct()) as offered:
-        known = matching(table.read(), offered, *rows.columns).selectExpr(*rows.columns)
-        unseen = lookup(offered, known, *rows.columns, how="left_anti", null_safe=True)
+        known = matching(table.read().where(weeks_near(offered)), offered, *columns)
+        unseen = lookup(offered, known.selectExpr(*columns), *columns, how="left_anti", null_safe=True)
         table.append(unseen.selectExpr("*", f"{batch} AS batch"), batch)
     return table.last_appended()
 
 
+def _in_large_files(rows: DataFrame) -> DataFrame:
+    return rows.orderBy("week", F.hash(*rows.columns)) if "week" in rows.columns else rows.hint("rebalance")
+
+
 class Monitor(ABC):
     """A streaming job that follows the bronze tables of `FEEDS` and keeps `table` current.
 
@@ -90,9 +113,14 @@ class Monitor(ABC):
 
     @property
     @abstractmethod
-    def table(self) -> StoredTable:
+    def table(self) -> AppendTable | KeyedTable:
         """The table that the monitor keeps."""
 
+    @property
+    def tables(self) -> list[AppendTable | KeyedTable]:
+        """That table, and those in which the monitor keeps what it needs of the past."""
+        return [self.table]
+
     @abstractmethod
     def select(self) -> DataFrame:
         """The stream that the monitor consumes."""
@@ -110,6 +138,16 @@ class Monitor(ABC):
         with default_settings(self.spark, STATE_SETTINGS):
             drain(self.select(), self.apply, self.folder / "checkpoint", self.table)
 
+    def compact(self) -> None:
+        """Merge the files that the micro-batches have left, unless the last batch is only half written."""
+        if len({table.progress().position for table in self.tables}) > 1:
+            return
+        for table in self.tables:
+            if isinstance(table, KeyedTable):
+                table.compact()
+            elif table.has_changes():
+                table.rearrange(_in_large_files, {})
+
     def _lines(self, feed: Feed = CLAIMS_STREAM) -> DataFrame:
         return self.lake.bronze(feed).stream(self.folder / "bookmarks" / feed.name)
 

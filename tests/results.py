@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import takewhile
 
 import duckdb
 import pytest
@@ -84,3 +85,18 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was run."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+
+
+def rows_read(spark: SparkSession, job: Callable[[], None]) -> int:
+    """How many rows the stages of a job take from files."""
+    context = spark.sparkContext._jsc.sc()
+    store = context.statusStore()
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        stages = store.stageList(None, False, False, getattr(store, "stageList$default$4")(), None)
+        return (stages.apply(at) for at in range(stages.size()))
+
+    before = next(newest_first()).stageId()
+    job()
+    return sum(stage.inputRecords() for stage in takewhile(lambda s: s.stageId() > before, newest_first()))

@@ -1,7 +1,6 @@
 """Landing zone to bronze."""
 
 import os
-from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
@@ -26,7 +25,7 @@ def test_each_file_lands_once_with_its_name_and_arrival(lake):
     land(lake, CLAIMS_STREAM, "source_file=b%3A.json/part-0", "second\n", landed=2)
     ingest(lake, CLAIMS_STREAM, day(3))
     ingest(lake, CLAIMS_STREAM, day(4))
-    assert rows(lake.bronze(CLAIMS_STREAM).read()) == [
+    assert rows(lake.bronze(CLAIMS_STREAM).read().drop("source_path")) == [
         ("", "a b+100%.json", datetime(1970, 1, 2), day(1)),
         ("first", "a b+100%.json", datetime(1970, 1, 2), day(1)),
         ("second", "b:.json", day(2), day(3)),
@@ -65,6 +64,15 @@ def test_a_malformed_file_fails_alone_and_as_a_whole(lake):
     }
 
 
+def test_a_malformed_file_spares_a_like_named_one_of_its_delivery(lake):
+    sound = land(lake, CLAIMS_BATCH, "east side/claims.csv", claims_csv(batch_claim()), landed=1)
+    damaged = land(lake, CLAIMS_BATCH, "west/claims.csv", "C2,M2\n", landed=1)
+    ingest(lake, CLAIMS_BATCH, RUN_AT)
+    path = "regexp_replace(source_path, '^file:/*', '/')"
+    assert rows(lake.bronze(CLAIMS_BATCH).read(), "claim_id", path) == [("C1", str(sound))]
+    assert rows(lake.failed_loads(CLAIMS_BATCH).read(), path) == [(str(damaged),)]
+
+
 def test_a_file_split_between_tasks_loses_only_its_first_line(lake):
     claims = claims_csv(*(batch_claim(f"C{number}") for number in range(200)))
     land(lake, CLAIMS_BATCH, "joined.csv", claims * 2)
@@ -75,7 +83,7 @@ def test_a_file_split_between_tasks_loses_only_its_first_line(lake):
 
 
 def test_line_breaks_in_quotes_can_be_allowed(lake):
-    feed = replace(CLAIMS_BATCH, source=replace(CLAIMS_BATCH.source, multiline=True))
+    feed = CLAIMS_BATCH.with_multiline()
     land(lake, feed, "a.csv", claims_csv(batch_claim(notes="one\ntwo\r\nthree")))
     ingest(lake, feed, RUN_AT)
     assert rows(lake.raw(feed), "notes") == [("one\ntwo\r\nthree",)]
@@ -108,6 +116,21 @@ def test_landed_snapshots_are_taken_once_in_any_order(lake):
     assert lake.bronze(MEMBERS).progress() == written
 
 
+def test_the_files_of_one_snapshot_may_come_in_two_runs(lake):
+    for part in ("M1", "M2"):
+        write_table(Path(lake.landing(MEMBERS).path, f"{part}.parquet"), "members", [member(part)])
+        ingest(lake, MEMBERS, RUN_AT)
+    assert rows(lake.raw(MEMBERS), "member_id", "landed_at") == [("M1", day(1)), ("M2", day(1))]
+
+
+def test_a_load_that_fails_leaves_the_database_table_as_it_was(spark):
+    table = DatabaseTable(f"jdbc:derby:memory:{uuid4().hex};create=true", "numbers")
+    table.replace(spark.range(2))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.replace(spark.range(9, numPartitions=1).selectExpr("8 div (8 - id) AS id"))
+    assert rows(table.read(spark)) == [(0,), (1,)]
+
+
 def test_members_go_from_csv_through_a_database_into_bronze(lake, tmp_path):
     # The members are made up, and the database is embedded in this process.
     records = ['M1," Sample, Zoë ",1899-12-30,F,,PPO,unknown,,1,2024-01-02T03:00:00+01:00', "M2,Bo,,,,,,,yes"]

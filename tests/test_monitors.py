@@ -8,10 +8,11 @@ from claimlake.datasets import Extract, Lakehouse
 from claimlake.feeds import CLAIMS_STREAM
 from claimlake.jobs import MONITORS
 from claimlake.plans.compaction import compact_by_month
+from claimlake.plans.corrections import withdraw_delivery
 from claimlake.plans.ingest import append_deliveries
 from claimlake.streaming.activity import DailyQuality
 from tests.crashes import crashing_at
-from tests.results import DEFINITIONS, assert_matches, rows
+from tests.results import DEFINITIONS, assert_matches, rows, rows_read
 from tests.samples import batch_claim, day, event, line, member, provider, write_extract
 
 
@@ -43,6 +44,18 @@ BATCH_CLAIMS = [
     batch_claim("resent", 50, ingest_timestamp=at(12)),
     batch_claim("resent", 50, ingest_timestamp=at(12, "00:00:01")),
 ]
+# Worked out by hand, at exactly 72, 168 and 720 hours and just beyond.
+AT_THE_LIMITS = {
+    "member_sessions": ("member_id = 'M2'", "event_count", [1, 3]),
+    "feed_match": ("claim_id = 'resent'", "ingest_timestamp", [day(12)]),
+    "stalled_claims": ("true", "idle_days", [54]),
+    "late_events": ("true", "newest_known", [day(7)]),
+    "event_dedup": ("claim_id = 'resent'", "amount", [6000]),
+    "fraud_alerts": ("true", "claim_id", ["moved", "resent", "untimed"]),
+    "provider_summary": ("provider_id != 'P1'", "provider_id", ["P3"]),
+    "daily_quality": ("event_day IS NULL", "rejected_count", [1]),
+    "provider_velocity": ("true", "window_start", [day(1), day(4)]),
+}
 
 
 @pytest.fixture(scope="module")
@@ -65,12 +78,39 @@ def test_a_monitor_resumes_after_dying_halfway_through_a_batch(lake, history, na
     deliver(lake, history, monitor.FEEDS, until=20)
     with crashing_at("/monitors/", once_published=True):
         monitor.run()
+    monitor.compact()
     deliver(lake, history, monitor.FEEDS, until=60)
     monitor.run()
-    assert not monitor.result().isEmpty()
+    monitor.compact()
+    assert not any(table.has_changes() for table in monitor.tables)
+    condition, column, expected = AT_THE_LIMITS[name]
+    assert rows(monitor.result().where(condition), column) == [(value,) for value in expected]
     assert_matches(monitor.result(), DEFINITIONS.query(f"stream_{name}"), history.root.path)
 
 
+@pytest.mark.parametrize(("name", "amount"), [("provider_summary", "total_amount"), ("stalled_claims", "amount")])
+def test_a_withdrawn_delivery_leaves_the_current_state(spark, lake, extract, name, amount):
+    events = [event("C1", 10, Amount=1, Status="Pending", EventTimestamp=at(1)), line("", 90)]
+    events += [event(claim_id, 20, Amount=9000, Status="Pending") for claim_id in ("C1", "C2")]
+    monitor = MONITORS[name](lake)
+    deliver(lake, Extract(spark, extract(claims_stream=events)), monitor.FEEDS, until=90)
+    monitor.run()
+    withdraw_delivery(lake, CLAIMS_STREAM, day(20))
+    monitor.run()
+    assert rows(monitor.result(), amount) == [(1,)]
+
+
+@pytest.mark.parametrize("name", ["feed_match", "late_events", "member_sessions", "provider_velocity"])
+def test_a_small_batch_does_not_read_the_history_again(spark, lake, extract, name):
+    past = [event(f"C{n}", 30, ProviderID=f"P{n}", EventTimestamp=at(1 + n % 20)) for n in range(2000)]
+    events = Extract(spark, extract(claims_stream=[*past, event("C1", 90, EventTimestamp=at(89))]))
+    monitor = MONITORS[name](lake)
+    deliver(lake, events, monitor.FEEDS, until=30)
+    monitor.run()
+    deliver(lake, events, [CLAIMS_STREAM], until=90)
+    assert 0 < rows_read(spark, monitor.run) < len(past) / 4
+
+
 @pytest.mark.parametrize("starts_first", [True, False], ids=["from the start", "from compacted bronze"])
 def test_compaction_neither_hides_nor_repeats_lines(lake, history, starts_first):
     monitor = DailyQuality(lake)
