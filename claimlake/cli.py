@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlake.datasets import Extract, Lakehouse
 from claimlake.feeds import CLAIM_FEEDS, CLAIMS_BATCH, FEEDS
 from claimlake.functions.clock import now
+from claimlake.functions.masking import member_columns_for
 from claimlake.jobs import MONITORS, REPORTS
+from claimlake.plans.access import query_as
 from claimlake.plans.catalog import Catalog
 from claimlake.plans.compaction import compact_by_month
 from claimlake.plans.corrections import BATCH_REPAIRS, replay_quarantine, withdraw_delivery
@@ -56,12 +58,13 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Take everything new in the landing zone through to the gold views."""
+    feeds = {**_FEEDS, **{name: _FEEDS[name].with_multiline() for name in args.multiline}}
     failures = refresh_all(
         spark,
         args.root,
         args.as_of,
         args.run_at,
-        feeds=[_FEEDS[name] for name in args.feed or _FEEDS],
+        feeds=[feeds[name] for name in args.feed or _FEEDS],
         enrolment=args.enrolment,
         prefix=args.prefix,
     )
@@ -110,10 +113,13 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
                 compact_by_month(table, args.file_megabytes * 2**20)
         lake.silver(feed).compact()
     _init(spark, args)
-    for feed in FEEDS:
-        for table in (lake.bronze(feed), lake.quarantine(feed), lake.silver(feed)):
-            for path in table.superseded():
-                print(path)
+    tables = [layer(feed) for feed in FEEDS for layer in (lake.bronze, lake.quarantine, lake.silver)]
+    for monitor in (kind(lake) for kind in MONITORS.values()):
+        monitor.compact()
+        tables += monitor.tables
+    for table in tables:
+        for path in table.superseded():
+            print(path)
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
@@ -125,13 +131,15 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report on a lakehouse or an extract, without changing it."""
-    _deliver(REPORTS[args.name](spark, args.root), args)
+    report = REPORTS[args.name](spark, args.root)
+    _deliver(report.selectExpr(member_columns_for(args.role, report.columns)), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL query on the bronze, silver, gold and ops databases."""
-    Catalog(_existing(spark, args), args.prefix).create()
-    _deliver(spark.sql(args.query), args)
+    catalog = Catalog(_existing(spark, args), args.prefix)
+    catalog.create()
+    _deliver(query_as(catalog, args.query, args.role), args)
 
 
 def _load_members(spark: SparkSession, args: Namespace) -> None:
@@ -140,13 +148,14 @@ def _load_members(spark: SparkSession, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    lake, dated, some_feeds, output = (ArgumentParser(add_help=False) for _ in range(4))
+    lake, dated, some_feeds, output, caller = (ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("root", help="the folder that holds the data")
     lake.add_argument("--prefix", default="", help="goes before the catalog's database names")
     dated.add_argument("--as-of", type=date.fromisoformat, help="the date of the checks (today)")
     some_feeds.add_argument("--feed", action="append", choices=_FEEDS, help="only this feed")
     output.add_argument("--output", help="write all rows to this new Parquet folder")
     output.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    caller.add_argument("--role", help="emails and birth dates are masked unless it is admins")
     enrolment = {"type": _database, "metavar": "FILE", "help": "JSON with url, table and options"}
 
     parser = ArgumentParser(prog="claimlake")
@@ -162,6 +171,9 @@ def _parser() -> ArgumentParser:
     refresh = command(_refresh, lake, dated, some_feeds)
     refresh.add_argument("--run-at", type=datetime.fromisoformat, help="repeat it for a retry")
     refresh.add_argument("--enrolment", **enrolment)
+    refresh.add_argument(
+        "--multiline", action="append", default=[], choices=_FEEDS, help="allow line breaks in CSV quotes"
+    )
     command(_backfill, lake, dated, some_feeds).add_argument("extract")
     rebuilt = [feed.name for feed in FEEDS if feed not in CLAIM_FEEDS]
     command(_rebuild, lake, dated).add_argument("feed", choices=rebuilt)
@@ -171,8 +183,9 @@ def _parser() -> ArgumentParser:
     withdraw.add_argument("landed_at", type=datetime.fromisoformat)
     command(_compact, lake).add_argument("--file-megabytes", type=int, default=128)
     command(_monitor, lake, output).add_argument("name", choices=MONITORS)
-    command(_report, lake, output).add_argument("name", choices=REPORTS, metavar="name", help="%(choices)s")
-    command(_sql, lake, output).add_argument("query")
+    report = command(_report, lake, output, caller)
+    report.add_argument("name", choices=REPORTS, metavar="name", help="%(choices)s")
+    command(_sql, lake, output, caller).add_argument("query")
     load = command(_load_members)
     load.add_argument("files")
     load.add_argument("enrolment", **enrolment)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from claimlake.datasets import REVIEWS, Lakehouse
 from claimlake.feeds import CLAIM_FEEDS, FEEDS, MEMBERS, Feed
 from claimlake.feeds.members import SOURCE_COLUMNS
-from claimlake.functions.masking import member_columns_for
+from claimlake.functions.masking import ADMIN_ROLE, MEMBER_MASKS, member_columns_for
 from claimlake.operators import union_all
 from claimlake.plans import gold
 from claimlake.session import in_parallel
@@ -17,22 +17,21 @@ from claimlake.sources.tables import Columns, ddl
 LAYERS = ("bronze", "silver", "gold", "ops")
 
 
-def _quoted(folder: Folder) -> str:
-    escaped = folder.qualified().path.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 class Catalog:
     """The catalog entries of one lakehouse, in databases named `<prefix><layer>`.
 
     The entries hold no state of their own, so a session without a shared metastore can create them
-    at any time. Quarantine tables and the role views of members are found in `ops`.
+    at any time. Quarantine tables, the role views of members and the mask functions are in `ops`.
+
+    `silver.members` and the mask functions hide personal data from every session but one whose
+    current database is `admin_database`. That is the one piece of session state that a stored view sees.
     """
 
     def __init__(self, lake: Lakehouse, prefix: str = ""):
         self.spark = lake.spark
         self.lake = lake
         self.prefix = prefix
+        self.admin_database = f"{prefix}{ADMIN_ROLE}".lower()
 
     def name(self, layer: str, entry: str) -> str:
         """The full name of a table or view."""
@@ -49,8 +48,9 @@ class Catalog:
             folder = self.lake.root / layer
             folder.create()
             self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {_quoted(folder)}"
+                f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {folder.as_sql()}"
             )
+        self._create_masks()
         (self.lake.root / "landing" / REVIEWS).create()
         (self.lake.root / "ops" / "checkpoints").create()
         in_parallel(self.spark, self._create_tables, FEEDS)
@@ -60,7 +60,7 @@ class Catalog:
     def follow(self, feed: Feed) -> None:
         """Point the feed's tables at their current files, after a write."""
         for name, (_, folder) in self._tables(feed).items():
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder.as_sql()}")
 
     def inventory(self) -> DataFrame:
         """The tables found under the root and the views found in gold, each with its row count."""
@@ -84,13 +84,23 @@ class Catalog:
             for layer, name, kind, entry in found
         )
 
+    def _create_masks(self) -> None:
+        home = (self.lake.root / "ops" / ADMIN_ROLE).as_sql()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.admin_database} LOCATION {home}")
+        for column, mask in MEMBER_MASKS.items():
+            name, kind = self.name("ops", f"mask_{column}"), MEMBERS.columns[column]
+            self.spark.sql(
+                f"""CREATE OR REPLACE FUNCTION {name}({column} {kind}) RETURNS {kind}
+                    RETURN if(current_database() = '{self.admin_database}', {column}, {mask})"""
+            )
+
     def _table_name(self, layer: str, feed_name: str) -> str:
         if layer == "quarantine":
             return self.name("ops", f"{feed_name}_quarantine")
         return self.name(layer, feed_name)
 
     def _tables(self, feed: Feed) -> dict[str, tuple[Columns, Folder]]:
-        """Upserted silver is stored in two parts, which a view of its name puts together."""
+        """Silver claims and members are views, over two stored parts and over clear values."""
         stored = {"bronze": self.lake.bronze(feed), "quarantine": self.lake.quarantine(feed)}
         tables = {
             self._table_name(layer, feed.name): (table.columns, table.location())
@@ -99,7 +109,8 @@ class Catalog:
         silver = self.lake.silver(feed)
         location = silver.location()
         if feed.version is None:
-            return {**tables, self.name("silver", feed.name): (silver.columns, location)}
+            name = self.name("ops", f"{feed.name}_stored") if feed.masks else self.name("silver", feed.name)
+            return {**tables, name: (silver.columns, location)}
         change_columns = {**silver.columns, **silver.CHANGE_COLUMNS}
         return {
             **tables,
@@ -113,11 +124,12 @@ class Catalog:
             table.create()
         for name, (columns, folder) in self._tables(feed).items():
             if self.spark.catalog.tableExists(name):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder.as_sql()}")
             else:
+                layout = self.lake.silver(feed).layout_sql() if name.endswith("_base") else ""
                 self.spark.sql(
                     f"""CREATE TABLE {name} ({ddl(columns)}) USING parquet
-                        OPTIONS (recursiveFileLookup true) LOCATION {_quoted(folder)}"""
+                        OPTIONS (recursiveFileLookup true) {layout} LOCATION {folder.as_sql()}"""
                 )
 
     def _views(self) -> dict[str, str]:
@@ -130,6 +142,11 @@ class Catalog:
             )
             for feed in CLAIM_FEEDS
         }
+        masked = ", ".join(
+            f"{self.name('ops', f'mask_{name}')}({name}) AS {name}" if name in MEMBER_MASKS else name
+            for name in self.lake.silver(MEMBERS).columns
+        )
+        views[silver[MEMBERS.name]] = f"SELECT {masked} FROM {self.name('ops', 'members_stored')}"
         for role in gold.ROLES:
             shown = ", ".join(member_columns_for(role, SOURCE_COLUMNS))
             views[self.name("ops", f"members_{role}")] = f"SELECT {shown} FROM {silver[MEMBERS.name]}"

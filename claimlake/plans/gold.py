@@ -7,8 +7,9 @@ fills in table names instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimlake.datasets import Dataset, open_dataset
+from claimlake.datasets import Dataset, Extract, open_dataset
 from claimlake.feeds import CLAIM_FEEDS, DIAGNOSES, MEMBERS, PROVIDERS, Feed
 from claimlake.feeds.claims import CLAIM_COLUMNS
 from claimlake.feeds.members import SOURCE_COLUMNS
@@ -17,6 +18,7 @@ from claimlake.functions.masking import ADMIN_ROLE, member_columns_for
 from claimlake.functions.risk import FRAUD_FLAG, FRAUD_SCORE
 from claimlake.operators import union_all
 from claimlake.operators.joins import lookup, splittable
+from claimlake.sources.scratch import materialize
 
 ROLES = (ADMIN_ROLE, "analysts")
 
@@ -27,7 +29,7 @@ _CODE_LINES_SQL = f"""
     LEFT JOIN (SELECT {splittable("code")} AS code, description FROM {{diagnosis_ref}}) USING (code)
 """
 
-# A claim id has one code list per feed at most, which bounds what is collected here and below.
+# A claim id has one code list per feed at most, which bounds what is collected here.
 _DESCRIPTIONS_SQL = rf"""
     SELECT claim_id,
         array_join(sort_array(collect_list(struct(feed, pos, line))).line, '\n') AS icd10_code_descriptions
@@ -35,22 +37,16 @@ _DESCRIPTIONS_SQL = rf"""
     GROUP BY claim_id
 """
 
-# With a window the claims are read once and not joined back to their descriptions, and Spark drops
-# its shuffle from any query that does not ask for them.
-_ENRICHED_SQL = rf"""
-    WITH described AS (
-        SELECT *, array_join(collect_list(line) OVER (
-            PARTITION BY claim_id ORDER BY feed, pos ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
-        ), '\n') AS icd10_code_descriptions
-        FROM ({_CODE_LINES_SQL})
-    )
+# Descriptions are a narrow branch of their own. Filters therefore reach the scans of the claims, and
+# Spark drops the branch from any query that does not ask for it.
+_ENRICHED_SQL = f"""
     SELECT c.claim_id, c.claim_date, c.amount, c.status,
         m.member_id, m.name AS member_name, m.region AS member_region, m.plan_type,
-        p.provider_id, p.name AS provider_name, p.specialty, c.icd10_code_descriptions
-    FROM described c
+        p.provider_id, p.name AS provider_name, p.specialty, d.icd10_code_descriptions
+    FROM {{claims}} c
+    LEFT JOIN ({_DESCRIPTIONS_SQL}) d ON c.claim_id = d.claim_id
     LEFT JOIN {{members}} m ON c.member_id = {splittable("m.member_id")}
     LEFT JOIN {{providers}} p ON c.provider_id = {splittable("p.provider_id")}
-    WHERE c.pos = 0
 """
 
 _SCORED_SQL = f"SELECT *, {FRAUD_SCORE} AS fraud_score, {FRAUD_FLAG} AS fraud_flag FROM {{enriched}}"
@@ -136,9 +132,12 @@ def claim_code_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current claim with its member, provider and diagnoses; also published as a view."""
     data = open_dataset(spark, data_dir)
+    facts = ("claim_id", "member_id", "provider_id", "claim_date", "amount", "status", "icd10_codes")
+    claims = current_claims(data, *facts)
     enriched = spark.sql(
         _ENRICHED_SQL,
-        claims=current_claims(data),
+        # An extract has no stored silver, and would be parsed once for each branch.
+        claims=materialize(claims) if isinstance(data, Extract) else claims,
         members=data.current(MEMBERS, "member_id", "name", "region", "plan_type"),
         providers=data.current(PROVIDERS, "provider_id", "name", "specialty"),
         diagnosis_ref=data.current(DIAGNOSES, "code", "description"),
@@ -171,8 +170,10 @@ def members_role_views(
     A view is not access control: whoever can read the files can read clear values.
     """
     members = open_dataset(spark, data_dir).current(MEMBERS)
-    views = {
-        role: _publish(members.selectExpr(member_columns_for(role, SOURCE_COLUMNS)), f"members_{role}")
-        for role in roles
-    }
-    return union_all(view.selectExpr(f"'{role}' AS reader_role", "*") for role, view in views.items())
+
+    def seen_by(role: str) -> DataFrame:
+        view = f"`members_{role.replace('`', '``')}`"
+        shown = _publish(members.selectExpr(member_columns_for(role, SOURCE_COLUMNS)), view)
+        return shown.select(F.lit(role).alias("reader_role"), "*")
+
+    return union_all(map(seen_by, roles))

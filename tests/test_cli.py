@@ -20,10 +20,10 @@ def run(spark, lake, prefix):
 def test_claims_are_loaded_corrected_and_reported(spark, lake, prefix, run, extract, tmp_path, capsys):
     run("backfill", extract(claims_stream=[event("E1", Amount=1)]), "--feed", "claims_stream")
     land(lake, CLAIMS_BATCH, "a.csv", claims_csv(batch_claim("C1", amount="$20")), landed=1)
-    land(lake, CLAIMS_BATCH, "b.csv", claims_csv(batch_claim("C2", amount="300")), landed=2)
+    land(lake, CLAIMS_BATCH, "b.csv", claims_csv(batch_claim("C2", amount="300", notes="a\nb")), landed=2)
     land(lake, CLAIMS_BATCH, "headless.csv", "C3\n", landed=2)
-    assert run("refresh", "--feed", "claims_batch") == 1
-    assert "headless.csv" in capsys.readouterr().err
+    assert run("refresh", "--feed", "claims_batch", "--multiline", "claims_batch") == 1
+    assert "refused headless.csv (WRONG_HEADER);" in capsys.readouterr().err
 
     run("replay")
     run("withdraw", "claims_batch", "2024-01-02")
@@ -37,10 +37,10 @@ def test_claims_are_loaded_corrected_and_reported(spark, lake, prefix, run, extr
     assert rows(spark.read.parquet(str(tmp_path / "report")), "total_amount") == [(21,)]
 
 
-def test_members_come_from_the_database_named_in_a_file(spark, lake, run, tmp_path):
+def test_members_come_from_the_database_named_in_a_file(spark, lake, prefix, run, tmp_path, capsys):
     # The member is made up, and the database is embedded in this process.
     files, enrolment = tmp_path / "members.csv", tmp_path / "enrolment.json"
-    files.write_text(",".join(HEADER) + "\nM1,Ann Sample,1984-07-19,F,East,PPO,2024-06-01,,1,\n")
+    files.write_text(",".join(HEADER) + "\nM1,Ann Sample,1984-07-19,F,East,PPO,2024-06-01,ann@example.com,1,\n")
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
     enrolment.write_text(json.dumps({"url": url, "table": "members"}))
     assert main(["load-members", str(files), str(enrolment)], spark) == 0
@@ -49,6 +49,12 @@ def test_members_come_from_the_database_named_in_a_file(spark, lake, run, tmp_pa
     run("rebuild", "members", "--as-of", "2024-06-01")
     assert rows(lake.current(MEMBERS), "member_id") == [("M1",)]
 
+    for command in (["sql", f"SELECT email FROM {prefix}silver.members"], ["report", "members_conformed"]):
+        run(*command)
+        assert "a*****@example.com" in capsys.readouterr().out
+        run(*command, "--role", "admins")
+        assert "ann@example.com" in capsys.readouterr().out
+
 
 def test_a_mistyped_root_or_delivery_is_refused(lake, run):
     with pytest.raises(SystemExit, match="no lakehouse"):

@@ -9,6 +9,7 @@ import pytest
 from claimlake.datasets import AS_OF_SETTING, Extract, Lakehouse
 from claimlake.feeds import CLAIMS_BATCH, CLAIMS_STREAM, DIAGNOSES, FEEDS, MEMBERS, PROVIDERS
 from claimlake.jobs import REPORTS
+from claimlake.plans.access import query_as
 from claimlake.plans.catalog import Catalog
 from claimlake.plans.compaction import compact_by_month
 from claimlake.plans.corrections import BATCH_REPAIRS, replay_quarantine, withdraw_delivery
@@ -35,6 +36,33 @@ def test_a_later_delivery_wins_only_with_a_newer_version_or_over_none(lake, arri
     assert by_key(lake.current(CLAIMS_STREAM), "claim_id", "amount") == expected
 
 
+def test_a_tie_within_a_delivery_is_settled_alike_when_its_files_come_in_two_runs(lake):
+    for run, amounts in enumerate([{"C1": 9, "C2": 1, "C3": 5}, {"C1": 1, "C2": 9, "C3": 5}], 1):
+        events = (event(claim_id, Amount=amount) for claim_id, amount in amounts.items())
+        land(lake, CLAIMS_STREAM, f"{3 - run}/events.json", json_lines(*events), landed=1)
+        refresh(lake, CLAIMS_STREAM, day(run))
+    shown = ("claim_id", "amount", "ingested_at", "substring_index(source_path, '/', -2)")
+    assert rows(lake.silver(CLAIMS_STREAM).read(), *shown) == [
+        ("C1", 1, day(2), "1/events.json"),
+        ("C2", 1, day(1), "2/events.json"),
+        ("C3", 5, day(1), "2/events.json"),
+    ]
+
+
+def test_members_are_masked_for_every_caller_but_an_administrator(spark, lake, prefix, extract):
+    backfill(lake, MEMBERS, Extract(spark, extract(members=[member()])).raw(MEMBERS))
+    catalog = Catalog(lake, prefix)
+    catalog.create()
+    query = f"SELECT email, dob, {prefix}ops.mask_email('ab') FROM {prefix}silver.members"
+    masked = [("a*****@example.com", date(1984, 1, 1), "a*****")]
+    clear, *others = (query_as(catalog, query, role) for role in ("admins", None, "data-science"))
+    assert rows(clear) == [("ann@example.com", date(1984, 7, 19), "ab")]
+    assert [rows(answer) for answer in (*others, spark.sql(query))] == [masked] * 3
+    assert rows(query_as(catalog, f"{query} WHERE email LIKE 'ann%'")) == []
+    views = REPORTS["members_role_views"](spark, lake.root.path, ("data-science", "o'`dd"))
+    assert rows(views, "email") == [("a*****@example.com",)] * 2
+
+
 @pytest.mark.parametrize("layer", ["bronze", "quarantine", "silver"])
 def test_a_run_that_dies_is_completed_by_the_next(lake, layer):
     land(lake, CLAIMS_STREAM, "a.json", json_lines(event(Amount=1), event(None)), landed=1)
@@ -154,3 +182,9 @@ def test_replay_and_withdrawal_respect_each_other(spark, lake, extract):
     assert withdraw(2) == [*restored, ("only repair", "REMOVED")]
     assert amounts() == {"older repair": 1000, "newer repair": 1}
     assert lake.raw(CLAIMS_BATCH).count() == len(claims)
+
+    history = REPORTS["claims_as_of"](spark, lake.root.path, [day(8), day(9)])
+    before_replay = [(day(8), "newer repair", 1), (day(8), "older repair", 2), (day(8), "withdrawn", 3)]
+    after_replay = [(day(9), f"{which} repair", 2) for which in ("newer", "older", "only")]
+    still_standing = [(day(9), "withdrawn", 3), (day(9), "withdrawn repair", 3)]
+    assert rows(history, "as_of", "claim_id", "amount") == before_replay + after_replay + still_standing

@@ -1,8 +1,12 @@
 """The properties of the physical plans that the jobs rely on when the data is large or skewed."""
 
+import re
+
 from claimlake.datasets import Extract
 from claimlake.feeds import CLAIMS_BATCH
+from claimlake.fraud.identities import member_duplicate_pairs
 from claimlake.operators import aggregate
+from claimlake.operators.episodes import join_within
 from claimlake.operators.joins import lookup
 from claimlake.operators.ordering import top_per_group
 from claimlake.operators.similarity import overlapping_sets, within_two_edits
@@ -79,6 +83,41 @@ def test_a_small_delivery_neither_shuffles_nor_rewrites_silver(spark, lake, extr
     backfill(lake, CLAIMS_BATCH, late)
     assert rows(spark.read.parquet(f"{silver.location().path}/changes/*"), "claim_id") == [("C2",)]
 
+    with settings(spark, SPLIT_SMALL_PARTITIONS):
+        upsert = winning_offers(silver, materialize(CLAIMS_BATCH.latest(late)), CLAIMS_BATCH.version)
+        for plan in (final_plan(silver.read()), final_plan(upsert)):
+            assert "Exchange" not in plan[: plan.index("Bucketed: true")].rpartition("SortMergeJoin")[2]
+
+        enriched = claims_enriched(spark, lake.root.path)
+        assert "Generate" not in final_plan(enriched.selectExpr("sum(amount)"))
+        one_day = final_plan(enriched.where("claim_date = DATE '2024-01-05'"))
+        assert re.search(r"PushedFilters: \[[^]]*EqualTo\(claim_date", one_day)
+
+
+def assert_spread(pairs, total):
+    sizes = aggregate(pairs, ["spark_partition_id()"], size="count(*)")
+    ((found, largest),) = rows(sizes, "sum(size)", "max(size)")
+    assert found == total and largest < total / 10
+
+
+def test_the_pairs_of_thousands_of_namesakes_are_spread_over_many_tasks(spark, extract):
+    folder = extract(members=[member(f"M{number}") for number in range(3000)])
+    with settings(spark, SPLIT_SMALL_PARTITIONS):
+        assert_spread(member_duplicate_pairs(spark, folder), 4_498_500)
+
+
+def test_the_pairs_of_one_claim_s_thousands_of_versions_are_spread_over_many_tasks(spark):
+    left, right = (spark.range(3000).selectExpr("id % 1 AS key", f"timestamp_seconds(id) {at}") for at in "ab")
+    with settings(spark, SPLIT_SMALL_PARTITIONS):
+        assert_spread(join_within(left, right, "key", "a", "b", 168), 9_000_000)
+
+
+def test_the_owners_of_a_third_hub_meet_in_blocks(spark):
+    owners = spark.range(600).selectExpr("id AS owner", "explode(array(1, 2, 3)) AS item")
+    totals = overlapping_sets(owners, "owner", "item", 3).selectExpr("count(*)", "min(shared)")
+    assert re.search(r"hashpartitioning\(item#\d+, _left#\w+, _right#", final_plan(totals))
+    assert totals.collect() == [(179_700, 3)]
+
 
 def test_two_items_that_everyone_holds_do_not_pair_everyone(spark):
     """Pairing the holders of either would make five billion rows."""
