@@ -69,7 +69,7 @@ DETECTORS = (
 CERTAIN_KINDS = tuple(detector.kind for detector in DETECTORS if detector.certain)
 
 _PATTERNS = [re.compile(detector.pattern, re.ASCII) for detector in DETECTORS]
-_ANY_PART = "|".join(detector.pattern for detector in DETECTORS)
+_ANY_LEAD = "|".join(each.pattern for each in DETECTORS if each.certain or each.role == "secret")
 _SCOPE_BORDER = re.compile(r"\n[ \t\r]*(?=\n|\[[^\[\]\n]+\][ \t\r]*\n)")
 _CANDIDATES = "parts array<struct<start int, rank int, end int, scope int, kind string, role string, certain boolean>>"
 
@@ -84,9 +84,13 @@ def _parts(text: str) -> Iterator[tuple]:
                 yield start, rank, end, scope, detector.kind, detector.role, detector.certain
 
 
+def _screen(texts: pa.Array) -> list[pa.Array]:
+    """In one fast pass, whether each text may have a finding. All others lack a secret or certain part."""
+    return [pc.match_substring_regex(texts, _ANY_LEAD)]
+
+
 def _scan(texts: pa.Array) -> list[list]:
-    """All candidates of each text. One fast pass first sets aside the texts that have none."""
-    suspects = pc.match_substring_regex(texts, _ANY_PART).to_pylist()
+    suspects = _screen(texts)[0].to_pylist()
     return [[list(_parts(texts[row].as_py())) if suspect else [] for row, suspect in enumerate(suspects)]]
 
 
@@ -146,11 +150,12 @@ def find_secrets(docs: DataFrame, text: str = "text", reach: int = 256) -> DataF
 def redact_secrets(
     docs: DataFrame, text: str = "text", reach: int = 256, mask: str = "[REDACTED]"
 ) -> DataFrame:
-    """All rows, with one `mask` for each run of overlapping findings. Other texts, null too, stay."""
+    """All rows, with one `mask` for each run of overlapping findings. Other texts, null too, stay.
+
+    Only the few texts that may have a finding are shuffled.
+    """
 
-    def redact(content: str | None, secrets: list[dict] | None) -> tuple[str | None]:
-        if not secrets:
-            return (None,)
+    def redact(content: str, secrets: list[dict]) -> tuple[str]:
         kept, done = [], 0
         for secret in secrets:
             if secret["start"] >= done:
@@ -158,11 +163,10 @@ def redact_secrets(
             done = max(done, secret["end"])
         return (mask.join([*kept, content[done:]]),)
 
-    packed = docs.select(F.struct("*").alias("row"))
     field = f"row.`{text}`"
-    affected = F.when(F.size("secrets") > 0, whole_text(field))
-    rows = with_computed(
-        find_secrets(packed, field, reach), row_by_row(redact), "redacted string", affected, F.col("secrets")
-    )
-    changed = F.col("row").withField(f"`{text}`", F.coalesce("redacted", field))
-    return rows.select(changed.alias("row")).select("row.*")
+    packed = docs.select(F.struct("*").alias("row"))
+    screened = with_computed(packed, _screen, "suspect boolean", whole_text(field))
+    found = find_secrets(materialize(screened.where("suspect")), field, reach)
+    masked = with_computed(found, row_by_row(redact), "masked string", whole_text(field), F.col("secrets"))
+    changed = masked.select(F.col("row").withField(f"`{text}`", F.col("masked")).alias("row"))
+    return screened.where("NOT suspect").select("row.*").union(changed.select("row.*"))
