@@ -35,7 +35,7 @@ from claimlake.operators.versions import latest_per_key
 from claimlake.session import default_settings
 from claimlake.sources.scratch import materialize, staged
 
-_LOCATOR = "struct(doc_id, xxhash64(text) AS content) AS locator"
+_LOCATOR = "concat_ws(':', doc_id, xxhash64(text)) AS locator"
 _HEAD_MARGIN = Fraction(1, 10)
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -94,7 +94,7 @@ class JaccardJoin:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("the width is at least 1, and the threshold above 0 and at most 1")
         self._spark = docs.sparkSession
-        self._texts = docs.selectExpr(_LOCATOR, "text")
+        self._texts = docs.selectExpr("doc_id", _LOCATOR, "text")
         self._width = width
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         self._least_overlap = _at_least(self._threshold, "n_shingles")
@@ -104,8 +104,8 @@ class JaccardJoin:
                 self._sets = materialize(self._different_sets())
                 candidates = materialize(self._candidates(heads))
             ordered = self._in_global_order(candidates)
-            contents = ordered.join(self._sets.select("set_id", "copies"), "set_id")
-            self._tiles = lookup(self._placements(ordered), contents, "set_id", how="inner")
+            placed = self._placements(ordered).join(self._sets.select("set_id", "copies"), "set_id")
+            self._tiles = placed.join(ordered, "set_id")
 
     def _heads(self) -> DataFrame:
         threshold = self._threshold
@@ -118,7 +118,7 @@ class JaccardJoin:
 
     def _different_sets(self) -> DataFrame:
         filled = self._documents.where("n_shingles > 0")
-        return aggregate(filled, ["digest"], set_id="min(row)", copies="count(*)", first_id="min(locator.doc_id)")
+        return aggregate(filled, ["digest"], set_id="min(row)", copies="count(*)", first_id="min(doc_id)")
 
     def _candidates(self, heads: DataFrame) -> DataFrame:
         """The sets that may have a partner, each with one of its documents.
@@ -126,7 +126,7 @@ class JaccardJoin:
         A head holds as many of a set's lowest hashes as a partner may lack, and a margin. Two linked
         sets therefore have at least the smaller margin in both their heads.
         """
-        chosen = heads.join(self._sets.selectExpr("set_id AS row"), "row", "semi")
+        chosen = latest_per_key(heads, ["digest"], ["row"])
         postings = chosen.selectExpr("row", "explode(shingles) AS shingle")
         owners = aggregate(postings, ["shingle"], row="min(row)", last="max(row)")
         private = aggregate(owners.where("row = last"), ["row"], own="count(*)")
@@ -216,11 +216,11 @@ class JaccardJoin:
         named = lookup(joined, aggregate(joined, ["component"], least_id="min(first_id)"), "component")
         sets = self._sets.join(named.select("digest", "component", "partners", "least_id"), "digest", "left")
         return lookup(self._documents, sets, "digest").selectExpr(
-            "locator.doc_id",
+            "doc_id",
             "n_shingles",
-            "coalesce(least_id, first_id, locator.doc_id) AS component_id",
+            "coalesce(least_id, first_id, doc_id) AS component_id",
             "coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links",
-            "coalesce(first_id, locator.doc_id) AS set_first_id",
+            "coalesce(first_id, doc_id) AS set_first_id",
             "coalesce(component, set_id, row) AS component",
             "locator",
         )
