@@ -59,7 +59,7 @@ def uniform(*seeds: Column) -> Column:
 
 
 def bounded_sample(rows: DataFrame, stratum: Column, seeds: Sequence[str], limit: int) -> DataFrame:
-    """A repeatable sample of at most `limit` rows of each stratum, drawn by a hash of `seeds`.
+    """A repeatable sample of at most `limit` different rows of each stratum, drawn by a hash of `seeds`.
 
     Strata are counted first, so only about twice the sample is shuffled.
     """
@@ -68,5 +68,5 @@ def bounded_sample(rows: DataFrame, stratum: Column, seeds: Sequence[str], limit
     )
     sizes = materialize(aggregate(drawn, ["stratum"], size="count(*)", lowest="min(draw)"))
     sized = lookup(drawn, sizes, "stratum", null_safe=True)
-    likely = sized.where(f"(draw - lowest) * size < {2 * limit}")
+    likely = sized.where(f"(draw - lowest) * size < {2 * limit}").distinct()
     return top_per_group(likely, ["stratum"], ["draw", "row"], limit, "rank").select("row.*")
