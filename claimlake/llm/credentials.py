@@ -71,7 +71,7 @@ CERTAIN_KINDS = tuple(detector.kind for detector in DETECTORS if detector.certai
 _PATTERNS = [re.compile(detector.pattern, re.ASCII) for detector in DETECTORS]
 _ANY_LEAD = "|".join(each.pattern for each in DETECTORS if each.certain or each.role == "secret")
 _SCOPE_BORDER = re.compile(r"\n[ \t\r]*(?=\n|\[[^\[\]\n]+\][ \t\r]*\n)")
-_CANDIDATES = "parts array<struct<start int, rank int, end int, scope int, kind string, role string, certain boolean>>"
+_PARTS = "array<struct<start int, rank int, end int, scope int, kind string, role string, certain boolean>>"
 
 
 def _parts(text: str) -> Iterator[tuple]:
@@ -119,13 +119,15 @@ def _findings(docs: DataFrame, text: str, reach: int) -> DataFrame:
     """The `secrets` of each different text that has any, by the text's `digest`."""
     if reach < 1:
         raise ValueError("the reach is at least one code point")
-    scanned = with_computed(docs.select(F.col(text).alias("text")), _scan, _CANDIDATES, whole_text("text"))
+    texts = docs.select(F.col(text).alias("text"))
+    scanned = with_computed(texts, _scan, f"parts {_PARTS}", whole_text("text"))
     suspects = scanned.where("size(parts) > 0").select(_digest("text").alias("digest"), "parts")
     parts = materialize(suspects.selectExpr("digest", "inline(parts)").distinct())
     reported = parts.where("certain").unionByName(_corroborated(parts, reach))
     ordered = aggregate(
         reported, ["digest"], found="array_sort(collect_set(struct(start, rank, end, kind, role, certain)))"
     )
+    # A weak finding on the very span of the one before it adds nothing.
     is_news = "(x, i) -> x.certain OR NOT (x.start, x.end) <=> (get(found, i - 1).start, get(found, i - 1).end)"
     described = "x -> struct(x.kind, x.role, x.start, x.end, x.certain)"
     secrets = f"transform(filter(found, {is_news}), {described}) AS secrets"

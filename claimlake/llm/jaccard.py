@@ -35,8 +35,10 @@ from claimlake.operators.versions import latest_per_key
 from claimlake.session import default_settings
 from claimlake.sources.scratch import materialize, staged
 
+# Finds a document again without trusting its id to be there or to be unique.
 _LOCATOR = "concat_ws(':', doc_id, xxhash64(text)) AS locator"
 _HEAD_MARGIN = Fraction(1, 10)
+# Every step stores its result, so its shuffle files can go as soon as it ends.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # A family of sets is cut into up to 16 cells to spread its work, and into more only to bound memory.
@@ -238,7 +240,8 @@ class JaccardJoin:
         """Of the joined `docs`, the row with the least id in each component. A repeated row stays once."""
         firsts = latest_per_key(self._grouped(), ["component"], ["doc_id NULLS LAST", "locator"])
         others = F.to_json(F.struct("*").dropFields("text")).alias("others")
-        rows = latest_per_key(docs.select(F.expr(_LOCATOR), others, F.struct("*").alias("row")), ["locator"], ["others"])
+        packed = docs.select(F.expr(_LOCATOR), others, F.struct("*").alias("row"))
+        rows = latest_per_key(packed, ["locator"], ["others"])
         return rows.join(firsts, "locator", "semi").select("row.*")
 
 

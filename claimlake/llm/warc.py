@@ -111,7 +111,8 @@ def write_archives(
 
     payloads = pages.selectExpr("page_id", "binary(url) AS url", "binary(coalesce(html, '')) AS payload")
     digested = payloads.selectExpr("*", "sha2(payload, 256) AS digest", "length(payload) AS size")
-    firsts = aggregate(digested.where(f"size >= {min_revisit_bytes}"), ["digest"], first_id="min(page_id)", n="count(*)")
+    large = digested.where(f"size >= {min_revisit_bytes}")
+    firsts = aggregate(large, ["digest"], first_id="min(page_id)", n="count(*)")
     planned = lookup(digested, materialize(firsts.where("n > 1").drop("n")), "digest").selectExpr(
         "string(page_id) AS page_id",
         "string(first_id) AS first_id",
@@ -206,7 +207,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 4 << 20)
     tasks = max(spark.sparkContext.defaultParallelism, total // _TASK_BYTES)
     range_end = f"least(size, (start DIV {range_bytes} + 1) * {range_bytes}) AS end"
 
-    ranges = files.selectExpr("*", f"explode(sequence(0, size - 1, {range_bytes})) AS start").selectExpr("*", range_end)
+    starts = files.selectExpr("*", f"explode(sequence(0, size - 1, {range_bytes})) AS start")
+    ranges = starts.selectExpr("*", range_end)
     candidates = _for_each_range(ranges, _candidates, "path string, offset long, successor long, exit long", tasks)
     entries = _verified_entries(files, materialize(candidates), -(-largest // range_bytes))
     verified = entries.withColumnRenamed("offset", "start").join(files, "path").where("start < size")
@@ -233,10 +235,9 @@ def index_captures(records: DataFrame) -> DataFrame:
     revisits = captures.where("record_type = 'revisit'").select("page_id", "url", "record_type", "holder")
     revisited = responses.join(revisits.select("holder").distinct(), "holder", "semi")
     originals = aggregate(revisited, ["holder"], first="min(struct(page_id, size, digest))")
-    return responses.selectExpr(
-        "page_id", "size AS payload_bytes", "digest AS payload_digest", "record_type", "string(NULL) AS refers_to", "url"
-    ).union(
-        lookup(revisits, originals, "holder").select(
-            "page_id", "first.size", "first.digest", "record_type", "first.page_id", "url"
-        )
+    stored = responses.selectExpr("page_id", "size", "digest", "record_type", "string(NULL)", "url")
+    resolved = lookup(revisits, originals, "holder").select(
+        "page_id", "first.size", "first.digest", "record_type", "first.page_id", "url"
     )
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return stored.union(resolved).toDF(*columns)

@@ -25,7 +25,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         {"type": "image", "uri": "a.png", "width": 900, "height": 448},
         {"type": "AUDIO", "uri": "b.wav", "seconds": 1.2},
     ]
-    answer = [{"text": "1 < 2"}, {"type": "document", "uri": "c.pdf", "pages": 3}, None, {"type": "video"}, {"text": "é"}]
+    answer = [{"text": "1 < 2"}, {"type": "document", "uri": "c.pdf", "pages": 3}]
+    answer += [None, {"type": "video"}, {"text": "é"}]
     messages = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None), (1, 3, "user", [])]
     result = format_conversations(frame(spark, messages, f"conv_id long, turn int, role string, parts array<{PART}>"))
     (row,) = result.collect()
