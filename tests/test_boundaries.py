@@ -7,7 +7,7 @@ import pytest
 
 from claimlake.jobs import REPORTS
 from tests.results import rows
-from tests.samples import batch_claim, event, member, provider
+from tests.samples import batch_claim, day, diagnosis, event, member, provider
 
 
 @pytest.fixture
@@ -104,3 +104,64 @@ def test_a_string_that_holds_json_is_no_location(report):
     entry = provider(Locations=[quoted, {"Address": 'The "Annex"', "City": "A", "State": "B"}])
     found = report("providers_flattened", "location_pos", "address", providers=[entry])
     assert found == [(0, None), (1, 'The "Annex"')]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("fraud_by_plan", [("PPO", "NORMAL", 2, 5100), (None, "HIGH_RISK", 1, Decimal("5000.01"))]),
+        ("claims_by_provider", [("P1", 2), (None, 1)]),
+        ("amount_by_month", [(date(2024, 1, 1), 2, 5100), (None, 1, Decimal("5000.01"))]),
+        (
+            "orphan_references",
+            [
+                ("claims_batch", "C2", "diagnosis", "Z99"),
+                ("claims_batch", "C2", "member", "m1"),
+                ("claims_batch", "C2", "provider", "P1 "),
+            ],
+        ),
+    ],
+)
+def test_an_id_in_both_feeds_counts_twice_and_unknown_parties_pool(report, name, expected):
+    stray = filed("C2", None, "5000.01", member_id="m1", provider_id="P1 ", icd10_codes="Z99;A10.1;Z99")
+    claims = [filed("C1", "2024-01-31", 5000), stray]
+    assert report(name, claims_batch=claims, claims_stream=[event()], diagnosis_ref=[diagnosis()]) == expected
+
+
+def version(number, landed, amount, status="Paid", claim_id="C1"):
+    return batch_claim(claim_id, landed, amount=str(amount), status=status, ingest_timestamp=str(day(number)))
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        (
+            "claim_version_history",
+            [("C1", day(1), day(3), 1, "P1", 10, "PENDING"), ("C1", day(3), None, 2, "P1", 30, "PAID")],
+        ),
+        ("claim_status_transitions", [("PENDING", "PAID", 1, 48, 48, 20)]),
+        (
+            "quarantine_backlog",
+            [("C1", "STALE", 1, day(20), ["INVALID_AMOUNT"]), ("C2", "NEVER_LOADED", 1, day(20), ["INVALID_STATUS"])],
+        ),
+        (
+            "file_lineage_audit",
+            [("claims_10.csv", day(10), 2, 0, 1, 1, 30), ("claims_20.csv", day(20), 5, 3, 2, 0, 0)],
+        ),
+        ("duplicate_key_profile", [(7, 1, 2, 1, 4, 5)]),
+    ],
+)
+def test_a_claim_with_repeated_late_tied_and_rejected_versions(report, name, expected):
+    claims = [version(3, 10, 30)] * 2 + [version(3, 20, 1), version(1, 20, 10, "Pending"), version(4, 20, -1)]
+    claims += [version(1, 20, 5, "Lost", "C2"), version(1, 20, 5, claim_id=None)]
+    assert [row[1:] for row in report(name, claims_batch=claims) if row[0] == "claims_batch"] == expected
+
+
+def test_a_plan_that_returns_starts_a_new_period(report):
+    plans = {1: "PPO", 2: "PPO", 3: "HMO", 4: "PPO"}
+    members = [member(landed=on, last_updated=day(on), plan_type=plan) for on, plan in plans.items()]
+    assert report("member_plan_history", "valid_from", "valid_to", "plan_type", members=members) == [
+        (day(1), day(3), "PPO"),
+        (day(3), day(4), "HMO"),
+        (day(4), None, "PPO"),
+    ]

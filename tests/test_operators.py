@@ -19,7 +19,7 @@ from claimlake.operators.graphs import (
     propagate_labels,
 )
 from claimlake.operators.joins import as_of_day
-from claimlake.operators.ordering import rank_all, with_neighbours
+from claimlake.operators.ordering import rank_all, with_neighbours, with_total_before
 from claimlake.operators.quantiles import exact_quantiles
 from claimlake.operators.sampling import sample_strata
 from claimlake.operators.similarity import overlapping_sets, within_two_edits
@@ -193,3 +193,10 @@ def test_labels_settle_so_that_no_node_would_move(spark):
     for node, label in labels.items():
         votes = [label, *(labels[one + other - node] for one, other, _ in halves + band if node in (one, other))]
         assert label == max(sorted(votes), key=votes.count)
+
+
+def test_running_totals_carry_on_across_slices_also_for_a_null_key(spark):
+    numbers = spark.range(300).selectExpr("nullif(id % 3 div 2, 0) AS key", "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = by_key(with_total_before(numbers, ["key"], ["id"], "id", "total"), "id", "total")
+    assert found == {n: sum(m for m in range(n) if m % 3 // 2 == n % 3 // 2) for n in range(300)}
