@@ -21,6 +21,8 @@ from claimlake.plans.catalog import Catalog
 from claimlake.plans.compaction import compact_by_month
 from claimlake.plans.corrections import BATCH_REPAIRS, replay_quarantine, withdraw_delivery
 from claimlake.plans.enrolment import load_members
+from claimlake.plans.erasure import erase_members, superseded_member_folders
+from claimlake.plans.layout import DEFAULT_KEYS, DEFAULT_MAX_FILES, cluster_claims
 from claimlake.plans.refresh import backfill, rebuild, refresh_all
 from claimlake.session import build_session
 from claimlake.sources.database import DatabaseTable
@@ -104,6 +106,22 @@ def _withdraw(spark: SparkSession, args: Namespace) -> None:
     _deliver(changes, args)
 
 
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase members, and print the folders that hold them until they are expired."""
+    lake = _existing(spark, args)
+    erase_members(lake, spark.read.text(args.ids).toDF("member_id").where("trim(member_id) != ''"), now())
+    _init(spark, args)
+    for path in superseded_member_folders(lake):
+        print(path)
+
+
+def _cluster(spark: SparkSession, args: Namespace) -> None:
+    """Store a copy of the current claims that is laid out for lookups, and print its folder."""
+    lake = _existing(spark, args)
+    folder = lake.root / "gold" / "claims_clustered"
+    print((cluster_claims(lake, folder, args.key or DEFAULT_KEYS, args.max_files).location() / "base").path)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite small files into large ones, and print the folders that are no longer needed."""
     lake = _existing(spark, args)
@@ -181,6 +199,10 @@ def _parser() -> ArgumentParser:
     withdraw = command(_withdraw, lake, output)
     withdraw.add_argument("feed", choices=[feed.name for feed in CLAIM_FEEDS])
     withdraw.add_argument("landed_at", type=datetime.fromisoformat)
+    command(_erase, lake).add_argument("ids", help="text file with one member id per line")
+    cluster = command(_cluster, lake)
+    cluster.add_argument("--key", action="append", help=f"a column that lookups use ({', '.join(DEFAULT_KEYS)})")
+    cluster.add_argument("--max-files", type=int, default=DEFAULT_MAX_FILES)
     command(_compact, lake).add_argument("--file-megabytes", type=int, default=128)
     command(_monitor, lake, output).add_argument("name", choices=MONITORS)
     report = command(_report, lake, output, caller)

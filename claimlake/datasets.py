@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimlake.feeds import Feed
+from claimlake.feeds import MEMBERS, Feed
 from claimlake.functions.clock import now, timestamp_literal
 from claimlake.operators import union_all
 from claimlake.operators.joins import lookup, matching
@@ -25,6 +26,7 @@ DEFAULT_EXTRACT_DATE = date(2025, 1, 1)
 
 REVIEWS = "fraud_reviews"
 REVIEW_COLUMNS = {"claim_id": "string", "reviewed_at": "timestamp", "is_fraud": "boolean"}
+ERASURE_COUNTS = ("bronze_rows", "quarantined_rows", "silver_rows", "unlinked_claims")
 
 
 class Dataset(ABC):
@@ -144,6 +146,18 @@ class Lakehouse(Dataset):
         columns = {"landed_at": "timestamp", "corrected_at": "timestamp"}
         return AppendTable(self.root / "ops" / "withdrawals" / feed.name, columns)
 
+    def erasures(self) -> AppendTable:
+        """The ids of erased members and what each run found of them. It holds no other personal data."""
+        columns = {"member_id": "string", **dict.fromkeys(ERASURE_COUNTS, "bigint"), "erased_at": "timestamp"}
+        return AppendTable(self.root / "ops" / "erasures", columns)
+
+    def unerased(self, feed: Feed, raw: DataFrame) -> DataFrame:
+        """Raw rows, less those of members who were erased after the row's snapshot was taken."""
+        if feed.name != MEMBERS.name or not self.erasures().folder.exists():
+            return raw
+        erased = self.erasures().read().selectExpr("member_id AS erased_id", "erased_at")
+        return raw.join(erased, F.expr("trim(member_id) = erased_id AND landed_at <= erased_at"), "left_anti")
+
     def has_delivery(self, feed: Feed, landed_at: datetime) -> bool:
         """Whether bronze holds any row that landed at that moment."""
         return not self.raw(feed).where(f"landed_at = {timestamp_literal(landed_at)}").isEmpty()

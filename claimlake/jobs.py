@@ -4,7 +4,7 @@ from claimlake.fraud import billing, coding, identities, networks, rings, verdic
 from claimlake.history import claims as claim_history
 from claimlake.history import members as member_history
 from claimlake.models import forecast, predictions, unsupervised
-from claimlake.plans import access, corrections, gold, stages
+from claimlake.plans import access, corrections, erasure, gold, layout, stages
 from claimlake.quality import arrivals, keys, profiles, rejections
 from claimlake.reports import compliance, costs, dashboards
 from claimlake.streaming import backtests
@@ -36,6 +36,8 @@ _REPORTS = (
     stages.diagnosis_distinct_codes,
     corrections.quarantine_replay,
     corrections.claims_rollback,
+    erasure.members_erasure,
+    layout.claims_clustered_layout,
     keys.orphan_references,
     keys.duplicate_key_profile,
     keys.cross_feed_reconciliation,

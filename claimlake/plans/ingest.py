@@ -29,9 +29,12 @@ def ingest(lake: Lakehouse, feed: Feed, run_at: datetime) -> None:
     checkpoint = lake.checkpoint(feed)
     landing.create()
     bronze.create()
+
+    def append_members(rows: DataFrame, batch: int) -> None:
+        bronze.append(_stamped(lake.unerased(feed, rows), run_at), batch)
+
     if isinstance(source, Snapshots):
-        rows = source.stream(lake.spark, landing.path, ddl(feed.raw_columns))
-        drain(rows, lambda new, batch: bronze.append(_stamped(new, run_at), batch), checkpoint, bronze)
+        drain(source.stream(lake.spark, landing.path, ddl(feed.raw_columns)), append_members, checkpoint, bronze)
         return
 
     def append_all(lines: DataFrame, batch: int) -> None:
@@ -53,7 +56,7 @@ def append_deliveries(lake: Lakehouse, feed: Feed, raw: DataFrame, run_at: datet
 
     This backfills a feed from stored rows, which must hold each delivery whole.
     """
-    bronze = lake.bronze(feed)
+    bronze, raw = lake.bronze(feed), lake.unerased(feed, raw)
     if bronze.progress().version == 0:
         bronze.append(_stamped(raw, run_at))
         return

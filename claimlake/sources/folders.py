@@ -78,6 +78,13 @@ class OwnFolder(Folder):
     def __exit__(self, *_) -> None:
         self._file_system.delete(self._handle, True)
 
+    def remove_part(self, path: str) -> None:
+        """Remove a folder that this process has written below this one. Any other path is refused."""
+        part = Folder(self.spark, path).qualified()
+        if not part.path.startswith(f"{self.qualified().path}/"):
+            raise ValueError(f"{path} does not lie in {self.path}")
+        self._file_system.delete(part._handle, True)
+
     def keep_until_exit(self) -> OwnFolder:
         """Make the folder now and remove it when the application ends."""
         self.create()

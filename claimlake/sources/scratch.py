@@ -27,9 +27,14 @@ def _shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+def own_scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new shared folder that lasts as long as the application."""
+    return OwnFolder(_shared_folder(spark), label).keep_until_exit()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new shared folder that lasts as long as the application."""
-    return OwnFolder(_shared_folder(spark), label).keep_until_exit().path
+    """The path of such a folder."""
+    return own_scratch_folder(spark, label).path
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:

@@ -197,7 +197,7 @@ class AppendTable(StoredTable):
         return rows.where(wanted).drop("_version")
 
     def rearrange(self, layout: Callable[[DataFrame], DataFrame], folder_by: Columns) -> None:
-        """Rewrite the same rows into the files that `layout` partitions them into."""
+        """Rewrite the rows that `layout` keeps into the files that it partitions them into."""
         rows = self._scan([self.location()], _version="bigint")
         self._publish_base(layout(rows), self._next_write(None), folder_by)
 

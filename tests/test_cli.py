@@ -35,6 +35,8 @@ def test_claims_are_loaded_corrected_and_reported(spark, lake, prefix, run, extr
     assert "|E1" in capsys.readouterr().out
     run("report", "amount_by_month", "--output", tmp_path / "report")
     assert rows(spark.read.parquet(str(tmp_path / "report")), "total_amount") == [(21,)]
+    run("cluster", "--key", "member_id", "--max-files", 1)
+    assert rows(spark.read.parquet(capsys.readouterr().out.strip()), "claim_id") == [("C1",), ("E1",)]
 
 
 def test_members_come_from_the_database_named_in_a_file(spark, lake, prefix, run, tmp_path, capsys):
@@ -55,6 +57,11 @@ def test_members_come_from_the_database_named_in_a_file(spark, lake, prefix, run
         run(*command, "--role", "admins")
         assert "ann@example.com" in capsys.readouterr().out
 
+    (tmp_path / "ids.txt").write_text("M1\n\n")
+    run("erase", tmp_path / "ids.txt")
+    assert f"{lake.root.path}/bronze/members/v" in capsys.readouterr().out
+    assert spark.table(f"{prefix}bronze.members").isEmpty() and spark.table(f"{prefix}silver.members").isEmpty()
+
 
 def test_a_mistyped_root_or_delivery_is_refused(lake, run):
     with pytest.raises(SystemExit, match="no lakehouse"):
