@@ -7,7 +7,7 @@ import pytest
 
 from claimlake.jobs import REPORTS
 from tests.results import rows
-from tests.samples import batch_claim, day, diagnosis, event, member, provider
+from tests.samples import batch_claim, day, diagnosis, event, member, provider, review
 
 
 @pytest.fixture
@@ -165,3 +165,98 @@ def test_a_plan_that_returns_starts_a_new_period(report):
         (day(3), day(4), "HMO"),
         (day(4), None, "PPO"),
     ]
+
+
+def test_a_row_is_overdue_only_after_a_full_day(report):
+    versions = ["2024-01-09 00:00:00", "2024-01-08 23:30:00", "2024-01-10 00:30:00", "soon"]
+    claims = [batch_claim(landed=10, ingest_timestamp=version) for version in versions]
+    assert report("feed_freshness", claims_batch=claims) == [("claims_batch", date(2024, 1, 1), 4, 1, 1, 16.0, 24.5)]
+
+
+def test_a_row_with_two_faults_has_no_sole_cause(report):
+    claims = [batch_claim(), batch_claim(), batch_claim(amount="-1"), batch_claim(amount="-1", status="Lost")]
+    assert [row for row in report("quality_scorecard", claims_batch=claims) if row[3]] == [
+        ("claims_batch", "INVALID_AMOUNT", 4, 2, 1, 0.5),
+        ("claims_batch", "INVALID_STATUS", 4, 1, 0, 0.25),
+    ]
+
+
+def test_a_group_of_five_hides_its_members_and_one_of_four_does_not(report):
+    years = [1980] * 5 + [1981] * 4 + [1982]
+    members = [member(f"M{n}", dob=datetime(year, n + 1, 1)) for n, year in enumerate(years)]
+    members.append(member("M10", dob=datetime(1980, 1, 1), region=None))
+    assert report("masked_member_exposure", members=members) == [("East", 10, 3, 1, 1, 5), (None, 1, 1, 1, 1, 1)]
+
+
+def test_the_lesser_id_wins_a_tie_for_the_tenth_riskiest_provider(report):
+    amounts = [*range(6009, 6000, -1), 6000, 6000, 5000]
+    ids = [f"P{n:02}" for n in range(len(amounts))]
+    claims = [filed(each, "2024-01-05", amount, provider_id=each) for each, amount in zip(ids, amounts)]
+    tables = {"claims_batch": claims, "providers": list(map(provider, ids))}
+    assert report("provider_risk_ranking", "risk_rank", "provider_id", "specialty_share", **tables) == [
+        (rank, each, 11 / 12) for rank, each in enumerate(ids[:10], 1)
+    ]
+
+
+def test_an_outlier_lies_beyond_the_fence_and_has_twenty_peers(report):
+    amounts = {"20": [*range(1, 19), 45, "45.01"], "19": [*range(1, 19), 9000]}
+    claims = [
+        filed(f"C{code}-{amount}", "2024-01-05", amount, cpt_codes=code) for code in amounts for amount in amounts[code]
+    ]
+    assert report("claim_amount_outliers", claims_batch=claims) == [
+        ("claims_batch", "C20-45.01", "P1", "20", Decimal("45.01"), 20, 5, 15)
+    ]
+
+
+def test_lift_counts_a_repeated_code_once(report):
+    codes = [("A; a ;", "1;1"), ("A", "1;2"), ("B", "2"), ("B", "2")]
+    claims = [batch_claim(f"C{n}", icd10_codes=icd10, cpt_codes=cpt) for n, (icd10, cpt) in enumerate(codes)]
+    assert report("diagnosis_procedure_pairs", claims_batch=claims) == [
+        ("A", "1", 2, 2, 2, 2.0),
+        ("A", "2", 1, 2, 3, 2 / 3),
+        ("B", "2", 2, 2, 3, 4 / 3),
+    ]
+
+
+def test_a_bundle_needs_three_claims_in_any_order_of_codes(report):
+    lists = ["1;2;3", "3;2;1", "2; 1 ;3;3", "1;2", "4;5", "5;4", "4", "5"]
+    claims = [batch_claim(f"C{n}", cpt_codes=codes) for n, codes in enumerate(lists)]
+    assert report("procedure_bundles", claims_batch=claims) == [
+        ("1;2", 2, 4, 0.5),
+        ("1;2;3", 3, 3, 0.375),
+        ("1;3", 2, 3, 0.375),
+        ("2;3", 2, 3, 0.375),
+    ]
+
+
+def test_an_event_supplies_a_consolidated_claim_only_if_it_is_later(report):
+    events = [event("C1"), event("C2", EventTimestamp="2024-01-05T08:00:01"), event("C3", EventTimestamp=None)]
+    tables = {"claims_batch": [batch_claim(f"C{n}") for n in (1, 2, 3)], "claims_stream": events}
+    assert report("claims_consolidated", "claim_id", "feed", **tables) == [
+        ("C1", "claims_batch"),
+        ("C2", "claims_stream"),
+        ("C3", "claims_batch"),
+    ]
+
+
+def test_twice_or_half_the_usual_delivery_is_still_no_finding(report):
+    sizes = {1: 4, 2: 4, 3: 4, 4: 4, 8: 8, 9: 9, 10: 2, 11: 1}
+    claims = [batch_claim(landed=landed) for landed, size in sizes.items() for _ in range(size)]
+    assert report("delivery_volume_check", "landed_at", "usual_rows", "finding", claims_batch=claims) == [
+        *((day(landed), None, None) for landed in (1, 2, 3, 4)),
+        (day(8), 4.0, None),
+        (day(9), 4.0, "SURPLUS"),
+        (day(10), 4.0, None),
+        (day(11), 4.0, "SHORT"),
+    ]
+
+
+def test_rules_are_held_to_the_latest_conclusive_verdicts(report):
+    claims = [filed(f"C{n}", "2024-01-05", amount) for n, amount in enumerate([6000, 7000, 8000, 5000])]
+    reviews = [review("C0", True), review("C0", None, 31), review("C1", True), review("C1", False, 31)]
+    reviews += [review("C3", False), review("C3", True)]
+    columns = ("fraud_flag", "claim_count", "judged_count", "fraud_amount", "hit_rate", "fraud_share")
+    assert report("fraud_rule_evaluation", *columns, claims_batch=claims, fraud_reviews=reviews) == [
+        ("HIGH_RISK", 3, 2, 6000, 0.5, 0.5),
+        ("NORMAL", 1, 1, 5000, 1.0, 0.5),
+    ]
