@@ -7,6 +7,9 @@
    with one of its first shingles, which by the prefix filter are all cells that can hold a partner.
 5. Each cell becomes a trie that its visitors traverse together.
 
+Where only the groups matter, a large family is first compared with its most typical set. Those linked
+to it are in one group already, so they skip each other and meet only the sets outside that core.
+
 Every filter is lossless. Shingles are compared by 56-bit hashes and sets by 128-bit digests.
 """
 
@@ -43,6 +46,8 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 # A family of sets is cut into up to 16 cells to spread its work, and into more only to bound memory.
 _PARTS = "ceil(greatest(least(count(*) / 128, 16), count(*) / 2048, sum(n_shingles) / 1e6))"
+# How widely a set's shingles are shared on average, going by the top bits of its tokens.
+_TYPICALITY = "aggregate(tokens, 0L, (total, token) -> total + shiftright(token, 56)) / n_shingles"
 
 
 def _at_least(share: Fraction, count: str) -> str:
@@ -72,6 +77,34 @@ def _in_parts(rows: DataFrame, key: str) -> DataFrame:
     return lookup(rows, large, key).selectExpr(*rows.columns, "pmod(xxhash64(set_id), coalesce(parts, 1)) AS part")
 
 
+def _reached_cells(homes: DataFrame) -> DataFrame:
+    """The cells that each set visits. Of any two cells, only the sets of one visit the other."""
+    prefixes = homes.selectExpr("set_id", "n_shingles", "home", "centre", "explode(prefix) AS token")
+    cells = prefixes.selectExpr("token", "home AS cell", "centre AS core").distinct()
+    outside = lookup(prefixes.where("centre IS NULL"), cells, "token", how="inner")
+    # A core's sets look up cores before cells, and so never meet the many cells of their own.
+    cores = lookup(prefixes, cells.select("token", "core").distinct(), "token", how="inner")
+    inside = lookup(cores.where("core < centre"), cells, "token", "core", how="inner")
+    reached = outside.where("cell <= home OR core IS NOT NULL").unionByName(inside)
+    return reached.selectExpr("cell", "set_id", "n_shingles", "cell = home AS at_home").distinct()
+
+
+def _placements(families: DataFrame) -> DataFrame:
+    """Which sets each tile needs. A tile is one `cell` and one `part` of its visitors.
+
+    The sets of a family that have a `centre` are its core, and get cells of their own.
+    """
+    divided = _in_parts(families.withColumn("family", F.expr("coalesce(-1 - centre, family)")), "family")
+    homes = materialize(divided.selectExpr("*", "xxhash64(family, part) AS home"))
+    visits = materialize(_in_parts(materialize(_reached_cells(homes)), "cell"))
+    visiting = visits.where("at_home").selectExpr("cell", "set_id", "part AS own_part")
+    staying = homes.where("centre IS NOT NULL").selectExpr("home", "set_id", "NULL")
+    residents = lookup(visiting.union(staying), visits.select("cell", "part").distinct(), "cell", how="inner")
+    return residents.selectExpr("cell", "part", "set_id", "true AS stored", "part <=> own_part AS visits").union(
+        visits.where("NOT at_home").selectExpr("cell", "part", "set_id", "false", "true")
+    )
+
+
 def _links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """A row of the tile, rows linked to it and their overlaps. Every link of the join comes once."""
     sets, sizes = tile["tokens"].to_numpy(), tile["n_shingles"].to_numpy()
@@ -105,9 +138,9 @@ class JaccardJoin:
                 self._documents = materialize(heads.drop("shingles"))
                 self._sets = materialize(self._different_sets())
                 candidates = materialize(self._candidates(heads))
-            ordered = self._in_global_order(candidates)
-            placed = self._placements(ordered).join(self._sets.select("set_id", "copies"), "set_id")
-            self._tiles = placed.join(ordered, "set_id")
+            self._ordered = self._in_global_order(candidates)
+            self._families = materialize(self._in_families())
+        self._no_cores = self._families.selectExpr("set_id", "set_id AS centre").limit(0)
 
     def _heads(self) -> DataFrame:
         threshold = self._threshold
@@ -151,35 +184,43 @@ class JaccardJoin:
             )
             return materialize(ordered.where(f"size(tokens) >= {self._least_overlap}"))
 
-    def _placements(self, ordered: DataFrame) -> DataFrame:
-        """Which sets each tile needs. A tile is one `cell` and one `part` of its visitors."""
-        prefixes = ordered.selectExpr(
+    def _in_families(self) -> DataFrame:
+        """The `prefix` tokens that each set shares with other prefixes, and as `family` the least such set."""
+        prefixes = self._ordered.selectExpr(
             "set_id", "n_shingles", f"explode(slice(tokens, 1, size(tokens) - {self._least_overlap} + 1)) AS token"
         )
         holders = aggregate(prefixes, ["token"], first="min(set_id)", last="max(set_id)").where("first != last")
         met = lookup(prefixes, holders, "token", how="inner")
-        families = aggregate(met, ["set_id", "n_shingles"], family="min(first)", prefix="collect_list(token)")
-        homes = materialize(
-            _in_parts(materialize(families), "family").selectExpr("*", "xxhash64(family, part) AS home")
-        ).selectExpr("set_id", "n_shingles", "home", "explode(prefix) AS token")
-        cells = homes.selectExpr("token", "home AS cell").distinct()
-        reached = lookup(homes, cells, "token", how="inner").where("cell <= home")
-        wanted = reached.selectExpr("cell", "set_id", "n_shingles", "cell = home AS at_home").distinct()
-        visits = materialize(_in_parts(materialize(wanted), "cell"))
-        tiles = visits.select("cell", "part").distinct()
-        residents = lookup(visits.where("at_home").withColumnRenamed("part", "own_part"), tiles, "cell")
-        return residents.selectExpr("cell", "part", "set_id", "true AS stored", "part = own_part AS visits").union(
-            visits.where("NOT at_home").selectExpr("cell", "part", "set_id", "false", "true")
+        return aggregate(met, ["set_id", "n_shingles"], family="min(first)", prefix="collect_list(token)")
+
+    def _cores(self) -> DataFrame:
+        """For each family that fills several cells, its most typical set as `centre` and those linked to it."""
+        large = aggregate(self._families, ["family"], parts=_PARTS).where("parts > 1")
+        chosen = materialize(lookup(self._families.select("set_id", "family"), large, "family", how="inner"))
+        members = chosen.join(self._ordered, "set_id")
+        typical = f"max_by(struct(set_id, n_shingles, tokens), struct({_TYPICALITY}, set_id))"
+        centres = materialize(aggregate(members, ["family"], centre=typical))
+        compared = lookup(members, centres, "family").selectExpr(
+            "*", "bigint(size(array_intersect(tokens, centre.tokens))) AS overlap"
         )
-
-    def _search(self, summarize: Callable[[pa.Table, Iterator], pa.Table], schema: str) -> DataFrame:
+        needed = _at_least(self._threshold, "(n_shingles + centre.n_shingles - overlap)")
+        linked = compared.where(f"set_id = centre.set_id OR overlap >= {needed}")
+        return materialize(linked.selectExpr("set_id", "centre.set_id AS centre"))
+
+    def _search(
+        self, cores: DataFrame, summarize: Callable[[pa.Table, Iterator], pa.Table], schema: str
+    ) -> DataFrame:
+        """What `summarize` makes of each tile and its links. Links within one core are not looked for."""
         threshold = self._threshold
 
         def search(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("set_id")
             return summarize(tile, _links(tile, threshold))
 
-        return materialize(self._tiles.groupBy("cell", "part").applyInArrow(search, schema))
+        with default_settings(self._spark, _FREE_SHUFFLES):
+            placed = _placements(self._families.join(cores, "set_id", "left"))
+        tiles = placed.join(self._sets.select("set_id", "copies"), "set_id").join(self._ordered, "set_id")
+        return materialize(tiles.groupBy("cell", "part").applyInArrow(search, schema))
 
     def pairs(self) -> DataFrame:
         """Every link between different sets, as the `set_first_id` of both and their `similarity`."""
@@ -192,14 +233,17 @@ class JaccardJoin:
                 columns.append((ids[row].repeat(len(others)), ids[others], similarity))
             return pa.table([np.concatenate(parts) for parts in zip(*columns)], ["one", "other", "similarity"])
 
-        links = self._search(listed, "one long, other long, similarity double")
+        links = self._search(self._no_cores, listed, "one long, other long, similarity double")
         for end in ("one", "other"):
             links = lookup(links, self._sets.selectExpr(f"set_id AS {end}", f"first_id AS {end}_id"), end)
         ends = "array_sort(array(one_id, other_id))"
         return links.selectExpr(f"{ends}[0] AS doc_id", f"{ends}[1] AS other_id", "similarity")
 
-    def _grouped(self) -> DataFrame:
-        """Every document with its `component`. A tile reports one row per set instead of its pairs."""
+    def _grouped(self, cores: DataFrame) -> DataFrame:
+        """Every document with its `component`, and `n_links` less any within one of the `cores`.
+
+        A tile reports one row per set instead of its pairs.
+        """
 
         def spanned(tile: pa.Table, links: Iterator) -> pa.Table:
             ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
@@ -211,7 +255,8 @@ class JaccardJoin:
                     leaders[np.isin(leaders, leaders[others])] = leaders[row]
             return pa.table({"source": ids, "target": ids[leaders], "partners": partners}).filter(partners > 0)
 
-        forest = self._search(spanned, "source long, target long, partners long")
+        found = self._search(cores, spanned, "source long, target long, partners long")
+        forest = found.union(cores.selectExpr("set_id", "centre", "0L"))
         linked = aggregate(forest, ["source AS set_id"], partners="sum(partners)")
         labels = label_components(linked, forest, "set_id", "component").join(linked, "set_id")
         joined = materialize(labels.join(self._sets.select("set_id", "first_id", "digest"), "set_id"))
@@ -234,11 +279,13 @@ class JaccardJoin:
         `set_first_id` the least with the very same set. Every other row counts towards `n_links`,
         also a repeat of this one. A row with a null id links like any other but names no component.
         """
-        return self._grouped().drop("component", "locator")
+        return self._grouped(self._no_cores).drop("component", "locator")
 
     def first_of_groups(self, docs: DataFrame) -> DataFrame:
         """Of the joined `docs`, the row with the least id in each component. A repeated row stays once."""
-        firsts = latest_per_key(self._grouped(), ["component"], ["doc_id NULLS LAST", "locator"])
+        with default_settings(self._spark, _FREE_SHUFFLES):
+            cores = self._cores()
+        firsts = latest_per_key(self._grouped(cores), ["component"], ["doc_id NULLS LAST", "locator"])
         others = F.to_json(F.struct("*").dropFields("text")).alias("others")
         packed = docs.select(F.expr(_LOCATOR), others, F.struct("*").alias("row"))
         rows = latest_per_key(packed, ["locator"], ["others"])

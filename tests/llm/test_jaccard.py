@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from claimlake.llm import jaccard
 from claimlake.llm.jaccard import JaccardJoin, drop_near_duplicates
 from claimlake.llm.prefix_tree import PrefixTree
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, with_clashes
@@ -103,5 +104,19 @@ def test_one_row_of_each_group_stays_unchanged(join, docs, expected):
     assert rows(kept, "doc_id", "locator") == in_order((least_id(group), "mine") for group in groups)
 
 
+def test_large_families_skip_their_own_members_and_lose_no_link_outwards(spark, monkeypatch):
+    def text(kind, own, *more):
+        return " ".join([*(f"common{n}" for n in range(200)), *(f"{kind}{n}" for n in range(own)), *more])
+
+    families = [text(kind, 50, f"{kind}end{n}") for kind in "abc" for n in range(600)]
+    # The first two are the only link between families a and b. The last is linked to one member of c alone.
+    outer = [text("a", 15), text("b", 15), text("c", 85), text("c", 130)]
+    docs = frame(spark, [(n, each, None, None) for n, each in enumerate(families + outer)])
+    placed, place = [], jaccard._placements
+    monkeypatch.setattr(jaccard, "_placements", lambda sets: placed.append(place(sets)) or placed[0])
+    assert rows(drop_near_duplicates(docs, width=4, threshold=0.85), "doc_id") == [(0,), (1200,)]
+    assert placed[0].where("visits").select("set_id").distinct().count() == 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows(drop_near_duplicates(frame(spark, []))) == []
