@@ -3,6 +3,8 @@
     python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 Each stage works on all that the one before it kept, and its result is stored before the next begins.
+All stages read whole texts and make an empty table of an empty one. All but the last pass on extra
+columns unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -24,12 +26,18 @@ from claimlake.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and the outliers of each language and source."""
+    """Drop short and repetitive documents, and the outliers of each language and source.
+
+    Null and empty texts are short. Null is a language or source of its own, and repeated rows share a verdict.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    A null id counts as the greatest, and a repeated row stays once. Texts without words all stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -39,12 +47,18 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source the weight of the square root of its size. A repeat keeps its document's id."""
+    """Give each source the weight of the square root of its size. A repeat keeps its document's id.
+
+    Null is a source of its own, and a source without any text goes. Equal rows are repeated equally often.
+    """
     return mix_sources(docs, copy=None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the pieces of sequences of 2,048 tokens, each with its ids and their checksum."""
+    """Cut the documents into the pieces of sequences of 2,048 tokens, each with its ids and their checksum.
+
+    A null or empty text is the end token alone. Rows that share an id, null included, are numbered by `copy`.
+    """
     return pack_documents(docs, default_tokenizer_file()).withColumn("ids_crc32", F.crc32("ids"))
 
 

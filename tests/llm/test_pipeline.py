@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from claimlake.sources.scratch import materialize
-from tests.llm.corpus import ODD_DOCUMENTS, frame, prose
+from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, with_clashes
 from tests.results import rows
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
@@ -20,10 +20,12 @@ def test_every_stage_s_decisions_take_effect(spark, tmp_path):
         (203, prose(203, 200) + " password=made-up-only", "aa", "web"),
     ]
     docs = frame(spark, clean + planted + ODD_DOCUMENTS).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs = with_clashes(docs, "kept", "locator", "centre", "secrets", "suspect", "rate", "copy", "ids")
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], str(tmp_path))))
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
+    assert {value for row in results[-2].collect() for value in row[5:]} == {"mine"}
     _, filtered, unique, redacted, mixed = (rows(result, "doc_id") for result in results[:-1])
 
     odd = [9007, 9008, 9008, None]
@@ -35,6 +37,15 @@ def test_every_stage_s_decisions_take_effect(spark, tmp_path):
     assert rows(results[-1].where("start = 0"), "doc_id") == mixed
 
 
+def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, tmp_path):
+    docs = frame(spark, ODD_DOCUMENTS).selectExpr("*", "bigint(NULL) AS n_chars")
+    unique, redacted, mixed, packed = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES[1:])
+    assert rows(unique) == rows(docs.distinct())
+    assert rows(redacted) == [(*row[:4], len(row[1] or "")) for row in rows(docs)]
+    assert set() < set(rows(mixed)) <= set(rows(docs))
+    assert rows(packed.where("start = 0"), "doc_id") == rows(docs, "doc_id")
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
