@@ -42,5 +42,5 @@ def cluster_by(rows: DataFrame, keys: Sequence[str], max_files: int) -> DataFram
         band = _band(rows, key, bands)
         cell = cell * bands + F.when(cell % 2 == 0, band).otherwise(bands - 1 - band)
     rising, falling = (F.when(cell % 2 == parity, F.col(last)) for parity in (0, 1))
-    order = [cell, rising.asc(), falling.desc(), *leading, F.xxhash64(*rows.columns)]
-    return rows.repartitionByRange(max_files, *order).sortWithinPartitions(*order[:-1])
+    order = [cell, rising.asc(), falling.desc(), *leading] if leading else [last]
+    return rows.repartitionByRange(max_files, *order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)

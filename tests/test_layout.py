@@ -34,10 +34,11 @@ def test_a_lookup_by_date_or_provider_reaches_few_claims(spark, medium_data):
     assert max(mean_reach(placed, key) for key in ("claim_date", "provider_id")) < 0.2
 
 
-def test_each_of_three_keys_can_skip_most_partitions(spark):
+@pytest.mark.parametrize(("keys", "reach"), [("a", 0.02), ("abc", 0.35)])
+def test_each_of_any_number_of_keys_can_skip_most_partitions(spark, keys, reach):
     points = spark.range(9000).selectExpr(*(f"pmod(xxhash64(id, '{key}'), 1000) AS {key}" for key in "abc"))
-    placed = cluster_by(points, list("abc"), 64).selectExpr("*", "spark_partition_id() AS data_file").collect()
-    assert max(mean_reach(placed, key) for key in "abc") < 0.35
+    placed = cluster_by(points, list(keys), 64).selectExpr("*", "spark_partition_id() AS data_file").collect()
+    assert max(mean_reach(placed, key) for key in keys) < reach
 
 
 def test_rows_that_agree_on_all_keys_are_spread(spark):
