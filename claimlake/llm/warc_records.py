@@ -13,6 +13,7 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_END = b"\r\n\r\n"
 _GZIP_FRAMING = 31
+_PIECE_BYTES = 1 << 20
 
 
 class Record(NamedTuple):
@@ -35,7 +36,28 @@ def encode_record(fields: dict[str, str | None], block: bytes, compressed: bool)
     return zlib.compress(record, 1, _GZIP_FRAMING) if compressed else record
 
 
-def _read_plain(stream: BinaryIO, size: int, with_block: bool) -> Record | None:
+class _Member(io.RawIOBase):
+    """The content of the gzip member at a stream's position, inflated only as far as it is read."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream = stream
+        self.inflater = zlib.decompressobj(_GZIP_FRAMING)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not self.inflater.eof:
+            chunk = self.inflater.unconsumed_tail or self._stream.read(io.DEFAULT_BUFFER_SIZE)
+            content = self.inflater.decompress(chunk, len(buffer))
+            if content or not chunk:
+                buffer[: len(content)] = content
+                return len(content)
+        return 0
+
+
+def _read_header(stream: BinaryIO) -> dict[str, str] | None:
+    """The fields of a well-formed header, among them a numeric `content-length`."""
     if not _VERSION_LINE.fullmatch(stream.read(10)):
         return None
     fields, name = {}, None
@@ -47,26 +69,39 @@ def _read_plain(stream: BinaryIO, size: int, with_block: bool) -> Record | None:
         if not colon:
             return None
         fields[name := name.lower()] = value.strip()
-    length = fields.get("content-length", "")
-    if not re.fullmatch("[0-9]{1,18}", length) or (end := stream.tell() + int(length)) > size:
+    return fields if re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")) else None
+
+
+def _read_plain(stream: BinaryIO, size: int, with_block: bool) -> Record | None:
+    fields = _read_header(stream)
+    if fields is None or (end := stream.tell() + int(fields["content-length"])) > size:
         return None
-    block = stream.read(int(length)) if with_block else b""
+    block = stream.read(end - stream.tell()) if with_block else b""
     stream.seek(end)
     return Record(fields, block) if stream.read(4) == _RECORD_END else None
 
 
+def _read_inflated(content: BinaryIO, with_block: bool) -> Record | None:
+    """The one record that is all of `content`. Its declared length is not trusted with any memory."""
+    fields = _read_header(content)
+    if fields is None:
+        return None
+    left, pieces = int(fields["content-length"]), []
+    while piece := content.read(min(left, _PIECE_BYTES)):
+        left -= len(piece)
+        if with_block:
+            pieces.append(piece)
+    return Record(fields, b"".join(pieces)) if content.read(len(_RECORD_END) + 1) == _RECORD_END else None
+
+
 def _read_member(stream: BinaryIO, with_block: bool) -> Record | None:
-    inflater, content = zlib.decompressobj(_GZIP_FRAMING), io.BytesIO()
+    member = _Member(stream)
     try:
-        while not inflater.eof and (chunk := stream.read(8192)):
-            content.write(inflater.decompress(chunk))
+        record = _read_inflated(io.BufferedReader(member), with_block)
     except zlib.error:
         return None
-    stream.seek(stream.tell() - len(inflater.unused_data))
-    size = content.tell()
-    content.seek(0)
-    record = _read_plain(content, size, with_block)
-    return record if inflater.eof and content.tell() == size else None
+    stream.seek(stream.tell() - len(member.inflater.unused_data))
+    return record if member.inflater.eof else None
 
 
 def read_record(

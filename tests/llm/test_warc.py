@@ -1,11 +1,15 @@
 import gzip
+import io
+import tracemalloc
 from hashlib import sha256
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from claimlake.llm.queries import archived_pages
 from claimlake.llm.warc import index_captures, read_archives, write_archives
-from claimlake.llm.warc_records import encode_record
+from claimlake.llm.warc_records import encode_record, read_record
 from tests.llm.corpus import frame, prose, with_clashes
 from tests.results import DEFINITIONS, assert_matches, in_order, rows
 
@@ -74,6 +78,34 @@ def test_only_records_on_the_chain_from_the_start_are_read(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("content", "is_record"),
+    [
+        (lambda: bytes(64 << 20), False),
+        (lambda: record(bytes(1 << 20)) * 64, False),
+        (lambda: b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % 10**17 + bytes(64 << 20), False),
+        (lambda: record(bytes(64 << 20)), True),
+    ],
+    ids=["no record", "many records", "false length", "large record"],
+)
+def test_a_candidate_is_checked_without_holding_what_it_inflates_to(content, is_record):
+    member = gzip.compress(content(), compresslevel=1)
+    tracemalloc.start()
+    found = read_record(io.BytesIO(member), 0, len(member), compressed=True, with_block=False)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (found is not None) == is_record and peak < 8 << 20
+
+
+@given(st.binary(max_size=300), st.integers(0, 9000), st.integers(0, 9))
+def test_a_member_is_read_whole_and_to_its_last_byte_only(piece, repeats, level):
+    member = gzip.compress(record(piece * repeats), compresslevel=level)
+    stream = io.BytesIO(member * 2)
+    assert read_record(stream, 0, 2 * len(member), compressed=True).block == piece * repeats
+    assert stream.tell() == len(member)
+    assert read_record(io.BytesIO(member[:-1]), 0, len(member) - 1, compressed=True) is None
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(frame(spark, [], PAGES), str(tmp_path))
     assert rows(index_captures(read_archives(spark, str(tmp_path)))) == []
