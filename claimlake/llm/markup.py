@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -34,6 +35,8 @@ _FURNITURE_NAMES = frozenset(
     "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+# Kinds of furniture that sites also put around the whole page, as in `content-sidebar-wrap`.
+_FRAME_KINDS = frozenset("form sidebar widget".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -43,7 +46,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_LAYOUT_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_LAYOUT_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\b[a-z]+[-_](?:open|closed|enabled|disabled)\b")
+_CAMEL_JOINT = re.compile(r"(?<=[a-z]{3})(?=[A-Z][a-z]{2})")
 
 
 class Token(NamedTuple):
@@ -57,30 +61,42 @@ class Token(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
+    number: int
     feature: str
     furniture: str
     article: int
+    in_main: bool
 
 
 @lru_cache(maxsize=1024)
-def _named_furniture(attributes: str) -> str:
-    """The kind of furniture that an element's attributes declare it to be, if any."""
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
+def _declared_part(attributes: str) -> str:
+    """What an element's attributes declare it to be: `main`, a kind of furniture, or nothing."""
+    found: set[str] = set()
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name, plain = name.lower(), value.strip("\"'").lower()
+        if name == "hidden" or name == "style" and "display:none" in plain.replace(" ", ""):
             return "hidden"
-        if name in ("class", "id", "role"):
-            found = _FURNITURE_NAMES.intersection(re.findall("[a-z]+", _LAYOUT_STATE.sub("", value)))
-            if found:
-                return min(found)
-    return ""
+        if (name, plain) in (("role", "main"), ("itemprop", "articlebody")):
+            found.add("main")
+        elif name in ("class", "id", "role"):
+            spellings = f"{plain} {_CAMEL_JOINT.sub('-', value).lower()}"
+            found |= _FURNITURE_NAMES.intersection(re.findall("[a-z]+", _LAYOUT_STATE.sub("", spellings)))
+    return "main" if "main" in found else min(found, default="")
 
 
 class _OpenElements:
-    """The elements around the current position, with the end tags that HTML lets a page leave out."""
+    """The elements around the current position, with the end tags that HTML lets a page leave out.
 
-    def __init__(self):
-        self.stack = [_Element("", "", "", 0)]
+    Elements are numbered as they open. Those in `frames` are containers, whatever they are called.
+    `around_story` numbers the possible frames around the page's first headline or article.
+    """
+
+    def __init__(self, frames: Container[int] = ()):
+        self.stack = [_Element("", 0, "", "", 0, False)]
         self.counts: Counter[str] = Counter()
+        self.around_story: set[int] | None = None
+        self._frames = frames
+        self._opened = 0
         self._articles = 0
 
     def close(self, tag: str) -> _Element | None:
@@ -93,33 +109,38 @@ class _OpenElements:
         return None
 
     def open(self, tag: str, attributes: str) -> _Element:
-        """Begin an element. Inside furniture it has no feature: the furniture is scored as a whole."""
+        """Begin an element, after ending those that cannot contain it."""
         if tag not in INLINE_TAGS and tag not in ("br", "button", "svg"):
             self.close("p")
         if tag in _ENDED_BY_SIBLING and self.stack[-1].tag == tag:
             self.close(tag)
-        _, _, around, article = self.stack[-1]
-        if tag in _PAGE_TAGS or tag == "article" and around in ("form", "header", "nav"):
-            around = own = ""
-        else:
-            own = tag if tag in _FURNITURE_TAGS else attributes and _named_furniture(attributes)
-        if own == "header" and article:
-            own = ""
-        if tag == "article" and not (around or own or article):
-            article = self._articles = self._articles + 1
-        element = _Element(tag, "" if around else f"{own} furniture" if own else tag, around or own, article)
+        self._opened += 1
+        element = self._classify(tag, attributes and _declared_part(attributes))
+        if self.around_story is None and tag in ("h1", "article") and element.furniture in ("", *_FRAME_KINDS):
+            self.around_story = {each.number for each in self.stack if each.furniture}
         if tag not in _VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
             self.stack.append(element)
             self.counts[tag] += 1
         return element
 
+    def _classify(self, tag: str, declared: str) -> _Element:
+        """Inside furniture an element has no feature: the furniture is scored as a whole."""
+        *_, around, article, in_main = self.stack[-1]
+        own = tag if tag in _FURNITURE_TAGS else declared
+        in_main = in_main or "main" in (tag, own)
+        if tag in _PAGE_TAGS or own == "main" or tag == "article" and around in ("form", "header", "nav"):
+            around = own = ""
+        if self._opened in self._frames or own == "header" and (article or in_main):
+            own = ""
+        if tag == "article" and not (around or own or article):
+            article = self._articles = self._articles + 1
+        feature = "" if around else f"{own} furniture" if own else tag
+        furniture = own or around if around in _FRAME_KINDS else around or own
+        return _Element(tag, self._opened, feature, furniture, article, in_main)
 
-def tokenize(html: str) -> list[Token]:
-    """The page's tokens in order. `article` numbers the outermost `<article>` that each lies in, from 1.
 
-    Scripts, styles and comments give no token, and the words of furniture give no text.
-    """
-    pieces, elements, tokens = _MARKUP.split(html) + [None] * 4, _OpenElements(), []
+def _tokens(pieces: list[str | None], elements: _OpenElements) -> list[Token]:
+    tokens = []
     for text, _, closing, tag, attributes in zip(*[iter(pieces)] * 5):
         inside = elements.stack[-1]
         if text:
@@ -134,3 +155,21 @@ def tokenize(html: str) -> list[Token]:
                 article = min(inside.article, elements.stack[-1].article)
                 tokens.append(Token(f"<{feature}>", 1, "" if tag in INLINE_TAGS else None, article))
     return tokens
+
+
+def _plain_words(tokens: list[Token]) -> int:
+    return sum(token.amount for token in tokens if token.feature == WORDS)
+
+
+def tokenize(html: str) -> list[Token]:
+    """The page's tokens in order. `article` numbers the outermost `<article>` that each lies in, from 1.
+
+    Scripts, styles and comments give no token, and the words of furniture give no text. A form or
+    sidebar that holds the first headline and most of the words is the page's frame, not furniture.
+    """
+    pieces, elements = _MARKUP.split(html) + [None] * 4, _OpenElements()
+    tokens = _tokens(pieces, elements)
+    if not elements.around_story:
+        return tokens
+    unframed = _tokens(pieces, _OpenElements(elements.around_story))
+    return unframed if _plain_words(unframed) > 2 * _plain_words(tokens) else tokens

@@ -54,6 +54,28 @@ def test_malformed_and_tricky_markup(html, text):
     assert main_text(html, Weights()) == text
 
 
+STORY = f"<h1>A headline</h1><p>{LONG}</p>"
+ASIDE = " ".join(prose(1, 20).split())
+
+LAYOUTS = {
+    "form around the page": f"<form><nav>{ASIDE}</nav><div>{STORY}</div><footer>{ASIDE}</footer></form>",
+    "frame named for its sidebar": f'<div id="content-sidebar-wrap">{STORY}<div class="sidebar">{ASIDE}</div></div>',
+    "two frames": f'<form><div class="page sidebar-left"><aside><h1>{ASIDE}</h1></aside><article>{STORY}',
+    "comments in a frame": f'<form><article>{STORY}</article><div class="comments"><article>{LONG} {LONG}',
+    "main by role": f'<div class="nav-layout"><div role="main">{STORY}</div>{ASIDE}</div>',
+    "state in a class": f'<article class="post comments-open share-enabled">{STORY}</article>',
+    "header of main": f"<header>{ASIDE}</header><main><header><h1>A headline</h1></header><p>{LONG}</p></main>",
+    "sidebar with a headline": f'<div class="sidebar"><h1>More</h1><p>{ASIDE}</p></div><div>{STORY}</div>',
+    "camel case": f'<div>{STORY}</div><div id="readerComments"><p>{LONG} {LONG}</p></div>',
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_furniture_is_told_from_the_frame_around_a_story(layout):
+    weights = learn_weights([f"<article><header><h1>A headline</h1></header><p>{LONG}</p></article>"] * 200)
+    assert main_text(LAYOUTS[layout], weights) == f"A headline\n{LONG}"
+
+
 def test_learned_weights_carry_over_to_pages_without_labels():
     weights = learn_weights([page(seed, "article")[0] for seed in range(100)])
     assert all((weight < 0) == feature.startswith("<") for feature, weight in weights.items())
