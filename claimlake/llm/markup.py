@@ -25,6 +25,7 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header iframe menu nav noscript object select svg template "
     "video".split()
 )
+_SELF_CLOSING_TAGS = frozenset("audio canvas iframe object svg video".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
 _PAGE_TAGS = frozenset("html body main".split())
 
@@ -47,6 +48,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LAYOUT_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\b[a-z]+[-_](?:open|closed|enabled|disabled)\b")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _CAMEL_JOINT = re.compile(r"(?<=[a-z]{3})(?=[A-Z][a-z]{2})")
 
 
@@ -118,7 +120,7 @@ class _OpenElements:
         element = self._classify(tag, attributes and _declared_part(attributes))
         if self.around_story is None and tag in ("h1", "article") and element.furniture in ("", *_FRAME_KINDS):
             self.around_story = {each.number for each in self.stack if each.furniture}
-        if tag not in _VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
+        if tag not in _VOID_TAGS and not (tag in _SELF_CLOSING_TAGS and attributes.endswith("/")):
             self.stack.append(element)
             self.counts[tag] += 1
         return element
@@ -139,12 +141,19 @@ class _OpenElements:
         return _Element(tag, self._opened, feature, furniture, article, in_main)
 
 
+def _decode(text: str) -> str:
+    """Python refuses to read very long numbers. Eight significant digits already lie beyond Unicode."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_REFERENCE.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], text))
+
+
 def _tokens(pieces: list[str | None], elements: _OpenElements) -> list[Token]:
     tokens = []
     for text, _, closing, tag, attributes in zip(*[iter(pieces)] * 5):
         inside = elements.stack[-1]
         if text:
-            text = unescape(text)
+            text = _decode(text)
             kind = FURNITURE_WORDS if inside.furniture else LINK_WORDS if elements.counts.get("a") else WORDS
             tokens.append(Token(kind, len(text.split()), "" if inside.furniture else text, inside.article))
         if tag:

@@ -47,8 +47,10 @@ def test_the_scan_finds_the_best_of_all_runs(scores):
         (f"<nav>{LONG}</nav><footer>{LONG}</footer>", ""),
         ("<a " * 50_000, ""),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep"),
+        (f"<p>a &#{'9' * 5000}; &#{'0' * 5000}233;", "a \ufffd é"),
+        (f'<p>{LONG}</p><iframe src="x"/><p>{LONG}</p>', f"{LONG}\n{LONG}"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_malformed_and_tricky_markup(html, text):
     assert main_text(html, Weights()) == text
