@@ -18,6 +18,7 @@ from claimlake.functions.masking import ADMIN_ROLE, member_columns_for
 from claimlake.functions.risk import FRAUD_FLAG, FRAUD_SCORE
 from claimlake.operators import union_all
 from claimlake.operators.joins import lookup, splittable
+from claimlake.session import in_parallel
 from claimlake.sources.scratch import materialize
 
 ROLES = (ADMIN_ROLE, "analysts")
@@ -133,16 +134,16 @@ def claims_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current claim with its member, provider and diagnoses; also published as a view."""
     data = open_dataset(spark, data_dir)
     facts = ("claim_id", "member_id", "provider_id", "claim_date", "amount", "status", "icd10_codes")
-    claims = current_claims(data, *facts)
-    enriched = spark.sql(
-        _ENRICHED_SQL,
-        # An extract has no stored silver, and would be parsed once for each branch.
-        claims=materialize(claims) if isinstance(data, Extract) else claims,
-        members=data.current(MEMBERS, "member_id", "name", "region", "plan_type"),
-        providers=data.current(PROVIDERS, "provider_id", "name", "specialty"),
-        diagnosis_ref=data.current(DIAGNOSES, "code", "description"),
-    )
-    return _publish(enriched, "claims_enriched")
+    silver = {
+        "claims": current_claims(data, *facts),
+        "members": data.current(MEMBERS, "member_id", "name", "region", "plan_type"),
+        "providers": data.current(PROVIDERS, "provider_id", "name", "specialty"),
+        "diagnosis_ref": data.current(DIAGNOSES, "code", "description"),
+    }
+    if isinstance(data, Extract):
+        # An extract has no stored silver. Storing it parses the claims once and tells the joins true sizes.
+        silver = dict(zip(silver, in_parallel(spark, materialize, silver.values()), strict=True))
+    return _publish(spark.sql(_ENRICHED_SQL, **silver), "claims_enriched")
 
 
 def claims_with_fraud_score(spark: SparkSession, data_dir: str) -> DataFrame:
