@@ -103,7 +103,7 @@ class Catalog:
         """Silver claims and members are views, over two stored parts and over clear values."""
         stored = {"bronze": self.lake.bronze(feed), "quarantine": self.lake.quarantine(feed)}
         tables = {
-            self._table_name(layer, feed.name): (table.columns, table.location())
+            self._table_name(layer, feed.name): (table.columns, table.pattern())
             for layer, table in stored.items()
         }
         silver = self.lake.silver(feed)

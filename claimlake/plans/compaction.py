@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.clock import utc_month
 from claimlake.operators import aggregate
-from claimlake.sources.scratch import staged
+from claimlake.operators.joins import lookup
+from claimlake.sources.scratch import materialize
 from claimlake.sources.tables import AppendTable
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
@@ -15,7 +16,7 @@ DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 _MONTH = utc_month("landed_at")
 
 
-def _plan_files(table: AppendTable, file_bytes: int) -> DataFrame:
+def _plan_files(rows: DataFrame, file_bytes: int) -> DataFrame:
     """Per month, how many files it needs and the number of its first one.
 
     A file's size is shared out among the months in it. Tiny files are mostly overhead, so a file
@@ -23,10 +24,10 @@ def _plan_files(table: AppendTable, file_bytes: int) -> DataFrame:
     """
     content = " + ".join(
         f"coalesce(octet_length({name}), 0)" if kind == "string" else "8"
-        for name, kind in table.columns.items()
+        for name, kind in rows.dtypes
     )
     pieces = aggregate(
-        table.read(),
+        rows,
         [f"{_MONTH} AS _month", "_metadata.file_path AS path", "_metadata.file_size AS size"],
         content=f"sum({content})",
     ).selectExpr("_month", "content * least(1, size / sum(content) OVER (PARTITION BY path)) AS size")
@@ -37,21 +38,19 @@ def _plan_files(table: AppendTable, file_bytes: int) -> DataFrame:
 def compact_by_month(table: AppendTable, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     """Rewrite a table into one folder per landing month, with files near `file_bytes`.
 
-    No row changes, and the old files stay readable. A large month is written by many tasks.
+    No row changes, and the old files stay readable. A large month is written by many tasks. A month
+    that has gained no row since it was last compacted is neither read nor written.
     """
-    with staged(table.spark, _plan_files(table, file_bytes)) as plan:
-        (total_files,) = plan.selectExpr("sum(_files)").first()
 
-        def one_task_per_file(rows: DataFrame) -> DataFrame:
-            numbered = rows.selectExpr(
-                "*", f"{_MONTH} AS _month", "monotonically_increasing_id() AS _row"
-            )
-            file_number = F.expr("int(_first + pmod(xxhash64(_row), _files))")
-            dealt = numbered.join(plan, "_month").repartitionById(total_files, file_number)
-            return dealt.selectExpr(*rows.columns)
+    def one_task_per_file(rows: DataFrame) -> DataFrame:
+        plan = materialize(_plan_files(rows, file_bytes))
+        (total_files,) = plan.selectExpr("sum(_files)").first()
+        numbered = rows.selectExpr("*", f"{_MONTH} AS _month", "monotonically_increasing_id() AS _row")
+        file_number = F.expr("int(_first + pmod(xxhash64(_row), _files))")
+        dealt = lookup(numbered, plan, "_month", null_safe=True).repartitionById(total_files or 1, file_number)
+        return dealt.selectExpr(*rows.columns)
 
-        if total_files:
-            table.rearrange(one_task_per_file, {"month_start": _MONTH})
+    table.absorb_appends(one_task_per_file, "month_start", _MONTH)
 
 
 def monthly_layout(bronze: AppendTable) -> DataFrame:

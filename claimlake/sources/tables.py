@@ -9,6 +9,9 @@ A write goes to a staging folder and is published by one rename:
 a micro-batch number, so a retried job can tell that its write is already there. Published files
 are never changed or removed, and a DataFrame keeps showing the table as it was when read. A table
 has one writer at a time and needs a file system with atomic renames.
+
+A base may be divided into folders, such as one per month, of which a rewrite replaces only some. Each
+is then read from the newest rewrite that has it, back to the whole one that `_since=<v>` names.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from claimlake.sources.folders import Folder, OwnFolder
 Columns = Mapping[str, str]
 
 _STAGING = "_staging"
+_SINCE = "_since="
 
 
 def ddl(columns: Columns) -> str:
@@ -81,9 +85,11 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders of earlier rewrites and of killed writes, which storage retention may expire."""
-        earlier = [write.name for write in _writes_in(self.folder)[:-1]]
         unfinished = [name for name in self.folder.names() if name.startswith(_STAGING)]
-        return [(self.folder / name).path for name in earlier + unfinished]
+        return [(self.folder / name).path for name in self._replaced() + unfinished]
+
+    def _replaced(self) -> list[str]:
+        return [write.name for write in _writes_in(self.folder)[:-1]]
 
     def progress(self) -> Progress:
         """The progress of the last published write."""
@@ -133,10 +139,11 @@ class StoredTable:
             self._write_files(rows, files, {})
             files.move_to(self.location() / "changes" / write.name)
 
-    def _publish_base(self, rows: DataFrame, write: Progress, folder_by: Columns) -> None:
+    def _publish_base(self, rows: DataFrame, write: Progress, folder_by: Columns, *marks: str) -> None:
         with OwnFolder(self.folder, _STAGING) as staging:
             self._write_base(rows, staging / "base", folder_by)
-            (staging / "changes").create()
+            for name in ("changes", *marks):
+                (staging / name).create()
             staging.move_to(self.folder / write.name)
 
     def _write_base(self, rows: DataFrame, files: Folder, folder_by: Columns) -> None:
@@ -163,6 +170,49 @@ class StoredTable:
 class AppendTable(StoredTable):
     """A table that grows by appends, which readers can follow without reading it all again."""
 
+    def _last_whole_rewrite(self) -> int:
+        last = self._last_rewrite()
+        marks = [name for name in (self.folder / last.name).names() if name.startswith(_SINCE)]
+        return int(marks[0].removeprefix(_SINCE)) if marks else last.version
+
+    def _base_parts(self) -> dict[str, str]:
+        """The path within the table of each of the base's entries, by its name."""
+        since = self._last_whole_rewrite()
+        bases = [f"{write.name}/base" for write in _writes_in(self.folder) if write.version >= since]
+        entries = ((base, name) for base in bases for name in (self.folder / base).names())
+        return {name: f"{base}/{name}" for base, name in entries if not name.startswith(("_", "."))}
+
+    def _kept(self) -> list[str]:
+        """The parts of the base that the last rewrite left where they were."""
+        last = self._last_rewrite()
+        if not last.version or self._last_whole_rewrite() == last.version:
+            return []
+        return [part for part in self._base_parts().values() if not part.startswith(f"{last.name}/")]
+
+    def _replaced(self) -> list[str]:
+        kept = self._kept()
+
+        def unused(path: str) -> list[str]:
+            if not any(part.startswith(f"{path}/") for part in kept):
+                return [] if path in kept else [path]
+            names = (name for name in (self.folder / path).names() if not name.startswith(("_", ".")))
+            return [found for name in names for found in unused(f"{path}/{name}")]
+
+        return [path for rewrite in super()._replaced() for path in unused(rewrite)]
+
+    def _folders(self) -> list[Folder]:
+        current = [write.name for write in _writes_in(self.folder)[-1:]]
+        return [self.folder / part for part in current + self._kept()]
+
+    def pattern(self) -> Folder:
+        """A path pattern that matches all of the table's current folders."""
+        kept = self._kept()
+        return self.folder / f"{{{','.join([self._last_rewrite().name, *kept])}}}" if kept else self.location()
+
+    def read(self) -> DataFrame:
+        """The table's rows; none if it does not exist yet."""
+        return self._scan(self._folders())
+
     def append(self, rows: DataFrame, position: int | None = None) -> None:
         """Add rows, unless the table has reached `position` already."""
         if write := self._next_write(position):
@@ -171,8 +221,9 @@ class AppendTable(StoredTable):
     def appended_since(self, version: int) -> DataFrame:
         """The rows appended after a version. Older files are not opened, unless compacted since."""
         rewrite = self._last_rewrite()
-        folders = [self.folder / rewrite.name]
-        if rewrite.version <= max(version, 0):
+        if rewrite.version > max(version, 0):
+            folders = self._folders()
+        else:
             changes = self.folder / rewrite.name / "changes"
             folders = [changes / w.name for w in _writes_in(changes) if w.version > version]
         rows = self._scan(folders, _version="bigint")
@@ -188,19 +239,40 @@ class AppendTable(StoredTable):
         `bookmark` is the reader's own folder, which remembers that base. Later ones hold nothing new.
         """
         if not _writes_in(bookmark):
-            (bookmark / self._last_rewrite().name).create()
+            with OwnFolder(bookmark, _STAGING) as staging:
+                staging.create()
+                for part in self._kept():
+                    (staging / part.replace("/", "+", 2)).create()
+                staging.move_to(bookmark / self._last_rewrite().name)
         (start,) = _writes_in(bookmark)
-        base = f"{start.name}/base"
+        kept = [name.replace("+", "/", 2) for name in (bookmark / start.name).names()]
+        base = ",".join([f"{start.name}/base", *kept])
         reader = self.spark.readStream.schema(ddl({**self.columns, "_version": "bigint"}))
         rows = reader.parquet(f"{self.folder.path}/{{{base},v*/changes/v*}}", recursiveFileLookup=True)
-        wanted = f"_version > {start.version} OR contains(_metadata.file_path, '/{base}/')"
+        wanted = f"_version > {start.version} OR _metadata.file_path RLIKE '/v[0-9]+_p-?[0-9]+/base/'"
         return rows.where(wanted).drop("_version")
 
     def rearrange(self, layout: Callable[[DataFrame], DataFrame], folder_by: Columns) -> None:
         """Rewrite the rows that `layout` keeps into the files that it partitions them into."""
-        rows = self._scan([self.location()], _version="bigint")
+        rows = self._scan(self._folders(), _version="bigint")
         self._publish_base(layout(rows), self._next_write(None), folder_by)
 
+    def absorb_appends(self, layout: Callable[[DataFrame], DataFrame], name: str, period: str) -> None:
+        """Like `rearrange` into a folder per `period`, a date, but folders that gained no row are not touched.
+
+        A base that is not yet divided in this way is rewritten whole. The calendar bounds the periods.
+        """
+        parts = self._base_parts()
+        if not all(part.startswith(f"{name}=") for part in parts):
+            self.rearrange(layout, {name: period})
+        elif self.has_changes():
+            changes = self.location() / "changes"
+            folder = f"'{name}=' || coalesce(string({period}), '__HIVE_DEFAULT_PARTITION__')"
+            grown = self._scan([changes]).selectExpr(folder).distinct().collect() if parts else []
+            merged = [changes, *(self.folder / parts[part] for (part,) in grown if part in parts)]
+            rows, mark = self._scan(merged, _version="bigint"), f"{_SINCE}{self._last_whole_rewrite()}"
+            self._publish_base(layout(rows), self._next_write(None), {name: period}, mark)
+
 
 class KeyedTable(StoredTable):
     """A table in which the rows of some keys can be replaced without rewriting the others.
