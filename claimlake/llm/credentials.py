@@ -38,6 +38,15 @@ _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"""([^\s"'`,;<>\[\]{}]+)"""
 _RANDOM_LOOK = ("[a-z]", "[A-Z]", "[0-9]")
 
+# What settings, connection strings and request headers call each part.
+_SECRET_NAME = r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|account|private|secret)[_-]?key)"
+_ACCOUNT_NAME = r"(?i:(?:user|account)(?:[_-]?name)?|login|\buid|user\x20id|(?:client|app|key|user)[_-]?id)"
+_HOST_NAME = r"(?i:host(?:name)?|server|endpoint|data\x20source)"
+
+# A private key's body: lines of headers or base 64, whose breaks may be escaped or have become spaces.
+_KEY_LINE = r"(?:[\x20\t]*(?:[\r\n]|\\[rn]))+[\x20\t]*(?:[A-Za-z-]+:\x20[^\r\n\\]*|[A-Za-z0-9+/=]+)"
+_KEY_RUN = r"\x20(?:[A-Za-z0-9+/=]{16,}|[A-Za-z0-9+/]+=+)"
+
 DETECTORS = (
     Detector(
         "assign",
@@ -48,23 +57,18 @@ DETECTORS = (
     ),
     Detector("access", "identifier", True, r"AKIA[A-Z0-9]{12,}"),
     Detector("hex", "secret", True, r"[0-9a-f]{32,}"),
-    Detector(
-        "password",
-        "secret",
-        False,
-        rf"(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|private|secret)_?key){_ASSIGNED}{_VALUE}",
-        4,
-    ),
+    Detector("password", "secret", False, rf"{_SECRET_NAME}{_ASSIGNED}{_VALUE}", 4),
+    Detector("password", "secret", False, r"\bmachine\s+\S+\s+login\s+\S+\s+password\s+([^\s\[\]]+)"),
+    Detector("authorization", "secret", False, rf"(?i:authorization{_ASSIGNED}(?:basic|bearer|token))\x20+{_VALUE}"),
+    Detector("private_key", "secret", False, rf"PRIVATE KEY(?: BLOCK)?-----((?:{_KEY_LINE}|{_KEY_RUN})+)", 32),
     Detector("url_password", "secret", False, r"://[^\s/:@]*:([^\s/@\[\]]+)@"),
     Detector("random", "secret", False, r"[A-Za-z0-9+/_-]{32,}={0,2}", must_contain=_RANDOM_LOOK),
-    Detector(
-        "account",
-        "identifier",
-        False,
-        rf"(?i:user(?:_?name)?|login|account|(?:client|app|key|user)_?id){_ASSIGNED}{_VALUE}",
-    ),
+    Detector("account", "identifier", False, rf"{_ACCOUNT_NAME}{_ASSIGNED}{_VALUE}"),
+    Detector("account", "identifier", False, rf"\bmachine\s+\S+\s+login\s+{_VALUE}"),
+    Detector("key_type", "identifier", False, r"-----BEGIN ((?:[A-Z0-9]+ )?PRIVATE KEY(?: BLOCK)?)-----"),
     Detector("url", "endpoint", False, r"://(?:[^\s/@]*@)?([A-Za-z0-9][A-Za-z0-9.-]*(?::[0-9]+)?)"),
-    Detector("host", "endpoint", False, rf"(?i:host(?:name)?|server|endpoint){_ASSIGNED}{_VALUE}"),
+    Detector("host", "endpoint", False, rf"{_HOST_NAME}{_ASSIGNED}{_VALUE}"),
+    Detector("host", "endpoint", False, rf"\bmachine\s+{_VALUE}\s+login\s"),
 )
 CERTAIN_KINDS = tuple(detector.kind for detector in DETECTORS if detector.certain)
 

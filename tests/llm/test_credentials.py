@@ -57,6 +57,24 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
         assert [(each.kind, row.text[each.start : each.end]) for each in row.secrets] == LINKS[row.text]
 
 
+def test_every_part_of_common_credential_formats_is_masked(spark):
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = [RANDOM, RANDOM, "made"]
+    masked = {
+        **{gap.join([begin, *body, end]): f"-----BEGIN #-----#{gap}{end}" for gap in ("\n", "\r\n  ", "\\n")},
+        f"{begin}\nProc-Type: 4,ENCRYPTED\n\n{RANDOM} {RANDOM} up== and so on": "-----BEGIN #-----# and so on",
+        f"AccountName=store;AccountKey={RANDOM}==;": "AccountName=#;AccountKey=#;",
+        "Data Source=db.example;User Id=ann;Password=tiny;": "Data Source=#;User Id=#;Password=#;",
+        "client-id: shop\napi-key: tiny": "client-id: #\napi-key: #",
+        "https://api.example/ Authorization: Bearer made.up": "https://#/ Authorization: Bearer #",
+        "machine db.example login ann password tiny": "machine # login # password #",
+    }
+    clean = [f"A key file opens with {begin}\nand goes on for many more lines.", "the login and password are asked for"]
+    masked |= {text: text for text in clean}
+    docs = frame(spark, [(text, text) for text in masked], "original string, text string")
+    assert dict(rows(redact_secrets(docs, mask="#"))) == masked
+
+
 def test_redaction_masks_overlapping_findings_once_and_leaves_the_rest(spark):
     leak = f'é token = "{"0123abcd" * 5}" and {ACCESS}.'
     masked = 'é token = "[REDACTED]" and [REDACTED].'
