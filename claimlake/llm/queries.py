@@ -82,11 +82,11 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages in scratch space, and index what reading the archives gives back."""
+    """Archive all pages in scratch space, and index what is read back. A damaged archive fails the job."""
     pages, folder = read_table(spark, data_dir, "pages"), scratch_folder(spark, "archives")
     write_archives(pages, folder)
     id_type = pages.schema["page_id"].dataType
-    captures = index_captures(read_archives(spark, folder)).drop("url")
+    captures = index_captures(read_archives(spark, folder, strict=True)).drop("url")
     return captures.withColumns({name: F.col(name).cast(id_type) for name in ("page_id", "refers_to")})
 
 

@@ -11,6 +11,7 @@ import io
 import re
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from functools import partial
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
@@ -162,12 +163,14 @@ def _candidates(path: str, size: int, start: int, end: int) -> Iterator[tuple]:
         yield path, offset, successor, exits[offset]
 
 
-def _records(path: str, size: int, start: int, end: int) -> Iterator[tuple]:
+def _records(path: str, size: int, start: int, end: int, strict: bool) -> Iterator[tuple]:
     """The records on the chain from a verified `start` to the end of its range."""
     with _open(path) as stream:
         while start < end:
             record = read_record(stream, start, size, path.endswith(".gz"))
             if record is None:
+                if strict:
+                    raise ValueError(f"{path} is damaged at offset {start}")
                 yield path, start, "damaged", None, None, None, None, None
                 return
             payload = record.payload
@@ -193,12 +196,13 @@ def _verified_entries(files: DataFrame, candidates: DataFrame, most_ranges: int)
     return reached
 
 
-def read_archives(spark: SparkSession, folder: str, range_bytes: int = 4 << 20) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, range_bytes: int = 4 << 20, strict: bool = False) -> DataFrame:
     """One row per record of the folder's `.warc` and `.warc.gz` files.
 
     A row has `path`, `offset`, `record_type`, `record_id`, `refers_to_record`, `url`, the other header
     `fields` and the `payload`. Where a chain breaks, one row of type `damaged` marks the offset, and
-    nothing behind it is trusted. Compressed files must have one gzip member per record.
+    nothing behind it is trusted; with `strict` the read fails instead. Compressed files must have one
+    gzip member per record.
     """
     prepare_workers(spark)
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
@@ -212,7 +216,7 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 4 << 20)
     candidates = _for_each_range(ranges, _candidates, "path string, offset long, successor long, exit long", tasks)
     entries = _verified_entries(files, materialize(candidates), -(-largest // range_bytes))
     verified = entries.withColumnRenamed("offset", "start").join(files, "path").where("start < size")
-    return _for_each_range(verified.selectExpr("*", range_end), _records, _RECORDS, tasks)
+    return _for_each_range(verified.selectExpr("*", range_end), partial(_records, strict=strict), _RECORDS, tasks)
 
 
 def index_captures(records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from hashlib import sha256
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from claimlake.llm.queries import archived_pages
 from claimlake.llm.warc import index_captures, read_archives, write_archives
@@ -76,6 +77,8 @@ def test_only_records_on_the_chain_from_the_start_are_read(spark, tmp_path):
         whole("d.warc.gz", members)[0],
         ("d.warc.gz", len(members[0]), "damaged", None),
     ]
+    with pytest.raises(PythonException, match="is damaged at offset"):
+        read_archives(spark, str(tmp_path), strict=True).collect()
 
 
 @pytest.mark.parametrize(
