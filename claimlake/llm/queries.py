@@ -48,15 +48,20 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many certain secrets it has and where all findings lie. No secret is repeated."""
+    """Per document, how many certain secrets it has and where all findings lie. No secret is repeated.
 
-    def listed(secrets: str) -> str:
-        return f"array_join(transform({secrets}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')"
+    The span of a certain secret is its whole match, so that of an assignment begins at the name.
+    """
 
-    return find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')"
+
+    span = "struct(if(x.certain, x.match_start, x.start) AS start, NOT x.certain AS weak, place, x.kind, x.end)"
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    return found.selectExpr("doc_id", f"array_sort(transform(secrets, (x, place) -> {span})) AS secrets").selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, x -> x.kind = '{kind}'))) AS n_{kind}" for kind in CERTAIN_KINDS),
-        f"sha2({listed('filter(secrets, x -> x.certain)')}, 256) AS base_sha256",
+        f"sha2({listed('filter(secrets, x -> NOT x.weak)')}, 256) AS base_sha256",
         f"{listed('secrets')} AS spans",
     )
 

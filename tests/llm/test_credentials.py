@@ -28,7 +28,7 @@ LINKS = {
 
 def base_spans(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 8]
+    spans = [("assign", *m.span()) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -49,6 +49,17 @@ def test_certain_secrets_match_plain_scanning(spark, tmp_path):
     assert all(sum(row[kind] for row in expected) > 20 for kind in (1, 2, 3))
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, tmp_path):
+    texts = [f'😀 token = "{"0123abcd" * 4}"', f"user=ann Secret:{ACCESS}"]
+    docs = frame(spark, [(number, text, None, None) for number, text in enumerate(texts)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = "assign:2:43,hex:11:43", "assign:9:36,access:16:36"
+    assert rows(secret_findings(spark, str(tmp_path))) == [
+        (0, 1, 0, 1, sha256(first.encode()).hexdigest(), first),
+        (1, 1, 1, 0, sha256(second.encode()).hexdigest(), f"account:5:8,{second}"),
+    ]
+
+
 def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
     docs = with_clashes(frame(spark, [(text,) for text in LINKS] * 2, "text string"), "secrets", "digest")
     found = find_secrets(docs).collect()
