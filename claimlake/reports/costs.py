@@ -92,20 +92,24 @@ def cost_per_member_month(spark: SparkSession, data_dir: str) -> DataFrame:
     A member counts for the share of the month's days on which the plan covered them, with or without
     claims. A claim counts under the plan that covered its member on its date, and not at all if none
     did. Only months with such claims are listed.
+
+    Periods are spelt out by month only to be summed. Claims meet the periods themselves, which the
+    calendar bounds for each member, in a merge join: they pack too well for their size to tell their number.
     """
-    months = materialize(cover_periods(spark, data_dir)).selectExpr(
+    periods = materialize(cover_periods(spark, data_dir))
+    months = aggregate(periods, ["plan_type", "first_day", "last_day"], members="count(*)").selectExpr(
         "*", f"explode(sequence(0, {month_number('last_day')} - {month_number('first_day')})) AS elapsed"
     ).selectExpr("*", "add_months(trunc(first_day, 'month'), elapsed) AS month_start")
     days = "datediff(least(last_day, last_day(month_start)), greatest(first_day, month_start)) + 1"
     by_plan = ["plan_type", "month_start"]
-    cover = aggregate(months, by_plan, member_months=f"sum({days}) / day(last_day(month_start))")
+    cover = aggregate(months, by_plan, member_months=f"sum(members * ({days})) / day(last_day(month_start))")
     filed = aggregate(
         _accepted_claims(open_dataset(spark, data_dir)),
         ["member_id", "claim_date", "trunc(claim_date, 'month') AS month_start"],
         claims="count(*)",
         amount="sum(amount)",
     )
-    covered = lookup(filed, months, "member_id", "month_start", how="inner").where(
+    covered = lookup(filed, periods.hint("merge"), "member_id", how="inner").where(
         "claim_date BETWEEN first_day AND last_day"
     )
     costs = aggregate(covered, by_plan, claim_count="sum(claims)", total_amount=money_sum("amount"))

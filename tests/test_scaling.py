@@ -13,6 +13,7 @@ from claimlake.operators.similarity import overlapping_sets, within_two_edits
 from claimlake.operators.versions import winning_offers
 from claimlake.plans.gold import claims_enriched
 from claimlake.plans.refresh import backfill
+from claimlake.reports.costs import cost_per_member_month
 from claimlake.reports.dashboards import amount_by_month
 from claimlake.sources.scratch import materialize
 from tests.results import final_plan, rows, settings
@@ -94,6 +95,13 @@ def test_a_small_delivery_neither_shuffles_nor_rewrites_silver(spark, lake, extr
         assert re.search(r"PushedFilters: \[[^]]*EqualTo\(claim_date", one_day)
 
 
+def test_the_months_of_cover_of_all_members_are_never_broadcast(spark, extract):
+    folder = extract(claims_batch=[batch_claim()], members=[member(f"M{number}") for number in range(50)])
+    costs = cost_per_member_month(spark, folder)
+    assert "BroadcastHashJoin [member_id" not in final_plan(costs)
+    assert rows(costs, "member_months", "cost_per_member") == [(50, 2)]
+
+
 def assert_spread(pairs, total):
     sizes = aggregate(pairs, ["spark_partition_id()"], size="count(*)")
     ((found, largest),) = rows(sizes, "sum(size)", "max(size)")
