@@ -87,8 +87,7 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
-def rows_read(spark: SparkSession, job: Callable[[], None]) -> int:
-    """How many rows the stages of a job take from files."""
+def _stage_total(spark: SparkSession, job: Callable[[], None], metric: str) -> int:
     context = spark.sparkContext._jsc.sc()
     store = context.statusStore()
 
@@ -99,4 +98,19 @@ def rows_read(spark: SparkSession, job: Callable[[], None]) -> int:
 
     before = next(newest_first()).stageId()
     job()
-    return sum(stage.inputRecords() for stage in takewhile(lambda s: s.stageId() > before, newest_first()))
+    return sum(getattr(stage, metric)() for stage in takewhile(lambda s: s.stageId() > before, newest_first()))
+
+
+def rows_read(spark: SparkSession, job: Callable[[], None]) -> int:
+    """How many rows the stages of a job take from files."""
+    return _stage_total(spark, job, "inputRecords")
+
+
+def rows_written(spark: SparkSession, job: Callable[[], None]) -> int:
+    """How many rows the stages of a job put into files."""
+    return _stage_total(spark, job, "outputRecords")
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], None]) -> int:
+    """How many rows the stages of a job put into shuffles."""
+    return _stage_total(spark, job, "shuffleWriteRecords")
