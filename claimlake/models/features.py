@@ -60,10 +60,13 @@ def with_peer_means(
     out, so its label cannot leak into its features. Means are pulled towards 0 as if every group
     had `caution` more rows, and an unseen group gets 0. `among` gives the same rows in a form
     that is cheaper to read.
+
+    The groups are stored first. Spark then knows when they are few, and does not shuffle the rows by
+    a column that has a handful of values.
     """
     totals = {f"_sum_{name}": f"sum({value})" for name, value in means.items()}
     counts = {f"_count_{name}": f"count({value})" for name, value in means.items()}
-    groups = aggregate(among, [peer], **totals, **counts)
+    groups = materialize(aggregate(among, [peer], **totals, **counts))
     others = (
         f"""(coalesce(_sum_{name}, 0) - coalesce({value}, 0))
             / (_count_{name} - int(({value}) IS NOT NULL) + {caution}D) AS {name}"""
