@@ -18,6 +18,9 @@ IS_ROUND_AMOUNT = "(amount > 0 AND amount % 50 = 0)"
 IS_WEEKEND_FILING = "coalesce(weekday(claim_date) >= 5, false)"
 REPEATS_PROCEDURE = "(size(array_distinct(cpt_codes)) < size(cpt_codes))"
 
+# A claim with this many procedures at most is priced in place. Others are split into lines and regrouped.
+_FEW_PROCEDURES = 3
+
 
 def with_list_price(claims: DataFrame, learn_from: str = "true") -> DataFrame:
     """Add `log_price`, the logarithm of what a claim's procedures usually cost together.
@@ -39,10 +42,21 @@ def with_list_price(claims: DataFrame, learn_from: str = "true") -> DataFrame:
         )
     )
     (overall,) = evidence.selectExpr("coalesce(sum(_total) / sum(_weight), 0)").first()
-    price = f"exp(coalesce((_total + {overall!r}D / 2) / (_weight + 0.5), {overall!r}D))"
     # Summing decimals gives equal claims exactly equal prices, in whatever order the lines come.
-    total = f"sum(CAST({price} AS decimal(24,4)))"
-    return aggregate(lookup(lines, evidence, "_code"), claims.columns, log_price=f"ln({total})")
+    seen, unseen = (
+        f"CAST(exp({log_price}) AS decimal(24,4))"
+        for log_price in (f"(_total + {overall!r}D / 2) / (_weight + 0.5)", f"{overall!r}D")
+    )
+    prices = evidence.selectExpr("_code", f"{seen} AS _price")
+    many = lookup(lines.where(f"size(cpt_codes) > {_FEW_PROCEDURES}"), prices, "_code")
+    regrouped = aggregate(many, claims.columns, log_price=f"ln(sum(coalesce(_price, {unseen})))")
+
+    few = claims.where(f"size(cpt_codes) BETWEEN 1 AND {_FEW_PROCEDURES}").selectExpr("*", "0 AS _sum")
+    for place in range(_FEW_PROCEDURES):
+        few = lookup(few.selectExpr("*", f"trim(get(cpt_codes, {place})) AS _code"), prices, "_code").selectExpr(
+            *claims.columns, f"_sum + if({place} < size(cpt_codes), coalesce(_price, {unseen}), 0) AS _sum"
+        )
+    return few.selectExpr(*claims.columns, "ln(_sum) AS log_price").unionByName(regrouped)
 
 
 def with_markup(claims: DataFrame, learn_from: str = "true") -> DataFrame:

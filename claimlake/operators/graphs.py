@@ -15,6 +15,7 @@ from claimlake.operators.joins import lookup
 from claimlake.sources.scratch import materialize
 
 _STEPS_PER_WRITE = 5
+_BROADCAST_NODES = 100_000
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -132,6 +133,14 @@ def _votes_cast(ballots: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _votes_recast(ballots: DataFrame, outcome: DataFrame, movers: DataFrame) -> DataFrame:
+    """The `outcome` with a new `favourite` for each node that one of the `movers` votes for."""
+    changed = lookup(ballots, movers, "source", how="left_semi")
+    stirred = materialize(changed.selectExpr("target").distinct())
+    recounted = _votes_cast(lookup(ballots, stirred, "target", how="left_semi"), outcome.drop("favourite"))
+    return lookup(outcome, stirred.toDF("source"), "source", how="left_anti").unionByName(recounted)
+
+
 def propagate_labels(links: DataFrame) -> DataFrame:
     """Each linked `node` with the `label` of its community. Links run both ways with a `weight`.
 
@@ -139,16 +148,24 @@ def propagate_labels(links: DataFrame) -> DataFrame:
     as its best neighbour does. This goes on until no node would move. In every step a quarter of the
     nodes, picked by hash, sit out, so that no two groups swap labels for ever. Votes are whole
     numbers, which makes the outcome repeatable.
+
+    Most nodes settle long before the last. Once few move, only their neighbours' votes are counted again.
     """
     votes = links.selectExpr("source", "target", "bigint(weight * 1e6) AS votes")
     own_votes = aggregate(votes, ["source", "source AS target"], votes="max(votes)")
     ballots = materialize(votes.unionByName(own_votes))
-    labels = ballots.where("source = target").selectExpr("source", "source AS label")
+    outcome = _votes_cast(ballots, ballots.where("source = target").selectExpr("source", "source AS label"))
     for step in count(1):
-        outcome = _votes_cast(ballots, labels)
-        if step % _STEPS_PER_WRITE == 0:
-            outcome = materialize(outcome)
-            if outcome.where("label != favourite").isEmpty():
-                return outcome.selectExpr("source AS node", "label")
-        sits_out = f"pmod(xxhash64(source, {step}), 4) = 0"
-        labels = outcome.selectExpr("source", f"if({sits_out}, label, favourite) AS label")
+        outcome = materialize(outcome)
+        moves = f"label != favourite AND pmod(xxhash64(source, {step}), 4) != 0"
+        nodes, restless, moving = outcome.selectExpr(
+            "count(*)", "count_if(label != favourite)", f"count_if({moves})"
+        ).first()
+        if not restless:
+            return outcome.selectExpr("source AS node", "label")
+        moved = outcome.selectExpr("source", "favourite", f"if({moves}, favourite, label) AS label")
+        if moving * 20 > nodes:
+            outcome = _votes_cast(ballots, moved.drop("favourite"))
+        elif moving:
+            movers = outcome.where(moves).selectExpr("source")
+            outcome = _votes_recast(ballots, moved, movers.hint("broadcast") if moving < _BROADCAST_NODES else movers)

@@ -1,10 +1,12 @@
 """Model features are added to the claims where these lie."""
 
+import math
+
 import pytest
 
-from claimlake.models.features import with_track_records
+from claimlake.models.features import with_list_price, with_track_records
 from claimlake.sources.scratch import materialize
-from tests.results import final_plan, rows, settings
+from tests.results import by_key, final_plan, rows, rows_shuffled, settings
 
 
 def test_claims_are_not_shuffled_by_a_column_with_two_values(spark):
@@ -13,3 +15,18 @@ def test_claims_are_not_shuffled_by_a_column_with_two_values(spark):
         recorded = with_track_records(claims, "channel", {"channel": 1})
         assert "hashpartitioning(channel" not in final_plan(recorded)
     assert rows(recorded, "min(channel_record)", "max(channel_record)") == [pytest.approx((-0.49995, 0.49995))]
+
+
+def test_short_and_long_lists_of_procedures_are_priced_alike(spark):
+    lists = [["a"], [" b"], ["a", None], ["b", "new", "b"], ["a", "b ", "new", None], ["a"] * 9, [], None]
+    values = [(number, 99.0 if number else 9.0, codes) for number, codes in enumerate(lists)]
+    claims = spark.createDataFrame(values, "id int, amount double, cpt_codes array<string>")
+    a, b, usual = 10 ** (1.75 / 1.5), 10 ** (2.75 / 1.5), 10**1.5
+    prices = [a, b, a + usual, 2 * b + usual, a + b + 2 * usual, 9 * a]
+    expected = dict(enumerate(map(math.log, prices)))
+    assert by_key(with_list_price(claims, "id < 2"), "id", "log_price") == pytest.approx(expected, abs=1e-5)
+
+
+def test_claims_with_few_procedures_are_priced_without_a_shuffle(spark):
+    claims = materialize(spark.range(5000).selectExpr("id", "id AS amount", "array('a', string(id % 3)) AS cpt_codes"))
+    assert rows_shuffled(spark, lambda: with_list_price(claims).collect()) < 1000

@@ -23,7 +23,7 @@ from claimlake.operators.ordering import rank_all, with_neighbours, with_total_b
 from claimlake.operators.quantiles import exact_quantiles
 from claimlake.operators.sampling import sample_strata
 from claimlake.operators.similarity import overlapping_sets, within_two_edits
-from tests.results import by_key, in_order, rows, settings
+from tests.results import by_key, in_order, rows, rows_shuffled, settings
 
 
 @pytest.fixture
@@ -195,6 +195,15 @@ def test_labels_settle_so_that_no_node_would_move(spark):
         assert label == max(sorted(votes), key=votes.count)
 
 
+def test_settled_nodes_do_not_vote_again_while_the_last_ones_move(spark):
+    nodes = 10_000
+    links = both_ways(spark.range(0, nodes, 2).selectExpr("id AS source", "id + 1 AS target", "1D AS weight"))
+    assert links.count() == nodes
+    labels = {}
+    assert rows_shuffled(spark, lambda: labels.update(by_key(propagate_labels(links), "node", "label"))) < 12 * nodes
+    assert labels == {node: node // 2 * 2 for node in range(nodes)}
+
+
 def test_running_totals_carry_on_across_slices_also_for_a_null_key(spark):
     numbers = spark.range(300).selectExpr("nullif(id % 3 div 2, 0) AS key", "id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
