@@ -112,8 +112,10 @@ def _batch_text(raw: DataFrame) -> DataFrame:
 def _event_text(raw: DataFrame) -> DataFrame:
     # Filters cannot sink below a generator, so each line is parsed once and not once per rule.
     event = parse_json_object("raw_json", ddl(EVENT_FIELDS))
+    # Lines that come with their id keep it, so that Spark still knows how they are partitioned.
+    claim_id = "claim_id" if "claim_id" in raw.columns else "event.ClaimID AS claim_id"
     return raw.selectExpr("*", f"explode(array({event})) AS event").selectExpr(
-        "event.ClaimID AS claim_id",
+        claim_id,
         "event.MemberID AS member_id",
         "event.ProviderID AS provider_id",
         "event.ClaimDate AS raw_claim_date",

@@ -114,3 +114,8 @@ def rows_written(spark: SparkSession, job: Callable[[], None]) -> int:
 def rows_shuffled(spark: SparkSession, job: Callable[[], None]) -> int:
     """How many rows the stages of a job put into shuffles."""
     return _stage_total(spark, job, "shuffleWriteRecords")
+
+
+def bytes_shuffled(spark: SparkSession, job: Callable[[], None]) -> int:
+    """How many bytes the stages of a job put into shuffles."""
+    return _stage_total(spark, job, "shuffleWriteBytes")

@@ -1,13 +1,17 @@
 """Large deliveries reach silver in few passes, and leave there what small ones do."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from claimlake.datasets import Extract
 from claimlake.feeds import CLAIMS_BATCH, CLAIMS_STREAM
+from claimlake.feeds.claims import BATCH_HEADER
 from claimlake.operators import versions
-from claimlake.plans.ingest import append_deliveries
+from claimlake.plans.ingest import append_deliveries, ingest
 from claimlake.plans.refresh import backfill, promote, refresh
-from tests.results import by_key, rows, rows_shuffled, rows_written
+from tests.results import by_key, bytes_shuffled, rows, rows_shuffled, rows_written, settings
 from tests.samples import batch_claim, day, event, json_lines, land
 
 
@@ -38,3 +42,71 @@ def test_a_bulk_upsert_settles_late_split_and_new_deliveries(lake, monkeypatch,
     refresh(lake, CLAIMS_STREAM)
     expected = {"older": 5, "tied": tied_amount, "newer": 1, "unseen": 1, "untouched": 5}
     assert by_key(lake.current(CLAIMS_STREAM), "claim_id", "amount") == expected
+
+
+def many_events(spark, size, landed):
+    """A delivery with one made-up event for each of `size` claims."""
+    head, tail = json_lines(event("<id>")).strip().split("<id>")
+    return spark.range(size).selectExpr(
+        f"'{head}C' || id || '{tail}' AS raw_json",
+        f"'events_{landed}.json' AS source_file",
+        f"timestamp_seconds({landed}) AS landed_at",
+    )
+
+
+def test_bulk_events_are_shuffled_once_and_written_once_from_the_first_load_on(spark, lake, monkeypatch):
+    monkeypatch.setattr(versions, "BULK_ROWS", 1000)
+    shuffled = []
+
+    def run():
+        shuffled.append(rows_shuffled(spark, lambda: promote(lake, CLAIMS_STREAM, day(12))))
+
+    append_deliveries(lake, CLAIMS_STREAM, many_events(spark, 1000, 1), day(12))
+    assert rows_written(spark, run) == 1000
+    append_deliveries(lake, CLAIMS_STREAM, many_events(spark, 20_000, 2), day(12))
+    assert rows_written(spark, run) == 19_000
+    assert shuffled[0] < 1100 and shuffled[1] < 22_000
+    assert rows(lake.current(CLAIMS_STREAM), "count(*)", "count_if(source_file = 'events_1.json')") == [(20_000, 1000)]
+    assert rows(lake.current(CLAIMS_STREAM).where("claim_id = 'C7'"), "source_file") == [("events_1.json",)]
+
+
+def test_lines_are_shuffled_without_their_fields_and_give_the_same_winners(spark):
+    valid = CLAIMS_STREAM.valid(many_events(spark, 3000, 1).union(many_events(spark, 5000, 2)))
+    lean, full = CLAIMS_STREAM.silver_rows_of_lines(valid), CLAIMS_STREAM.silver_rows(valid)
+    assert rows(lean) == rows(full)
+    assert bytes_shuffled(spark, lean.collect) < bytes_shuffled(spark, full.collect)
+
+
+def test_a_first_load_into_many_buckets_is_not_scattered_over_small_files(spark, lake, monkeypatch):
+    monkeypatch.setattr(versions, "BULK_ROWS", 1)
+    with settings(spark, {"spark.claimlake.buckets": "17", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        backfill(lake, CLAIMS_STREAM, many_events(spark, 1000, 1))
+    assert len(lake.current(CLAIMS_STREAM).inputFiles()) == 17
+
+
+def test_one_large_file_is_stored_packed_and_sorted_by_several_tasks(spark, lake, monkeypatch):
+    # The lines are made-up noise, which packs to about 40 MB.
+    raw = spark.range(0, 150_000, numPartitions=1).selectExpr(
+        "array_join(transform(sequence(1, 4), part -> sha2(part || ':' || id, 512)), '') AS raw_json",
+        "'events.json' AS source_file",
+        "timestamp_seconds(1) AS landed_at",
+    )
+    bronze, tasks = lake.bronze(CLAIMS_STREAM), []
+    monkeypatch.setattr(
+        "claimlake.plans.refresh.promote", lambda *_: tasks.extend(rows(bronze.read(), "spark_partition_id()"))
+    )
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        backfill(lake, CLAIMS_STREAM, raw)
+    (stored,) = Path(bronze.folder.path).rglob("*.parquet")
+    assert len(tasks) == 150_000 and len(set(tasks)) > 1
+    assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_strict_ingestion_shuffles_no_record_where_spark_broadcasts_nothing_by_size(spark, lake):
+    records = (f"C{number}" + "," * (len(BATCH_HEADER) - 1) for number in range(1000))
+    land(lake, CLAIMS_BATCH, "claims.csv", "\n".join([",".join(BATCH_HEADER), *records]), 10)
+    assert lake.raw(CLAIMS_BATCH).count() == 0
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled(spark, lambda: ingest(lake, CLAIMS_BATCH, day(12))) < 100
+    assert lake.raw(CLAIMS_BATCH).count() == 1000
